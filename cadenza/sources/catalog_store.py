@@ -43,8 +43,10 @@ _PARTITION_BY = {"artist_album_count_year": ["release_year"]}
 
 @dataclass(frozen=True)
 class Manifest:
+    """A published version: table -> folder (or list of folders for append-only tables)."""
+
     version: int
-    tables: dict[str, str]
+    tables: dict[str, str | list[str]]
     progress: dict = field(default_factory=dict)
 
     def to_json(self) -> str:
@@ -90,10 +92,14 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            progress: dict | None = None, base: Manifest | None = None) -> Manifest:
+            progress: dict | None = None, base: Manifest | None = None,
+            appends: dict[str, DataFrame] | None = None) -> Manifest:
     """Write `tables` as the next version; other tables of `base` are carried over.
 
-    `base` defaults to the latest version. Returns the published manifest.
+    `tables` replace a table as a whole. `appends` add a new folder to an
+    append-only table (such as the like event log), so earlier folders are
+    never rewritten. `base` defaults to the latest version. Returns the
+    published manifest.
     """
     root = root.rstrip("/")
     current = base if base is not None else latest_manifest(spark, root)
@@ -103,6 +109,11 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         rel = f"tables/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         write_table(df, f"{root}/{rel}", name)
         paths[name] = rel
+    for name, df in (appends or {}).items():
+        rel = f"tables/{name}/part-v{version:08d}-{uuid.uuid4().hex[:8]}"
+        write_table(df, f"{root}/{rel}", name)
+        prior = paths.get(name) or []
+        paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
     manifest = Manifest(version, paths, dict(progress or {}))
     # The manifest is the commit point: one single-file write into a folder
     # named after the version, which fails if the version already exists.
@@ -119,7 +130,15 @@ def read_version(spark: SparkSession, root: str, manifest: Manifest | None = Non
         raise FileNotFoundError(f"no published catalog version under {root}")
     root = root.rstrip("/")
     wanted = names or list(m.tables)
-    return {
-        n: spark.read.schema(schemas.CATALOG_TABLES[n]).parquet(f"{root}/{m.tables[n]}")
-        for n in wanted
-    }
+    return {n: _read_table(spark, root, n, m.tables.get(n)) for n in wanted}
+
+
+def _read_table(spark: SparkSession, root: str, name: str, rel: str | list[str] | None) -> DataFrame:
+    schema = schemas.CATALOG_TABLES[name]
+    rels = [] if rel is None else [rel] if isinstance(rel, str) else list(rel)
+    if not rels:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if name in _PARTITION_BY:
+        return reader.parquet(*[f"{root}/{r}" for r in rels]).select(*schema.fieldNames())
+    return reader.parquet(*[f"{root}/{r}" for r in rels])
