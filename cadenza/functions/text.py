@@ -49,7 +49,7 @@ def is_blank(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """Trimmed value as a date when it is exactly yyyy-MM-dd and a real day."""
     t = trim_to_null(c)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_duration_ms(c: Column | str) -> Column:

@@ -91,6 +91,50 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     writer.parquet(path)
 
 
+class VersionBuilder:
+    """Builds the next version table by table; nothing is visible until `commit`.
+
+    `put` writes a table into the version's own folder and returns it read
+    back with the fixed schema, so later steps of the same job reuse the
+    written files instead of recomputing the table (and lineage is cut).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: Manifest | None = None,
+                 use_latest: bool = True):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        current = base if base is not None else (latest_manifest(spark, self.root) if use_latest else None)
+        self.base = current
+        self.version = (current.version if current else 0) + 1
+        self.paths: dict[str, str | list[str]] = dict(current.tables) if current else {}
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        rel = f"tables/{name}/v{self.version:08d}-{uuid.uuid4().hex[:8]}"
+        write_table(df, f"{self.root}/{rel}", name)
+        self.paths[name] = rel
+        return _read_table(self.spark, self.root, name, rel)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add a folder to an append-only table; returns just the appended rows."""
+        rel = f"tables/{name}/part-v{self.version:08d}-{uuid.uuid4().hex[:8]}"
+        write_table(df, f"{self.root}/{rel}", name)
+        prior = self.paths.get(name) or []
+        self.paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
+        return _read_table(self.spark, self.root, name, rel)
+
+    def read(self, name: str) -> DataFrame:
+        """A table as this version will publish it (written or carried over)."""
+        return _read_table(self.spark, self.root, name, self.paths.get(name))
+
+    def commit(self, progress: dict | None = None) -> Manifest:
+        manifest = Manifest(self.version, dict(self.paths), dict(progress or {}))
+        # The manifest is the commit point: one single-file write into a folder
+        # named after the version, which fails if the version already exists.
+        (self.spark.createDataFrame([(manifest.to_json(),)], "value string")
+         .coalesce(1).write.mode("errorifexists").text(f"{_versions_dir(self.root)}/{self.version:08d}"))
+        return manifest
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             progress: dict | None = None, base: Manifest | None = None,
             appends: dict[str, DataFrame] | None = None) -> Manifest:
@@ -101,25 +145,12 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     never rewritten. `base` defaults to the latest version. Returns the
     published manifest.
     """
-    root = root.rstrip("/")
-    current = base if base is not None else latest_manifest(spark, root)
-    version = (current.version if current else 0) + 1
-    paths = dict(current.tables) if current else {}
+    vb = VersionBuilder(spark, root, base)
     for name, df in tables.items():
-        rel = f"tables/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        write_table(df, f"{root}/{rel}", name)
-        paths[name] = rel
+        vb.put(name, df)
     for name, df in (appends or {}).items():
-        rel = f"tables/{name}/part-v{version:08d}-{uuid.uuid4().hex[:8]}"
-        write_table(df, f"{root}/{rel}", name)
-        prior = paths.get(name) or []
-        paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
-    manifest = Manifest(version, paths, dict(progress or {}))
-    # The manifest is the commit point: one single-file write into a folder
-    # named after the version, which fails if the version already exists.
-    (spark.createDataFrame([(manifest.to_json(),)], "value string")
-     .coalesce(1).write.mode("errorifexists").text(f"{_versions_dir(root)}/{version:08d}"))
-    return manifest
+        vb.append(name, df)
+    return vb.commit(progress)
 
 
 def read_version(spark: SparkSession, root: str, manifest: Manifest | None = None,
