@@ -30,7 +30,8 @@ def _inputs(spark: SparkSession, source_dir: str, *names: str):
 
 def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: dict[str, DataFrame],
                 *, top_as_of: datetime | None = None, window_minutes: int = L.DEFAULT_WINDOW,
-                limit: int = L.DEFAULT_LIMIT, progress: dict | None = None) -> catalog_store.Manifest:
+                limit: int = L.DEFAULT_LIMIT, progress: dict | None = None,
+                base: catalog_store.Manifest | None = None) -> catalog_store.Manifest:
     """Apply a set of raw likes to the like store as one version.
 
     Likes already in the log (redelivered copies from an earlier batch) and
@@ -40,7 +41,7 @@ def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: d
     log is published in the same version, so log, counter and list always
     describe the same likes.
     """
-    current = catalog_store.latest_manifest(spark, root)
+    current = base if base is not None else catalog_store.latest_manifest(spark, root)
     accepted, rejected = L.split_likes(raw_likes, catalog["track"])
     if current is not None:
         state = catalog_store.read_version(spark, root, current, ["like_event", "like_reject", "like_counter"])
