@@ -6,8 +6,8 @@
   the feed carries is replaced, nulls included, while ids and creation times
   are kept; new keys get fresh ids.
 
-No merge runs a `distinct` over a whole catalog table: new rows are made
-unique and anti-joined against the table, then appended.
+Bridges are merged as one distinct union (one aggregate shuffle, combined
+map-side), which also collapses pairs a bridge already holds twice.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def merge_albums(album: DataFrame, extracted: DataFrame, load_time: datetime) ->
 
 
 def _add_pairs(bridge: DataFrame, pairs: DataFrame, cols: list[str]) -> DataFrame:
-    fresh = pairs.select(*cols).dropna().distinct().join(bridge.select(*cols), cols, "left_anti")
-    return bridge.select(*cols).unionByName(fresh)
+    """Distinct union of the bridge and the resolved pairs: one aggregate shuffle."""
+    return bridge.select(*cols).unionByName(pairs.select(*cols).dropna()).distinct()
 
 
 def merge_album_artists(album_artist: DataFrame, links: DataFrame, albums: DataFrame,
