@@ -98,15 +98,27 @@ def upsert_audio(audio: DataFrame, extracted: DataFrame, tracks: DataFrame) -> D
 
 # ---- integrity ------------------------------------------------------------
 
-def _key_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose key has a null or is shared with another row (one number)."""
-    null_key = None
-    for c in cols:
-        null_key = F.col(c).isNull() if null_key is None else null_key | F.col(c).isNull()
-    nulls = df.filter(null_key).agg(F.count(F.lit(1)).alias("v"))
-    shared = (df.filter(~null_key).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v")))
-    return nulls.unionByName(shared)
+def _any(conds: list) -> object:
+    out = None
+    for c in conds:
+        out = c if out is None else out | c
+    return out
+
+
+def _rule_rows(table: str, df: DataFrame, rules: dict[str, object]) -> DataFrame:
+    """One pass over a table: (table_name, rule, v) for each row-level rule."""
+    counts = df.agg(*[F.count_if(cond).alias(rule) for rule, cond in rules.items()])
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    return counts.select(F.lit(table).alias("table_name"),
+                         F.expr(f"stack({len(rules)}, {pairs}) AS (rule, v)"))
+
+
+def _shared_rows(table: str, rule: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose (non-null) key value is shared with another row."""
+    keyed = df.filter(~_any([F.col(c).isNull() for c in cols]))
+    return (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
+            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "v"))
 
 
 def check_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
@@ -114,49 +126,43 @@ def check_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
 
     Rules: primary_key, not_null (all tables); length (bounded text columns);
     unique_key (natural keys); foreign_key (references to parent tables).
-    Each rule is one aggregate; the result is a small table.
+    Row-level rules of a table are counted in one pass; shared keys are one
+    aggregation per key; references are anti-joins. The result is small.
     """
     parts: list[DataFrame] = []
-
-    def add(table: str, rule: str, counts: DataFrame) -> None:
-        parts.append(counts.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("violations"))
-                     .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"))
-
     for name, df in catalog.items():
         if name not in schemas.PRIMARY_KEYS:
             continue
-        add(name, "primary_key", _key_violations(df, schemas.PRIMARY_KEYS[name]))
-        nn = None
-        for c in schemas.NOT_NULL[name]:
-            nn = F.col(c).isNull() if nn is None else nn | F.col(c).isNull()
-        add(name, "not_null", df.agg(F.count_if(nn).alias("v")))
+        pk = schemas.PRIMARY_KEYS[name]
+        rules = {
+            "primary_key": _any([F.col(c).isNull() for c in pk]),
+            "not_null": _any([F.col(c).isNull() for c in schemas.NOT_NULL[name]]),
+        }
         limits = schemas.MAX_LENGTHS.get(name)
         if limits:
-            over = None
-            for c, n in limits.items():
-                t = F.coalesce(F.length(c) > n, F.lit(False))
-                over = t if over is None else over | t
+            over = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()]
             if name == "track":
-                over = over | F.coalesce(F.length("track_hash") != schemas.TRACK_HASH_LENGTH, F.lit(False))
-            add(name, "length", df.agg(F.count_if(over).alias("v")))
+                over.append(F.coalesce(F.length("track_hash") != schemas.TRACK_HASH_LENGTH, F.lit(False)))
+            rules["length"] = _any(over)
+        parts.append(_rule_rows(name, df, rules))
+        parts.append(_shared_rows(name, "primary_key", df, pk))
         if name in schemas.UNIQUE_KEYS:
-            k = schemas.UNIQUE_KEYS[name]
-            dup = (df.filter(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("n"))
-                   .filter(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v")))
-            add(name, "unique_key", dup)
+            parts.append(_shared_rows(name, "unique_key", df, [schemas.UNIQUE_KEYS[name]]))
         refs = [(c, p) for c, p in schemas.FOREIGN_KEYS.get(name, []) if p in catalog]
         if refs:
-            orphans = None
+            tagged = df
+            missing = []
             for c, parent in refs:
-                ids = catalog[parent].select(F.col("id").alias(c), F.lit(True).alias(f"_has_{c}"))
-                df = df.join(ids, c, "left")
-                miss = F.col(c).isNotNull() & F.col(f"_has_{c}").isNull()
-                orphans = miss if orphans is None else orphans | miss
-            add(name, "foreign_key", df.agg(F.count_if(orphans).alias("v")))
-    out = parts[0]
+                ids = catalog[parent].select(F.col("id").alias(c)).withColumn(f"_has_{c}", F.lit(True))
+                tagged = tagged.join(ids, c, "left")
+                missing.append(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull())
+            parts.append(tagged.agg(F.count_if(_any(missing)).alias("v"))
+                         .select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), "v"))
+    union = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        union = union.unionByName(p)
+    return (union.groupBy("table_name", "rule").agg(F.sum("v").cast("bigint").alias("violations"))
+            .select("table_name", "rule", "violations"))
 
 
 # ---- deletes ----------------------------------------------------------------

@@ -35,7 +35,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str, schema) -> DataF
 
 def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw feed: one row per delivered line (file_name, line_no, line)."""
-    return read_table(spark, source_dir, "feed_lines", schemas.FEED_LINES)
+    return spread(read_table(spark, source_dir, "feed_lines", schemas.FEED_LINES))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for per-row work when a scan yields fewer splits than cores.
+
+    Decoding and keying a feed line is CPU work; a small table stored as one
+    row group would otherwise run it in a single task. Large inputs already
+    have at least as many splits as cores and are left alone (no shuffle).
+    Order lives in columns, so moving rows changes no result.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_like_events(spark: SparkSession, source_dir: str) -> DataFrame:
