@@ -91,15 +91,21 @@ def per_track_likes(accepted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("likes"), F.max("created_at").alias("last_like"))
 
 
-def apply_to_counter(counter: DataFrame, per_track: DataFrame) -> DataFrame:
-    """Add per-track like counts to the counter, creating rows for new tracks."""
+def apply_to_counter(counter: DataFrame, per_track: DataFrame, incremental: bool = False) -> DataFrame:
+    """Add per-track like counts to the counter, creating rows for new tracks.
+
+    updated_at becomes the newest applied like. When likes are applied in
+    several batches (`incremental`), a late like can be older than one
+    applied before, so the newer of the two times is kept.
+    """
     old = counter.select("track_id", F.col("like_count").alias("_old"), F.col("updated_at").alias("_old_at"))
     merged = old.join(per_track, "track_id", "full_outer")
+    updated = F.greatest("last_like", "_old_at") if incremental else F.coalesce("last_like", "_old_at")
     return merged.select(
         "track_id",
         (F.coalesce("_old", F.lit(0).cast("bigint")) + F.coalesce("likes", F.lit(0).cast("bigint")))
         .alias("like_count"),
-        F.coalesce("last_like", "_old_at").alias("updated_at"),
+        updated.alias("updated_at"),
     )
 
 

@@ -54,7 +54,7 @@ def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: d
         old_log = None
     accepted = accepted.persist()
     new_log = accepted.select(F.col("event_id").alias("id"), "track_id", "created_at")
-    new_counter = L.apply_to_counter(counter, L.per_track_likes(accepted))
+    new_counter = L.apply_to_counter(counter, L.per_track_likes(accepted), incremental=True)
     tables = {"like_counter": new_counter}
     if top_as_of is not None:
         log = new_log if old_log is None else old_log.unionByName(new_log)
