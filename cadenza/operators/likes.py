@@ -184,13 +184,26 @@ def top_liked(events: DataFrame, track: DataFrame, track_artist: DataFrame, arti
 
 
 def rank_with_names(counts: DataFrame, track: DataFrame, track_artist: DataFrame,
-                    artist: DataFrame, limit: int) -> DataFrame:
-    """Top `limit` of (track_id, inc_count), ranked, with title and artist names."""
-    top = counts.orderBy(F.col("inc_count").desc(), F.col("track_id").asc()).limit(limit)
+                    artist: DataFrame, limit: int, value: str = "inc_count") -> DataFrame:
+    """Top `limit` of (track_id, value), ranked, with title and artist names.
+
+    The top-k runs per partition before one merge; only the at most 200
+    chosen rows are broadcast to fetch titles and names.
+    """
+    order = [F.col(value).desc(), F.col("track_id").asc()]
+    top = counts.select("track_id", value).orderBy(*order).limit(limit)
     titles = track.select(F.col("id").alias("track_id"), "title").join(F.broadcast(top), "track_id", "inner")
     named = titles.join(artist_names(top, track_artist, artist), "track_id", "left")
-    rank = F.row_number().over(Window.orderBy(F.col("inc_count").desc(), F.col("track_id").asc()))
-    return named.select(rank.cast("int").alias("rank"), "track_id", "inc_count", "title", "artist_names")
+    rank = F.row_number().over(Window.orderBy(*order))
+    return named.select(rank.cast("int").alias("rank"), "track_id", value, "title", "artist_names")
+
+
+def most_liked_tracks(events: DataFrame, track: DataFrame, track_artist: DataFrame, artist: DataFrame,
+                      counter: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """All-time top tracks by cumulative likes once the log is added to the counter."""
+    check_limit(limit)
+    totals = like_counter_update(events, track, counter).join(_track_ids(track), "track_id", "left_semi")
+    return rank_with_names(totals, track, track_artist, artist, limit, value="like_count")
 
 
 def replay_instants(first: datetime, last: datetime, step_minutes: int) -> list[datetime]:

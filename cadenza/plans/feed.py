@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import entities as E
 from cadenza.operators import feed as FD
+from cadenza.session import work_dir
 from cadenza.sources.tables import read_feed_lines, read_source_catalog
 
 
@@ -95,9 +96,25 @@ def extract_audio(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.extract_audio(_keyed(spark, source_dir))
 
 
+def stage_keyed_feed(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Decode, validate and key the feed once; write it as Parquet and read it back.
+
+    Jobs that branch into several aggregations read the staged columns
+    instead of decoding every line again; a malformed line fails here.
+    """
+    keyed = FD.keyed_feed(FD.decode_feed(lines))
+    path = work_dir(spark, "keyed-feed")
+    keyed.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_keyed_feed(spark, read_feed_lines(spark, source_dir))
+
+
 def assign_new_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids the feed's unseen artists, albums and tracks get, after each table's largest id."""
-    keyed = _keyed(spark, source_dir)
+    keyed = _staged(spark, source_dir)
     cat = read_source_catalog(spark, source_dir, ["artist", "album", "track"])
     parts = [
         ("artist", E.extract_artists(FD.keyed_credits(keyed)), "name_key", cat["artist"], "name_key"),
@@ -115,7 +132,7 @@ def assign_new_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog ids of the artists, albums and tracks the feed names."""
-    keyed = _keyed(spark, source_dir)
+    keyed = _staged(spark, source_dir)
     cat = read_source_catalog(spark, source_dir, ["artist", "album", "track"])
     parts = [
         ("artist", FD.keyed_credits(keyed), "name_key", cat["artist"], "name_key"),

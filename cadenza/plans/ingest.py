@@ -33,6 +33,7 @@ from cadenza.operators import albums as A
 from cadenza.operators import entities as E
 from cadenza.operators import feed as FD
 from cadenza.operators import merge as M
+from cadenza.plans.feed import stage_keyed_feed
 from cadenza.session import work_dir
 from cadenza.sources import catalog_store
 from cadenza.sources.tables import empty_catalog, read_feed_lines, read_source_catalog
@@ -52,14 +53,6 @@ class IngestResult:
     tables: dict[str, DataFrame]
 
 
-def stage_keyed_feed(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Decode, validate and key the feed once; write it as Parquet and read it back."""
-    keyed = FD.keyed_feed(FD.decode_feed(lines))
-    path = work_dir(spark, "keyed-feed")
-    keyed.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_feed(spark: SparkSession, keyed: DataFrame, base: dict[str, DataFrame],
                builder: catalog_store.VersionBuilder, load_time: datetime) -> dict[str, DataFrame]:
     """Merge staged keyed records into `base`, writing each table into `builder`."""
@@ -148,13 +141,15 @@ def catalog_merge_ingest(spark: SparkSession, source_dir: str, catalog_root: str
     return report_frame(spark, table_counts(result.tables, base), with_added=True)
 
 
-def _fresh_load(spark: SparkSession, source_dir: str, load_time: datetime) -> dict[str, DataFrame]:
+def fresh_load_tables(spark: SparkSession, source_dir: str, load_time: datetime) -> dict[str, DataFrame]:
+    """Every table a fresh load of the source folder's feed publishes."""
     root = work_dir(spark, "catalog")
     return ingest(spark, read_feed_lines(spark, source_dir), root,
                   base=empty_catalog(spark, CATALOG_INPUT_TABLES), load_time=load_time).tables
 
 
-def _merged(spark: SparkSession, source_dir: str, load_time: datetime) -> dict[str, DataFrame]:
+def merged_tables(spark: SparkSession, source_dir: str, load_time: datetime) -> dict[str, DataFrame]:
+    """Every table of the source catalog after merging the source folder's feed."""
     root = work_dir(spark, "catalog")
     base = read_source_catalog(spark, source_dir, CATALOG_INPUT_TABLES)
     return ingest(spark, read_feed_lines(spark, source_dir), root, base=base, load_time=load_time).tables
@@ -162,13 +157,13 @@ def _merged(spark: SparkSession, source_dir: str, load_time: datetime) -> dict[s
 
 def ingest_tracks(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The track table a fresh load writes."""
-    return _fresh_load(spark, source_dir, load_time)["track"]
+    return fresh_load_tables(spark, source_dir, load_time)["track"]
 
 
 def ingest_album_counts_by_year(spark: SparkSession, source_dir: str,
                                 load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The yearly summary a fresh load publishes, with each artist's match key."""
-    t = _fresh_load(spark, source_dir, load_time)
+    t = fresh_load_tables(spark, source_dir, load_time)
     keys = t["artist"].select(F.col("id").alias("artist_id"), "name_key")
     return (t["artist_album_count_year"].join(keys, "artist_id", "inner")
             .select("release_year", "artist_id", "name_key", "album_count"))
@@ -176,12 +171,12 @@ def ingest_album_counts_by_year(spark: SparkSession, source_dir: str,
 
 def merged_album_counts_by_year(spark: SparkSession, source_dir: str,
                                 load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return _merged(spark, source_dir, load_time)["artist_album_count_year"]
+    return merged_tables(spark, source_dir, load_time)["artist_album_count_year"]
 
 
 def merged_artist_leaderboard_page(spark: SparkSession, source_dir: str, size: int = 20,
                                    load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    t = _merged(spark, source_dir, load_time)
+    t = merged_tables(spark, source_dir, load_time)
     return A.artist_leaderboard_page(spark, t["album"], t["album_artist"], t["artist"], size=size)
 
 
@@ -206,21 +201,21 @@ def merge_albums(spark: SparkSession, source_dir: str, load_time: datetime = DEF
 
 def merge_album_artists(spark: SparkSession, source_dir: str,
                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return _merged(spark, source_dir, load_time)["album_artist"]
+    return merged_tables(spark, source_dir, load_time)["album_artist"]
 
 
 def merge_track_artists(spark: SparkSession, source_dir: str,
                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return _merged(spark, source_dir, load_time)["track_artist"]
+    return merged_tables(spark, source_dir, load_time)["track_artist"]
 
 
 def upsert_tracks(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return _merged(spark, source_dir, load_time)["track"]
+    return merged_tables(spark, source_dir, load_time)["track"]
 
 
 def upsert_lyrics(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return _merged(spark, source_dir, load_time)["track_lyrics"]
+    return merged_tables(spark, source_dir, load_time)["track_lyrics"]
 
 
 def upsert_audio(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return _merged(spark, source_dir, load_time)["audio_feature"]
+    return merged_tables(spark, source_dir, load_time)["audio_feature"]

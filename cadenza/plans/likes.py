@@ -122,3 +122,9 @@ def artist_likes_window(spark: SparkSession, source_dir: str, as_of: datetime =
     events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist")
     return L.artist_likes_window(events, cat["track"], cat["track_artist"], cat["artist"], as_of,
                                  window_minutes=1440, limit=10)
+
+
+def most_liked_tracks(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
+    """The tracks with the most likes of all time, after the log is applied to the counter."""
+    events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist", "like_counter")
+    return L.most_liked_tracks(events, cat["track"], cat["track_artist"], cat["artist"], cat["like_counter"], limit)

@@ -95,3 +95,21 @@ ARTIST_LIKES_WINDOW_SQL = f"""
     FROM a JOIN cat_artist ar ON ar.id = a.artist_id
     QUALIFY rank <= 10
 """
+
+MOST_LIKED_TRACKS_SQL = f"""
+    WITH p AS (SELECT track_id, count(*) AS n FROM ({_ACCEPTED}) GROUP BY track_id),
+    c AS (SELECT coalesce(c.track_id, p.track_id) AS track_id,
+                 coalesce(c.like_count, 0) + coalesce(p.n, 0) AS like_count
+          FROM cat_like_counter c FULL OUTER JOIN p ON c.track_id = p.track_id
+          WHERE coalesce(c.track_id, p.track_id) IN (SELECT id FROM cat_track)),
+    top AS (SELECT track_id, like_count, row_number() OVER (ORDER BY like_count DESC, track_id) AS rank
+            FROM c QUALIFY rank <= 10),
+    names AS (SELECT DISTINCT ta.track_id, ar.name FROM cat_track_artist ta
+              JOIN cat_artist ar ON ar.id = ta.artist_id
+              WHERE ta.track_id IN (SELECT track_id FROM top)),
+    agg AS (SELECT track_id,
+                   string_agg(name, ', ' ORDER BY lower(strip_accents(name)), name) AS artist_names
+            FROM names GROUP BY track_id)
+    SELECT CAST(top.rank AS INTEGER) AS rank, top.track_id, top.like_count, t.title, agg.artist_names
+    FROM top JOIN cat_track t ON t.id = top.track_id LEFT JOIN agg ON agg.track_id = top.track_id
+"""

@@ -39,6 +39,7 @@ CASES = {
     "top_liked_day": (likes.top_liked_day, likes_sql.TOP_LIKED_DAY_SQL),
     "top_liked_daily_replay": (likes.top_liked_daily_replay, likes_sql.TOP_LIKED_DAILY_REPLAY_SQL),
     "artist_likes_window": (likes.artist_likes_window, likes_sql.ARTIST_LIKES_WINDOW_SQL),
+    "most_liked_tracks": (likes.most_liked_tracks, likes_sql.MOST_LIKED_TRACKS_SQL),
 }
 
 

@@ -155,9 +155,7 @@ def test_merge(spark, src):
     m = model(src)
     cat = _catalog(src)
     expected = FM.merge(m, cat, LOAD_TIME)
-    from cadenza.plans.ingest import _merged
-
-    got = _merged(spark, src, I.DEFAULT_LOAD_TIME)
+    got = I.merged_tables(spark, src, I.DEFAULT_LOAD_TIME)
     for name in [*CATALOG, "artist_album_count_year"]:
         df = got[name]
         same(df, _rows(expected[name], df.columns))
