@@ -82,7 +82,9 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     parts = _PARTITION_BY.get(name)
     out = df
     if parts:
-        out = out.repartition(*[F.col(c) for c in parts])
+        # Range partitioning keeps each task on few folders (few files) while
+        # splitting a folder that holds many rows over several tasks.
+        out = out.repartitionByRange(*[F.col(c) for c in parts + (sort_cols or [])])
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
     writer = out.write.mode("errorifexists")
