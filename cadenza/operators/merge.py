@@ -105,64 +105,109 @@ def _any(conds: list) -> object:
     return out
 
 
-def _rule_rows(table: str, df: DataFrame, rules: dict[str, object]) -> DataFrame:
-    """One pass over a table: (table_name, rule, v) for each row-level rule."""
-    counts = df.agg(*[F.count_if(cond).alias(rule) for rule, cond in rules.items()])
-    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
-    return counts.select(F.lit(table).alias("table_name"),
-                         F.expr(f"stack({len(rules)}, {pairs}) AS (rule, v)"))
-
-
-def _shared_rows(table: str, rule: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose (non-null) key value is shared with another row."""
-    keyed = df.filter(~_any([F.col(c).isNull() for c in cols]))
-    return (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "v"))
+def _key_text(cols: list[str]):
+    """Exact text form of a (possibly composite) key, for grouping keys of all tables together."""
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
+
+
+def _row_rules(name: str) -> dict[str, object]:
+    """Row-level rules of a table: null key part, missing required value, over-long text."""
+    rules = {
+        "primary_key": _any([F.col(c).isNull() for c in schemas.PRIMARY_KEYS[name]]),
+        "not_null": _any([F.col(c).isNull() for c in schemas.NOT_NULL[name]]),
+    }
+    limits = schemas.MAX_LENGTHS.get(name)
+    if limits:
+        over = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()]
+        if name == "track":
+            over.append(F.coalesce(F.length("track_hash") != schemas.TRACK_HASH_LENGTH, F.lit(False)))
+        rules["length"] = _any(over)
+    return rules
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def check_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, violations) for every declared rule of the catalog tables present.
 
-    Rules: primary_key, not_null (all tables); length (bounded text columns);
-    unique_key (natural keys); foreign_key (references to parent tables).
-    Row-level rules of a table are counted in one pass; shared keys are one
-    aggregation per key; references are anti-joins. The result is small.
+    Rules: primary_key (null or shared key), not_null, length (bounded text
+    columns), unique_key (natural keys), foreign_key (references without a
+    parent row). All tables are checked together in three aggregations over
+    a long format, each combined map-side before its shuffle:
+
+    1. row rules: one (table, rule, flag) row per row and rule;
+    2. shared keys: (table, rule, key text) counted, keys seen twice summed;
+    3. references: child references and parent ids grouped by (parent, id);
+       an id without a parent row makes its child rows orphans. A row whose
+       two references are both orphans is found with a join on the (small)
+       orphan ids and counted once.
     """
-    parts: list[DataFrame] = []
-    for name, df in catalog.items():
-        if name not in schemas.PRIMARY_KEYS:
-            continue
-        pk = schemas.PRIMARY_KEYS[name]
-        rules = {
-            "primary_key": _any([F.col(c).isNull() for c in pk]),
-            "not_null": _any([F.col(c).isNull() for c in schemas.NOT_NULL[name]]),
-        }
-        limits = schemas.MAX_LENGTHS.get(name)
-        if limits:
-            over = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()]
-            if name == "track":
-                over.append(F.coalesce(F.length("track_hash") != schemas.TRACK_HASH_LENGTH, F.lit(False)))
-            rules["length"] = _any(over)
-        parts.append(_rule_rows(name, df, rules))
-        parts.append(_shared_rows(name, "primary_key", df, pk))
+    tables = {n: df for n, df in catalog.items() if n in schemas.PRIMARY_KEYS}
+    flags, keys, refs, parents = [], [], [], []
+    for name, df in tables.items():
+        rules = _row_rules(name)
+        pairs = ", ".join(f"'{r}', CAST(`{r}` AS INT)" for r in rules)
+        flags.append(df.select(*[c.alias(r) for r, c in rules.items()])
+                     .select(F.lit(name).alias("table_name"),
+                             F.expr(f"stack({len(rules)}, {pairs}) AS (rule, v)")))
+        key_sets = [("primary_key", schemas.PRIMARY_KEYS[name])]
         if name in schemas.UNIQUE_KEYS:
-            parts.append(_shared_rows(name, "unique_key", df, [schemas.UNIQUE_KEYS[name]]))
-        refs = [(c, p) for c, p in schemas.FOREIGN_KEYS.get(name, []) if p in catalog]
-        if refs:
-            tagged = df
-            missing = []
-            for c, parent in refs:
-                ids = catalog[parent].select(F.col("id").alias(c)).withColumn(f"_has_{c}", F.lit(True))
-                tagged = tagged.join(ids, c, "left")
-                missing.append(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull())
-            parts.append(tagged.agg(F.count_if(_any(missing)).alias("v"))
-                         .select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), "v"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return (union.groupBy("table_name", "rule").agg(F.sum("v").cast("bigint").alias("violations"))
-            .select("table_name", "rule", "violations"))
+            key_sets.append(("unique_key", [schemas.UNIQUE_KEYS[name]]))
+        for rule, cols in key_sets:
+            keys.append(df.filter(~_any([F.col(c).isNull() for c in cols]))
+                        .select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                                _key_text(cols).alias("k")))
+        for col, parent in schemas.FOREIGN_KEYS.get(name, []):
+            if parent in tables:
+                refs.append((name, col, parent))
+    for parent in sorted({p for _, _, p in refs}):
+        parents.append(tables[parent].select(F.lit(parent).alias("parent"), F.col("id").alias("id"),
+                                             F.lit(1).alias("is_parent"), F.lit(None).cast("string").alias("ref")))
+
+    row_counts = _union(flags).groupBy("table_name", "rule").agg(F.sum("v").cast("bigint").alias("violations"))
+    shared = (_union(keys).groupBy("table_name", "rule", "k").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > 1).groupBy("table_name", "rule").agg(F.sum("n").alias("violations")))
+    parts = [row_counts, shared]
+    spark = next(iter(tables.values())).sparkSession
+    if refs:
+        ref_rows = [tables[t].filter(F.col(c).isNotNull())
+                    .select(F.lit(p).alias("parent"), F.col(c).alias("id"), F.lit(0).alias("is_parent"),
+                            F.lit(f"{t}.{c}").alias("ref"))
+                    for t, c, p in refs]
+        grouped = (_union(ref_rows + parents).groupBy("parent", "id")
+                   .agg(F.max("is_parent").alias("has"),
+                        *[F.count_if(F.col("ref") == F.lit(f"{t}.{c}")).alias(f"{t}.{c}") for t, c, _ in refs]))
+        orphans = grouped.filter(F.col("has") == 0)
+        per_ref = orphans.agg(*[F.coalesce(F.sum(F.col(f"`{t}.{c}`")), F.lit(0)).alias(f"{t}.{c}")
+                                for t, c, _ in refs]).first()
+        fk_counts: dict[str, int] = {}
+        for t, c, _ in refs:
+            fk_counts[t] = fk_counts.get(t, 0) + int(per_ref[f"{t}.{c}"])
+        for t in {t for t, _, _ in refs}:
+            pair = [(c, p) for tt, c, p in refs if tt == t]
+            if len(pair) == 2 and fk_counts[t] > 0:
+                (c1, p1), (c2, p2) = pair
+                o1 = orphans.filter(F.col("parent") == p1).select(F.col("id").alias(c1))
+                o2 = orphans.filter(F.col("parent") == p2).select(F.col("id").alias(c2))
+                both = tables[t].join(o1, c1, "inner").join(o2, c2, "inner").count()
+                fk_counts[t] -= both
+        parts.append(spark.createDataFrame([(t, "foreign_key", n) for t, n in fk_counts.items()],
+                                           "table_name string, rule string, violations bigint"))
+    result = _union([p.select("table_name", "rule", F.col("violations").cast("bigint")) for p in parts])
+    # Every (table, rule) pair appears, with 0 when nothing broke it.
+    expected = [(t, r) for t in tables for r in
+                ["primary_key", "not_null", *(["length"] if t in schemas.MAX_LENGTHS else []),
+                 *(["unique_key"] if t in schemas.UNIQUE_KEYS else []),
+                 *(["foreign_key"] if any(tt == t for tt, _, _ in refs) else [])]]
+    frame = spark.createDataFrame(expected, "table_name string, rule string")
+    summed = result.groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
+    return frame.join(summed, ["table_name", "rule"], "left").select(
+        "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
 # ---- deletes ----------------------------------------------------------------

@@ -103,17 +103,28 @@ def ingest(spark: SparkSession, lines: DataFrame, catalog_root: str,
     return IngestResult(manifest, tables)
 
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of every table, computed in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: r.n for r in union.collect()}
+
+
 def table_counts(tables: dict[str, DataFrame], before: dict[str, DataFrame] | None = None) -> list[tuple]:
-    """(table_name, row_count[, added_rows]) in the catalog's reporting order."""
-    rows = []
-    for name in schemas.INGEST_TABLES:
-        n = tables[name].count()
-        if before is None:
-            rows.append((name, n))
-        else:
-            added = n if name == "artist_album_count_year" else n - before[name].count()
-            rows.append((name, n, added))
-    return rows
+    """(table_name, row_count[, added_rows]) in the catalog's reporting order.
+
+    Merges only add rows, so rows added = rows after - rows before (the
+    rebuilt summary counts all its rows as added).
+    """
+    after = row_counts({n: tables[n] for n in schemas.INGEST_TABLES})
+    if before is None:
+        return [(n, after[n]) for n in schemas.INGEST_TABLES]
+    old = row_counts({n: before[n] for n in schemas.INGEST_TABLES if n in before})
+    return [(n, after[n], after[n] if n == "artist_album_count_year" else after[n] - old[n])
+            for n in schemas.INGEST_TABLES]
 
 
 def report_frame(spark: SparkSession, rows: list[tuple], with_added: bool) -> DataFrame:
