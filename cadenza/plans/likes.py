@@ -45,8 +45,17 @@ def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: d
     accepted, rejected = L.split_likes(raw_likes, catalog["track"])
     if current is not None:
         state = catalog_store.read_version(spark, root, current, ["like_event", "like_reject", "like_counter"])
-        accepted = accepted.join(state["like_event"].select(F.col("id").alias("event_id")), "event_id", "left_anti")
-        rejected = rejected.join(state["like_reject"].select("event_id"), "event_id", "left_anti")
+        # A redelivered copy repeats its event_id, so only logged ids inside
+        # this batch's id range can match; the range filter lets Parquet
+        # statistics skip the log folders of earlier batches.
+        lo, hi = raw_likes.agg(F.min("event_id"), F.max("event_id")).first()
+        logged = state["like_event"].select(F.col("id").alias("event_id"))
+        seen_rejects = state["like_reject"].select("event_id")
+        if lo is not None:
+            logged = logged.filter(F.col("event_id").between(lo, hi))
+            seen_rejects = seen_rejects.filter(F.col("event_id").between(lo, hi))
+        accepted = accepted.join(logged, "event_id", "left_anti")
+        rejected = rejected.join(seen_rejects, "event_id", "left_anti")
         counter = state["like_counter"]
         old_log = state["like_event"]
     else:

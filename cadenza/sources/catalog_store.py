@@ -36,6 +36,7 @@ _SORT_ON_WRITE = {
     "track_artist": ["artist_id", "track_id"],
     "artist_album_count_year": ["release_year", "album_count"],
     "like_event": ["created_at", "id"],
+    "like_reject": ["event_id"],
 }
 # Tables partitioned by a column so that filters on it prune folders.
 _PARTITION_BY = {"artist_album_count_year": ["release_year"]}
