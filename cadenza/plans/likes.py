@@ -28,23 +28,56 @@ def _inputs(spark: SparkSession, source_dir: str, *names: str):
     return read_like_events(spark, source_dir), read_source_catalog(spark, source_dir, list(names))
 
 
+COMPACT_EVERY = 16
+
+
+def current_counter(state: dict[str, DataFrame]) -> DataFrame:
+    """The like counter of a store version: its base plus every delta since.
+
+    Deltas are per-batch per-track totals; folding them in is one
+    aggregation (combined map-side) and one join with the base.
+    """
+    deltas = state.get("like_counter_delta")
+    base = state["like_counter"]
+    if deltas is None:
+        return base
+    per_track = deltas.groupBy("track_id").agg(F.sum("likes").alias("likes"),
+                                               F.max("last_like").alias("last_like"))
+    return L.apply_to_counter(base, per_track, incremental=True)
+
+
+def read_like_state(spark: SparkSession, root: str, manifest: catalog_store.Manifest | None = None
+                    ) -> dict[str, DataFrame]:
+    """Event log, rejects, counter (deltas folded in) and top list of a like store version."""
+    state = catalog_store.read_version(spark, root, manifest)
+    state["like_counter"] = current_counter(state)
+    state.pop("like_counter_delta", None)
+    return state
+
+
 def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: dict[str, DataFrame],
                 *, top_as_of: datetime | None = None, window_minutes: int = L.DEFAULT_WINDOW,
                 limit: int = L.DEFAULT_LIMIT, progress: dict | None = None,
-                base: catalog_store.Manifest | None = None) -> catalog_store.Manifest:
+                base: catalog_store.Manifest | None = None,
+                compact_every: int = COMPACT_EVERY) -> catalog_store.Manifest:
     """Apply a set of raw likes to the like store as one version.
 
     Likes already in the log (redelivered copies from an earlier batch) and
     rejects already recorded are skipped, so applying the same likes twice
-    changes nothing. The counter starts from the catalog's counter when the
-    store is empty. With `top_as_of`, the trailing top list over the whole
-    log is published in the same version, so log, counter and list always
-    describe the same likes.
+    changes nothing. The counter is kept as a base table plus one appended
+    delta of per-track totals per batch, so a batch writes only what it
+    changed; every `compact_every` batches the deltas are folded into a new
+    base. The counter starts from the catalog's counter when the store is
+    empty. With `top_as_of`, the trailing top list over the whole log is
+    published in the same version, so log, counter and list always describe
+    the same likes.
     """
     current = base if base is not None else catalog_store.latest_manifest(spark, root)
     accepted, rejected = L.split_likes(raw_likes, catalog["track"])
+    builder = catalog_store.VersionBuilder(spark, root, current, use_latest=False)
     if current is not None:
-        state = catalog_store.read_version(spark, root, current, ["like_event", "like_reject", "like_counter"])
+        state = catalog_store.read_version(spark, root, current,
+                                           ["like_event", "like_reject", "like_counter", "like_counter_delta"])
         # A redelivered copy repeats its event_id, so only logged ids inside
         # this batch's id range can match; the range filter lets Parquet
         # statistics skip the log folders of earlier batches.
@@ -56,24 +89,27 @@ def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: d
             seen_rejects = seen_rejects.filter(F.col("event_id").between(lo, hi))
         accepted = accepted.join(logged, "event_id", "left_anti")
         rejected = rejected.join(seen_rejects, "event_id", "left_anti")
-        counter = state["like_counter"]
         old_log = state["like_event"]
     else:
-        counter = catalog["like_counter"]
+        builder.put("like_counter", catalog["like_counter"])
         old_log = None
-    accepted = accepted.persist()
-    new_log = accepted.select(F.col("event_id").alias("id"), "track_id", "created_at")
-    new_counter = L.apply_to_counter(counter, L.per_track_likes(accepted), incremental=True)
-    tables = {"like_counter": new_counter}
+    new_log = builder.append("like_event", accepted.select(F.col("event_id").alias("id"), "track_id",
+                                                           "created_at"))
+    builder.append("like_reject", rejected)
+    delta = L.per_track_likes(new_log.select("track_id", "created_at"))
+    builder.append("like_counter_delta", delta.select("track_id", "likes", "last_like"))
+    deltas = builder.paths.get("like_counter_delta") or []
+    if len(deltas) >= compact_every:
+        folded = current_counter({"like_counter": builder.read("like_counter"),
+                                  "like_counter_delta": builder.read("like_counter_delta")})
+        builder.put("like_counter", folded)
+        builder.clear("like_counter_delta")
     if top_as_of is not None:
         log = new_log if old_log is None else old_log.unionByName(new_log)
         events = log.select(F.col("id").alias("event_id"), "track_id", "created_at")
-        tables["top_liked"] = L.top_liked(events, catalog["track"], catalog["track_artist"],
-                                          catalog["artist"], top_as_of, window_minutes, limit)
-    appends = {"like_event": new_log, "like_reject": rejected}
-    manifest = catalog_store.publish(spark, root, tables, progress=progress, base=current, appends=appends)
-    accepted.unpersist()
-    return manifest
+        builder.put("top_liked", L.top_liked(events, catalog["track"], catalog["track_artist"],
+                                             catalog["artist"], top_as_of, window_minutes, limit))
+    return builder.commit(progress)
 
 
 def like_log_append(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:

@@ -78,6 +78,7 @@ LIKE_EVENT = _struct(("id", _L), ("track_id", _L), ("created_at", _TS))
 LIKE_COUNTER = _struct(("track_id", _L), ("like_count", _L), ("updated_at", _TS))
 ALBUM_COUNT_YEAR = _struct(("release_year", _I), ("artist_id", _L), ("album_count", _L))
 LIKE_REJECT = _struct(("event_id", _L), ("track_id", _L), ("created_at", _TS), ("reason", _S))
+LIKE_COUNTER_DELTA = _struct(("track_id", _L), ("likes", _L), ("last_like", _TS))
 TOP_LIKED = _struct(("rank", _I), ("track_id", _L), ("inc_count", _L), ("title", _S), ("artist_names", _S))
 
 # The catalog: table name -> schema. The first seven are written by ingest,
@@ -94,6 +95,7 @@ CATALOG_TABLES: dict[str, T.StructType] = {
     "like_event": LIKE_EVENT,
     "artist_album_count_year": ALBUM_COUNT_YEAR,
     "like_reject": LIKE_REJECT,
+    "like_counter_delta": LIKE_COUNTER_DELTA,
     "top_liked": TOP_LIKED,
 }
 

@@ -125,6 +125,10 @@ class VersionBuilder:
         self.paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
         return _read_table(self.spark, self.root, name, rel)
 
+    def clear(self, name: str) -> None:
+        """Empty an append-only table in this version (its folders stay for older versions)."""
+        self.paths[name] = []
+
     def read(self, name: str) -> DataFrame:
         """A table as this version will publish it (written or carried over)."""
         return _read_table(self.spark, self.root, name, self.paths.get(name))

@@ -128,10 +128,12 @@ def test_like_batches_are_idempotent_and_consistent(spark, sf001, scratch):
     cat = read_source_catalog(spark, sf001, ["track", "track_artist", "artist", "like_counter"])
     root = f"{scratch}/likes"
     half = events.filter(F.col("event_id") % 2 == 0)
-    likes.apply_likes(spark, root, half, cat)
-    likes.apply_likes(spark, root, events, cat)
-    likes.apply_likes(spark, root, events, cat)
-    state = catalog_store.read_version(spark, root)
+    likes.apply_likes(spark, root, half, cat, compact_every=2)
+    likes.apply_likes(spark, root, events, cat, compact_every=2)
+    likes.apply_likes(spark, root, events, cat, compact_every=2)
+    state = likes.read_like_state(spark, root)
+    # the second batch folded two deltas into the base; the third left one (empty) delta
+    assert len(catalog_store.latest_manifest(spark, root).tables["like_counter_delta"]) == 1
     want = L.like_counter_update(events, cat["track"], cat["like_counter"])
     assert normalise(state["like_counter"].collect()) == normalise(want.collect())
     log_counts = state["like_event"].groupBy("track_id").count()
