@@ -127,3 +127,16 @@ def discography_year_page(spark: SparkSession, source_dir: str, artist_id: int =
     c = _cat(spark, source_dir, "artist", "album_artist", "album")
     return A.discography_page(spark, c["artist"], c["album_artist"], c["album"], artist_id,
                               year=year, size=size)
+
+
+def published_leaderboard_page(spark: SparkSession, catalog_root: str, year: int | None = None,
+                               after: tuple | None = None, size: int = DEFAULT_SIZE) -> DataFrame:
+    """A leaderboard page over the latest published catalog version.
+
+    With a year, the ranking is read from the stored yearly summary, which is
+    partitioned by release_year, so only that year's folder is scanned.
+    """
+    t = catalog_store.read_version(spark, catalog_root, None,
+                                   ["album", "album_artist", "artist", "artist_album_count_year"])
+    return A.artist_leaderboard_page(spark, t["album"], t["album_artist"], t["artist"],
+                                     summary=t["artist_album_count_year"], year=year, after=after, size=size)

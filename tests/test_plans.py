@@ -38,3 +38,21 @@ def test_album_scans_are_pruned(spark, sf0001, capsys):
     text = plan_text(album_stats.artist_album_counts(spark, sf0001), capsys)
     assert "ReadSchema: struct<id:bigint,release_year:int>" in text
     assert "IsNotNull(release_year)" in text
+
+
+def test_year_page_prunes_summary_partitions(spark, sf001, scratch, capsys):
+    from cadenza.operators import albums as A
+    from cadenza.plans import ingest as I
+    from cadenza.sources import catalog_store
+    from cadenza.sources.tables import read_feed_lines
+
+    root = f"{scratch}/cat"
+    I.ingest(spark, read_feed_lines(spark, sf001), root)
+    t = catalog_store.read_version(spark, root, None, ["artist", "artist_album_count_year"])
+    ranking = A.leaderboard_ranking(None, None, t["artist"], t["artist_album_count_year"], year=2020)
+    text = plan_text(ranking, capsys)
+    assert "PartitionFilters: [isnotnull(release_year" in text and "(release_year#" in text
+    page = album_stats.published_leaderboard_page(spark, root, year=2020).collect()
+    want = (A.album_counts_by_year(*[catalog_store.read_version(spark, root)[n] for n in ("album", "album_artist")])
+            .filter("release_year = 2020").orderBy("album_count", ascending=False).collect())
+    assert page[0].album_count == want[0].album_count
