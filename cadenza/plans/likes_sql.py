@@ -45,11 +45,12 @@ LIKE_COUNTS_SQL = """
 """
 
 
-def _top_liked(window_minutes: int, limit: int) -> str:
+def top_liked_sql(window_minutes: int, limit: int, as_of: str = _AS_OF) -> str:
+    """Top tracks by distinct likes in [as_of - window, as_of]; `as_of` is an SQL expression."""
     return f"""
     WITH w AS (SELECT track_id, count(DISTINCT event_id) AS inc_count FROM like_events
-               WHERE created_at >= {_AS_OF} - INTERVAL {window_minutes} MINUTE
-                 AND created_at <= {_AS_OF}
+               WHERE created_at >= {as_of} - INTERVAL {window_minutes} MINUTE
+                 AND created_at <= {as_of}
                  AND track_id IN (SELECT id FROM cat_track)
                GROUP BY track_id),
     top AS (SELECT track_id, inc_count,
@@ -66,8 +67,8 @@ def _top_liked(window_minutes: int, limit: int) -> str:
     """
 
 
-TOP_LIKED_HOUR_SQL = _top_liked(60, 10)
-TOP_LIKED_DAY_SQL = _top_liked(1440, 200)
+TOP_LIKED_HOUR_SQL = top_liked_sql(60, 10)
+TOP_LIKED_DAY_SQL = top_liked_sql(1440, 200)
 
 TOP_LIKED_DAILY_REPLAY_SQL = """
     WITH inst AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-03-02 00:00:00+00',
