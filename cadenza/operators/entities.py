@@ -87,6 +87,15 @@ def max_id(table: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
+def max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest id of several tables in one job, 0 for an empty table."""
+    parts = [df.agg(F.max("id").alias("m")).select(F.lit(name).alias("t"), "m") for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: int(r.m) if r.m is not None else 0 for r in union.collect()}
+
+
 def new_keys(extracted: DataFrame, key: str, existing: DataFrame, existing_key: str) -> DataFrame:
     """Extracted rows whose key is absent from the catalog table (exact comparison)."""
     return extracted.join(existing.select(F.col(existing_key).alias(key)), key, "left_anti")

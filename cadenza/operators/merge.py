@@ -21,16 +21,20 @@ from cadenza import schemas
 from cadenza.operators.entities import TRACK_PAYLOAD, assign_ids, max_id, new_keys
 
 
-def merge_artists(artist: DataFrame, extracted: DataFrame, load_time: datetime) -> DataFrame:
-    """Catalog artists plus the feed's unseen match keys, with fresh ids."""
-    fresh = assign_ids(new_keys(extracted, "name_key", artist, "name_key"), max_id(artist))
+def merge_artists(artist: DataFrame, extracted: DataFrame, load_time: datetime,
+                  last_id: int | None = None) -> DataFrame:
+    """Catalog artists plus the feed's unseen match keys, with fresh ids after `last_id`."""
+    last_id = max_id(artist) if last_id is None else last_id
+    fresh = assign_ids(new_keys(extracted, "name_key", artist, "name_key"), last_id)
     added = fresh.select("id", "name", "name_key", F.lit(load_time).cast("timestamp").alias("created_at"))
     return artist.select(*schemas.ARTIST.fieldNames()).unionByName(added)
 
 
-def merge_albums(album: DataFrame, extracted: DataFrame, load_time: datetime) -> DataFrame:
+def merge_albums(album: DataFrame, extracted: DataFrame, load_time: datetime,
+                 last_id: int | None = None) -> DataFrame:
     """Catalog albums plus the feed's unseen album keys; existing albums are never renamed."""
-    fresh = assign_ids(new_keys(extracted, "album_key", album, "album_key"), max_id(album))
+    last_id = max_id(album) if last_id is None else last_id
+    fresh = assign_ids(new_keys(extracted, "album_key", album, "album_key"), last_id)
     added = fresh.select("id", "name", "release_date", "album_key", "release_year",
                          F.lit(load_time).cast("timestamp").alias("created_at"))
     return album.select(*schemas.ALBUM.fieldNames()).unionByName(added)
@@ -57,12 +61,14 @@ def merge_track_artists(track_artist: DataFrame, links: DataFrame, tracks: DataF
     return _add_pairs(track_artist, pairs, ["track_id", "artist_id"])
 
 
-def upsert_tracks(track: DataFrame, extracted: DataFrame, albums: DataFrame, load_time: datetime) -> DataFrame:
+def upsert_tracks(track: DataFrame, extracted: DataFrame, albums: DataFrame, load_time: datetime,
+                  last_id: int | None = None) -> DataFrame:
     """Tracks with the feed's latest values; ids and created_at of existing tracks kept."""
+    last_id = max_id(track) if last_id is None else last_id
     feed = (extracted.join(albums.select("album_key", F.col("id").alias("album_id")), "album_key", "left")
             .withColumn("_in_feed", F.lit(True)))
     fresh_ids = assign_ids(new_keys(extracted.select("track_hash", "first_seen"), "track_hash",
-                                    track, "track_hash"), max_id(track))
+                                    track, "track_hash"), last_id)
     feed = feed.join(fresh_ids.select("track_hash", F.col("id").alias("_new_id")), "track_hash", "left")
     old = track.select(*schemas.TRACK.fieldNames()).withColumn("_in_catalog", F.lit(True))
     payload = [c for c in TRACK_PAYLOAD if c != "album_key"] + ["album_id"]

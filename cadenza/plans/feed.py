@@ -121,10 +121,11 @@ def assign_new_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         ("album", E.extract_albums(keyed), "album_key", cat["album"], "album_key"),
         ("track", E.extract_tracks(keyed), "track_hash", cat["track"], "track_hash"),
     ]
+    last = E.max_ids({"artist": cat["artist"], "album": cat["album"], "track": cat["track"]})
     out = None
     for entity, extracted, key, table, table_key in parts:
         fresh = E.new_keys(extracted.select(key, "first_seen"), key, table, table_key)
-        ids = E.assign_ids(fresh, E.max_id(table)).select(
+        ids = E.assign_ids(fresh, last[entity]).select(
             F.lit(entity).alias("entity"), F.col(key).alias("natural_key"), "id")
         out = ids if out is None else out.unionByName(ids)
     return out

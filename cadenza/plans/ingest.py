@@ -57,13 +57,16 @@ def merge_feed(spark: SparkSession, keyed: DataFrame, base: dict[str, DataFrame]
                builder: catalog_store.VersionBuilder, load_time: datetime) -> dict[str, DataFrame]:
     """Merge staged keyed records into `base`, writing each table into `builder`."""
     credits = FD.keyed_credits(keyed)
+    last = E.max_ids({n: base[n] for n in ("artist", "album", "track")})
     out: dict[str, DataFrame] = {}
-    out["artist"] = builder.put("artist", M.merge_artists(base["artist"], E.extract_artists(credits), load_time))
-    out["album"] = builder.put("album", M.merge_albums(base["album"], E.extract_albums(keyed), load_time))
+    out["artist"] = builder.put("artist", M.merge_artists(
+        base["artist"], E.extract_artists(credits), load_time, last["artist"]))
+    out["album"] = builder.put("album", M.merge_albums(
+        base["album"], E.extract_albums(keyed), load_time, last["album"]))
     out["album_artist"] = builder.put("album_artist", M.merge_album_artists(
         base["album_artist"], E.link_album_artists(credits), out["album"], out["artist"]))
     out["track"] = builder.put("track", M.upsert_tracks(
-        base["track"], E.extract_tracks(keyed), out["album"], load_time))
+        base["track"], E.extract_tracks(keyed), out["album"], load_time, last["track"]))
     out["track_artist"] = builder.put("track_artist", M.merge_track_artists(
         base["track_artist"], E.link_track_artists(credits), out["track"], out["artist"]))
     out["track_lyrics"] = builder.put("track_lyrics", M.upsert_lyrics(
