@@ -37,12 +37,15 @@ SMALL_INPUT_ROWS = 500_000
 
 def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
                 name: str = "seq", partitions: int | None = None,
-                small_input_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                small_input_rows: int | None = None) -> DataFrame:
     """Add `name`: the 1-based position of each row within its group by `order`.
 
     `order` must be a total order within each group (end it with a unique
-    column), so the numbers are deterministic.
+    column), so the numbers are deterministic. `small_input_rows` defaults
+    to the module's SMALL_INPUT_ROWS; 0 always takes the distributed path.
     """
+    if small_input_rows is None:
+        small_input_rows = SMALL_INPUT_ROWS
     if small_input_rows > 0 and df.limit(small_input_rows + 1).count() <= small_input_rows:
         w = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
