@@ -255,13 +255,15 @@ def artist_likes_window(events: DataFrame, track: DataFrame, track_artist: DataF
                         limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Top artists by likes on their credited tracks in the trailing window.
 
-    A like of a track with two artists counts for each. Counts are per track
-    before joining credits, so the join sees one row per liked track.
+    A like of a track with two artists counts for each; a credit listed
+    twice counts once. Counts are per track before joining credits, so the
+    join and the de-duplication see only liked tracks.
     """
     check_window(window_minutes)
     check_limit(limit)
     per_track = window_counts(events, track, as_of, window_minutes)
     per_artist = (per_track.join(track_artist.select("track_id", "artist_id"), "track_id", "inner")
+                  .dropDuplicates(["track_id", "artist_id"])
                   .groupBy("artist_id").agg(F.sum("inc_count").alias("likes")))
     top = per_artist.orderBy(F.col("likes").desc(), F.col("artist_id").asc()).limit(limit)
     names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))

@@ -89,7 +89,8 @@ ARTIST_LIKES_WINDOW_SQL = f"""
     WITH w AS (SELECT DISTINCT event_id, track_id FROM like_events
                WHERE created_at >= {_AS_OF} - INTERVAL 1440 MINUTE AND created_at <= {_AS_OF}
                  AND track_id IN (SELECT id FROM cat_track)),
-    a AS (SELECT ta.artist_id, count(*) AS likes FROM w JOIN cat_track_artist ta ON ta.track_id = w.track_id
+    a AS (SELECT ta.artist_id, count(*) AS likes
+          FROM w JOIN (SELECT DISTINCT track_id, artist_id FROM cat_track_artist) ta ON ta.track_id = w.track_id
           GROUP BY ta.artist_id)
     SELECT CAST(row_number() OVER (ORDER BY a.likes DESC, a.artist_id) AS INTEGER) AS rank,
            a.artist_id, ar.name AS artist_name, a.likes

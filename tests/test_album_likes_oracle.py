@@ -51,7 +51,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["artist_leaderboard_full", "like_running_counts", "like_counter_update",
                                   "top_liked_day", "artist_discographies", "like_rejects", "like_log_append",
-                                  "top_liked_daily_replay", "artist_total_albums", "most_liked_tracks"])
+                                  "top_liked_daily_replay", "artist_total_albums", "most_liked_tracks",
+                                  "artist_likes_window", "top_liked_hour"])
 def test_odd_tables(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     import os
