@@ -143,3 +143,13 @@ def test_like_batches_are_idempotent_and_consistent(spark, sf001, scratch):
             .filter(F.col("like_count") - F.coalesce("old", F.lit(0)) != F.coalesce("count", F.lit(0))))
     assert diff.count() == 0
     assert state["like_event"].count() == L.accepted_likes(events, cat["track"]).count()
+
+
+def test_blank_feed_leaves_catalog_unchanged(spark, sf0001, scratch):
+    base = read_source_catalog(spark, sf0001, ingest.CATALOG_INPUT_TABLES)
+    lines = spark.createDataFrame([("f.ndjson", 1, ""), ("f.ndjson", 2, " \t ")],
+                                  "file_name string, line_no bigint, line string")
+    result = ingest.ingest(spark, lines, f"{scratch}/blank", base=base, load_time=LOAD)
+    for name in ingest.CATALOG_INPUT_TABLES:
+        got = result.tables[name]
+        assert normalise(got.collect()) == normalise(base[name].select(*got.columns).collect()), name
