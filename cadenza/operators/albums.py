@@ -200,6 +200,7 @@ def discography_listing(album_artist: DataFrame, album: DataFrame, artist_id: in
 
 def artist_album_total(album_artist: DataFrame, album: DataFrame, artist_id: int,
                        year: int | None = None) -> int:
+    """Albums credited to one artist (of one year, if given), undated included without a year."""
     albums = album if year is None else album.filter(F.col("release_year") == F.lit(year))
     credits = album_artist.filter(F.col("artist_id") == F.lit(artist_id))
     return credits.join(albums.select(F.col("id").alias("album_id")), "album_id", "left_semi").count()
@@ -226,6 +227,7 @@ def _discography_fetch(album_artist, album, artist_id, year, after, size) -> Pag
 def discography_cursor(artist: DataFrame, album_artist: DataFrame, album: DataFrame,
                        artist_id: int, *, year: int | None = None, after: tuple | None = None,
                        size: int = 20) -> tuple | None:
+    """The next cursor of a discography page, or None on the last page."""
     check_size(size)
     check_year(year)
     require_artist(artist, artist_id)

@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 from cadenza import schemas
 from cadenza.functions import text as X
 
-ORDER_COLS = ["file_name", "line_no"]
-
 # Decoding schema: every field as text (numbers keep their JSON text, quoted
 # integers stay decodable), plus a column that receives malformed lines.
 _CORRUPT = "_corrupt_record"
@@ -25,7 +23,6 @@ _RAW_JSON = T.StructType(
      for j, _ in schemas.RAW_STRING_FIELDS + schemas.RAW_DOUBLE_FIELDS + schemas.RAW_INT_FIELDS]
     + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
-_JSON_NAME = {c: j for j, c in schemas.RAW_STRING_FIELDS + schemas.RAW_DOUBLE_FIELDS + schemas.RAW_INT_FIELDS}
 
 
 def record_order() -> Column:
@@ -159,10 +156,12 @@ def keyed_credits(keyed: DataFrame) -> DataFrame:
 
 
 def key_albums(keyed: DataFrame) -> DataFrame:
+    """(file_name, line_no, album_key) of keyed records."""
     return keyed.select("file_name", "line_no", "album_key")
 
 
 def fingerprint_tracks(keyed: DataFrame) -> DataFrame:
+    """(file_name, line_no, track_key, track_hash) of keyed records."""
     return keyed.select("file_name", "line_no", "track_key", "track_hash")
 
 

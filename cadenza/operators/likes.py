@@ -26,11 +26,13 @@ REASON_UNKNOWN = "unknown_track"
 
 
 def check_window(window_minutes: int) -> None:
+    """Fail for a window outside 1 to 1440 minutes."""
     if not isinstance(window_minutes, int) or not MIN_WINDOW <= window_minutes <= MAX_WINDOW:
         raise ValueError(f"window must be {MIN_WINDOW} to {MAX_WINDOW} minutes, got {window_minutes!r}")
 
 
 def check_limit(limit: int) -> None:
+    """Fail for a limit outside 1 to 200."""
     if not isinstance(limit, int) or not MIN_LIMIT <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be {MIN_LIMIT} to {MAX_LIMIT}, got {limit!r}")
 
@@ -130,6 +132,7 @@ def running_counts(accepted: DataFrame, counter: DataFrame) -> DataFrame:
 
 
 def like_running_counts(events: DataFrame, track: DataFrame, counter: DataFrame) -> DataFrame:
+    """Running counts of the accepted likes of a raw log."""
     return running_counts(accepted_likes(events, track), counter)
 
 
@@ -207,6 +210,7 @@ def most_liked_tracks(events: DataFrame, track: DataFrame, track_artist: DataFra
 
 
 def replay_instants(first: datetime, last: datetime, step_minutes: int) -> list[datetime]:
+    """The instants first, first + step, ... up to last."""
     out, t = [], first
     while t <= last:
         out.append(t)

@@ -21,11 +21,13 @@ MIN_YEAR, MAX_YEAR = 1900, 2100
 
 
 def check_size(size: int) -> None:
+    """Fail for a page size outside 1 to 200."""
     if not isinstance(size, int) or not MIN_SIZE <= size <= MAX_SIZE:
         raise ValueError(f"page size must be between {MIN_SIZE} and {MAX_SIZE}, got {size!r}")
 
 
 def check_year(year: int | None) -> None:
+    """Fail for a year outside 1900 to 2100 (None means all years)."""
     if year is not None and (not isinstance(year, int) or not MIN_YEAR <= year <= MAX_YEAR):
         raise ValueError(f"year must be between {MIN_YEAR} and {MAX_YEAR}, got {year!r}")
 

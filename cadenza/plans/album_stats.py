@@ -34,44 +34,62 @@ def album_counts_by_year(spark: SparkSession, source_dir: str, catalog_root: str
 
 
 def artist_album_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-time number of dated albums per artist, with the artist's name.
+
+    This is the ranking behind the all-time leaderboard.
+    """
     c = _cat(spark, source_dir, "album", "album_artist", "artist")
     return A.artist_album_counts(c["album"], c["album_artist"], c["artist"])
 
 
 def total_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of albums in the catalog, undated albums included (one row)."""
     return A.total_albums(_cat(spark, source_dir, "album")["album"])
 
 
 def total_albums_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of albums released in each year; undated albums appear in no row."""
     return A.total_albums_by_year(_cat(spark, source_dir, "album")["album"])
 
 
 def total_albums_in_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Number of albums released in one year (one row, 0 when none)."""
     return A.total_albums_in_year(_cat(spark, source_dir, "album")["album"], year)
 
 
 def artist_total_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Albums credited to every catalog artist, undated included; 0 for artists without albums."""
     c = _cat(spark, source_dir, "artist", "album_artist", "album")
     return A.artist_total_albums(c["artist"], c["album_artist"], c["album"])
 
 
 def artist_total_albums_in_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Albums every catalog artist released in one year; 0 when none."""
     c = _cat(spark, source_dir, "artist", "album_artist", "album")
     return A.artist_total_albums(c["artist"], c["album_artist"], c["album"], year=year)
 
 
 def artist_leaderboard_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The complete all-time leaderboard (most dated albums first, then lowest id) with
+    positions.
+    """
     c = _cat(spark, source_dir, "album", "album_artist", "artist")
     return A.artist_leaderboard_full(c["album"], c["album_artist"], c["artist"])
 
 
 def artist_year_leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every release year, that year's complete leaderboard from the yearly summary, with
+    positions.
+    """
     c = _cat(spark, source_dir, "album", "album_artist", "artist")
     summary = A.album_counts_by_year(c["album"], c["album_artist"])
     return A.artist_year_leaderboards(summary, c["artist"])
 
 
 def artist_discographies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every artist's dated albums, newest year first, then by album id, with positions per
+    artist.
+    """
     c = _cat(spark, source_dir, "album_artist", "album")
     return A.artist_discographies(c["album_artist"], c["album"])
 
@@ -97,22 +115,28 @@ def artist_leaderboard_next_page(spark: SparkSession, source_dir: str, size: int
 
 def artist_leaderboard_year_page(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR,
                                  size: int = DEFAULT_SIZE) -> DataFrame:
+    """First leaderboard page of one release year, with that year's album total and the next
+    cursor.
+    """
     return artist_leaderboard_page(spark, source_dir, size=size, year=year)
 
 
 def artist_leaderboard_year_next_page(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR,
                                       size: int = DEFAULT_SIZE) -> DataFrame:
+    """Second leaderboard page of one release year, reached through the first page's cursor."""
     return artist_leaderboard_next_page(spark, source_dir, size=size, year=year)
 
 
 def discography_page(spark: SparkSession, source_dir: str, artist_id: int = DEFAULT_ARTIST,
                      size: int = DEFAULT_SIZE) -> DataFrame:
+    """First page of one artist's discography, newest year first, with the artist's album total."""
     c = _cat(spark, source_dir, "artist", "album_artist", "album")
     return A.discography_page(spark, c["artist"], c["album_artist"], c["album"], artist_id, size=size)
 
 
 def discography_next_page(spark: SparkSession, source_dir: str, artist_id: int = DEFAULT_ARTIST,
                           size: int = DEFAULT_SIZE) -> DataFrame:
+    """Second page of one artist's discography, reached through the first page's cursor."""
     c = _cat(spark, source_dir, "artist", "album_artist", "album")
     cursor = A.discography_cursor(c["artist"], c["album_artist"], c["album"], artist_id, size=size)
     if cursor is None:
@@ -124,6 +148,7 @@ def discography_next_page(spark: SparkSession, source_dir: str, artist_id: int =
 
 def discography_year_page(spark: SparkSession, source_dir: str, artist_id: int = DEFAULT_ARTIST,
                           year: int = DEFAULT_YEAR, size: int = DEFAULT_SIZE) -> DataFrame:
+    """First page of one artist's albums of one year, by album id, with that year's total."""
     c = _cat(spark, source_dir, "artist", "album_artist", "album")
     return A.discography_page(spark, c["artist"], c["album_artist"], c["album"], artist_id,
                               year=year, size=size)

@@ -29,70 +29,99 @@ def _credits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-blank feed lines with their file name and line number (the input order of every later
+    step).
+    """
     return FD.scan_feed_lines(read_feed_lines(spark, source_dir))
 
 
 def decode_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every non-blank line decoded into the 21 typed fields of a raw track record; a malformed
+    line fails the job.
+    """
     return _decoded(spark, source_dir)
 
 
 def clean_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded records with trimmed text, parsed dates and durations and the explicit flag."""
     return FD.clean_feed(_decoded(spark, source_dir))
 
 
 def explode_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per credited artist of each record, in list order, repeats kept."""
     return FD.explode_credits(_decoded(spark, source_dir))
 
 
 def key_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits with the artist name's match key (case, accents, spacing, punctuation and width
+    ignored).
+    """
     return FD.key_artists(FD.explode_credits(_decoded(spark, source_dir)))
 
 
 def key_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each record's album identity key: match key of the album name, a bar, then the date or
+    'null'.
+    """
     return FD.key_albums(_keyed(spark, source_dir))
 
 
 def fingerprint_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each record's track key (title, album, date, sorted artist keys) and its SHA-256 hash."""
     return FD.fingerprint_tracks(_keyed(spark, source_dir))
 
 
 def feed_parse_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per parsed field (release date, length): values present, parsed and rejected."""
     return FD.feed_parse_report(_decoded(spark, source_dir))
 
 
 def artist_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match keys under which several different artist spellings collapse, with the spelling
+    kept.
+    """
     return FD.artist_key_collisions(FD.key_artists(FD.explode_credits(_decoded(spark, source_dir))))
 
 
 def track_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracks delivered in more than one record, with the positions of the first and the winning
+    last record.
+    """
     return FD.track_redeliveries(FD.fingerprint_tracks(_keyed(spark, source_dir)))
 
 
 def extract_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One artist per match key, named by its first spelling in input order."""
     return E.extract_artists(_credits(spark, source_dir)).select("name_key", "name")
 
 
 def extract_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One album per album key, named and dated by its first record."""
     return E.extract_albums(_keyed(spark, source_dir)).drop("first_seen")
 
 
 def link_album_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (album key, artist key) credits over all records with an album."""
     return E.link_album_artists(_credits(spark, source_dir))
 
 
 def extract_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One track per hash with the values of its last record, nulls included."""
     return E.extract_tracks(_keyed(spark, source_dir)).drop("first_seen")
 
 
 def link_track_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (track hash, artist key) credits over all records."""
     return E.link_track_artists(_credits(spark, source_dir))
 
 
 def extract_lyrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each track's lyrics from its last record with non-blank lyrics."""
     return E.extract_lyrics(_keyed(spark, source_dir))
 
 
 def extract_audio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each track's eleven audio features from its last record, even when all are null."""
     return E.extract_audio(_keyed(spark, source_dir))
 
 

@@ -131,6 +131,7 @@ def table_counts(tables: dict[str, DataFrame], before: dict[str, DataFrame] | No
 
 
 def report_frame(spark: SparkSession, rows: list[tuple], with_added: bool) -> DataFrame:
+    """The ingest report as a DataFrame."""
     schema = "table_name string, row_count bigint" + (", added_rows bigint" if with_added else "")
     return spark.createDataFrame(rows, schema)
 
@@ -185,11 +186,13 @@ def ingest_album_counts_by_year(spark: SparkSession, source_dir: str,
 
 def merged_album_counts_by_year(spark: SparkSession, source_dir: str,
                                 load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The yearly album summary after merging the feed into the source catalog."""
     return merged_tables(spark, source_dir, load_time)["artist_album_count_year"]
 
 
 def merged_artist_leaderboard_page(spark: SparkSession, source_dir: str, size: int = 20,
                                    load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """First all-time leaderboard page after merging the feed into the source catalog."""
     t = merged_tables(spark, source_dir, load_time)
     return A.artist_leaderboard_page(spark, t["album"], t["album_artist"], t["artist"], size=size)
 
@@ -204,32 +207,41 @@ def _merge_one(spark: SparkSession, source_dir: str, name: str, build, base_name
 
 
 def merge_artists(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The artist table with the feed's unseen artists added and published as a new version."""
     return _merge_one(spark, source_dir, "artist", lambda k, b: M.merge_artists(
         b["artist"], E.extract_artists(FD.keyed_credits(k)), load_time), ["artist"])
 
 
 def merge_albums(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The album table with the feed's unseen albums added and published as a new version."""
     return _merge_one(spark, source_dir, "album", lambda k, b: M.merge_albums(
         b["album"], E.extract_albums(k), load_time), ["album"])
 
 
 def merge_album_artists(spark: SparkSession, source_dir: str,
                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The album credits after the merge: existing pairs plus the feed's, without duplicates."""
     return merged_tables(spark, source_dir, load_time)["album_artist"]
 
 
 def merge_track_artists(spark: SparkSession, source_dir: str,
                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The track credits after the merge: existing pairs plus the feed's, without duplicates."""
     return merged_tables(spark, source_dir, load_time)["track_artist"]
 
 
 def upsert_tracks(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The track table after the merge: new tracks added, feed tracks' payload replaced, ids
+    kept.
+    """
     return merged_tables(spark, source_dir, load_time)["track"]
 
 
 def upsert_lyrics(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The lyrics table after the merge: the feed's latest non-blank lyrics replace older ones."""
     return merged_tables(spark, source_dir, load_time)["track_lyrics"]
 
 
 def upsert_audio(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The audio feature table after the merge: feed tracks' features replaced as a whole."""
     return merged_tables(spark, source_dir, load_time)["audio_feature"]

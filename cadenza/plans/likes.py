@@ -123,6 +123,7 @@ def like_log_append(spark: SparkSession, source_dir: str, store_root: str | None
 
 
 def like_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw likes that cannot enter the event log, with the reason for each."""
     events, cat = _inputs(spark, source_dir, "track")
     return L.like_rejects(events, cat["track"])
 
@@ -137,33 +138,41 @@ def like_counter_update(spark: SparkSession, source_dir: str, store_root: str |
 
 
 def like_running_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every accepted like, its track's cumulative count right after it."""
     events, cat = _inputs(spark, source_dir, "track", "like_counter")
     return L.like_running_counts(events, cat["track"], cat["like_counter"])
 
 
 def like_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored cumulative like count of every catalog track, 0 without a counter row."""
     cat = read_source_catalog(spark, source_dir, ["track", "like_counter"])
     return L.like_counts(cat["track"], cat["like_counter"])
 
 
 def top_liked_hour(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                    window_minutes: int = 60, limit: int = 10) -> DataFrame:
+    """The tracks with the most likes in the trailing window up to `as_of`, with title and
+    artists.
+    """
     events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist")
     return L.top_liked(events, cat["track"], cat["track_artist"], cat["artist"], as_of, window_minutes, limit)
 
 
 def top_liked_day(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The 200 most liked tracks of the 24 hours up to `as_of`."""
     return top_liked_hour(spark, source_dir, as_of, window_minutes=1440, limit=200)
 
 
 def top_liked_daily_replay(spark: SparkSession, source_dir: str, first: datetime = REPLAY_FIRST,
                            last: datetime = REPLAY_LAST) -> DataFrame:
+    """For every midnight of the replayed range, the ten tracks most liked in the preceding day."""
     events, cat = _inputs(spark, source_dir, "track")
     return L.top_liked_replay(events, cat["track"], first, last, step_minutes=1440,
                               window_minutes=1440, limit=10)
 
 
 def artist_likes_window(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The ten artists whose credited tracks gained the most likes in the trailing day."""
     events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist")
     return L.artist_likes_window(events, cat["track"], cat["track_artist"], cat["artist"], as_of,
                                  window_minutes=1440, limit=10)

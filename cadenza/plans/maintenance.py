@@ -45,12 +45,16 @@ def _publish_change(spark: SparkSession, before: dict[str, DataFrame], after: di
 
 
 def delete_artist_cascade(spark: SparkSession, source_dir: str, artist_id: int = DEFAULT_ID) -> DataFrame:
+    """Delete an artist and its album and track credits; report rows left and removed per table."""
     names = ["artist", "album", "album_artist", "track", "track_artist"]
     before = read_source_catalog(spark, source_dir, names)
     return _publish_change(spark, before, M.delete_artist(before, artist_id), names)
 
 
 def delete_album_set_null(spark: SparkSession, source_dir: str, album_id: int = DEFAULT_ID) -> DataFrame:
+    """Delete an album and its credits, detaching its tracks; report rows left, removed and
+    detached.
+    """
     names = ["album", "album_artist", "track"]
     before = read_source_catalog(spark, source_dir, names)
     nulled = {"track": before["track"].filter(F.col("album_id") == F.lit(album_id))}
@@ -58,6 +62,7 @@ def delete_album_set_null(spark: SparkSession, source_dir: str, album_id: int =
 
 
 def delete_track_cascade(spark: SparkSession, source_dir: str, track_id: int = DEFAULT_ID) -> DataFrame:
+    """Delete a track and every row that references it; report rows left and removed per table."""
     names = ["track", "track_artist", "track_lyrics", "audio_feature", "like_counter"]
     before = read_source_catalog(spark, source_dir, names)
     before["like_event"] = L.like_log_rows(read_like_events(spark, source_dir), before["track"])

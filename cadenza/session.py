@@ -43,6 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder: the session's, the configured one, or (local only) a new temporary
+    one.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:

@@ -73,6 +73,7 @@ def list_manifests(spark: SparkSession, root: str) -> list[Manifest]:
 
 
 def latest_manifest(spark: SparkSession, root: str) -> Manifest | None:
+    """The newest published version, or None for an empty store."""
     ms = list_manifests(spark, root)
     return ms[-1] if ms else None
 

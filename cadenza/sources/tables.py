@@ -26,10 +26,12 @@ SOURCE_CATALOG_TABLES = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of a named table in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
+    """A table of a source folder read with a fixed schema."""
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
