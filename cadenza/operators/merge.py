@@ -216,6 +216,36 @@ def check_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
         "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
+# ---- audit ------------------------------------------------------------------
+
+def change_summary(name: str, before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """(table_name, added_rows, changed_rows, removed_rows, unchanged_rows) between two states.
+
+    Rows are matched on `key`; a matched row is changed when any other column
+    differs (null-safe, exact). Each side is compared on its distinct rows,
+    so a row a table holds twice (which its key forbids) counts once. One
+    full outer join per table.
+    """
+    values = [c for c in after.columns if c not in key]
+    b = (before.select(*key, *values).distinct()
+         .select(*key, *[F.col(c).alias(f"_b_{c}") for c in values]).withColumn("_in_b", F.lit(True)))
+    a = (after.select(*key, *values).distinct()
+         .select(*key, *[F.col(c).alias(f"_a_{c}") for c in values]).withColumn("_in_a", F.lit(True)))
+    j = b.join(a, key, "full_outer")
+    same = None
+    for c in values:
+        eq = F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))
+        same = eq if same is None else same & eq
+    same = F.lit(True) if same is None else same
+    in_a, in_b = F.col("_in_a").isNotNull(), F.col("_in_b").isNotNull()
+    return j.agg(
+        F.count_if(in_a & ~in_b).alias("added_rows"),
+        F.count_if(in_a & in_b & ~same).alias("changed_rows"),
+        F.count_if(in_b & ~in_a).alias("removed_rows"),
+        F.count_if(in_a & in_b & same).alias("unchanged_rows"),
+    ).select(F.lit(name).alias("table_name"), "added_rows", "changed_rows", "removed_rows", "unchanged_rows")
+
+
 # ---- deletes ----------------------------------------------------------------
 
 def delete_artist(catalog: dict[str, DataFrame], artist_id: int) -> dict[str, DataFrame]:

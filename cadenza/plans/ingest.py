@@ -245,3 +245,21 @@ def upsert_lyrics(spark: SparkSession, source_dir: str, load_time: datetime = DE
 def upsert_audio(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The audio feature table after the merge: feed tracks' features replaced as a whole."""
     return merged_tables(spark, source_dir, load_time)["audio_feature"]
+
+
+def merge_change_summary(spark: SparkSession, source_dir: str,
+                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Audit of a merge: per catalog table, rows the feed added, changed and left alone.
+
+    Rows are matched on each table's primary key; the yearly summary is
+    compared as rebuilt from the catalog before and after the merge.
+    """
+    base = read_source_catalog(spark, source_dir, CATALOG_INPUT_TABLES)
+    base["artist_album_count_year"] = A.album_counts_by_year(base["album"], base["album_artist"])
+    merged = merged_tables(spark, source_dir, load_time)
+    parts = [M.change_summary(n, base[n], merged[n].select(*base[n].columns), schemas.PRIMARY_KEYS[n])
+             for n in schemas.INGEST_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -159,3 +159,34 @@ def test_merge(spark, src):
     for name in [*CATALOG, "artist_album_count_year"]:
         df = got[name]
         same(df, _rows(expected[name], df.columns))
+
+
+def test_merge_change_summary(spark, src):
+    m = model(src)
+    cat = _catalog(src)
+    merged = FM.merge(m, cat, LOAD_TIME)
+    year_of = {r["id"]: r["release_year"] for r in cat["album"]}
+    before_summary: dict = {}
+    for r in cat["album_artist"]:
+        y = year_of.get(r["album_id"])
+        if y is not None:
+            k = (y, r["artist_id"])
+            before_summary[k] = before_summary.get(k, 0) + 1
+    cat["artist_album_count_year"] = [{"release_year": y, "artist_id": a, "album_count": n}
+                                      for (y, a), n in before_summary.items()]
+    keys = {"artist": ["id"], "album": ["id"], "album_artist": ["album_id", "artist_id"], "track": ["id"],
+            "track_artist": ["track_id", "artist_id"], "track_lyrics": ["track_id"],
+            "audio_feature": ["track_id"], "artist_album_count_year": ["release_year", "artist_id"]}
+    want = []
+    for name, key in keys.items():
+        def norm(r):
+            return {k: (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if isinstance(v, dt.datetime)
+                        and v.tzinfo else v) for k, v in r.items()}
+        old = {tuple(r[c] for c in key): norm(r) for r in cat[name]}
+        new = {tuple(r[c] for c in key): norm(r) for r in merged[name]}
+        cols = [c for c in (merged[name][0] if merged[name] else {}) if c not in key]
+        changed = sum(1 for k in new if k in old and any(old[k].get(c) != new[k].get(c) for c in cols))
+        both = sum(1 for k in new if k in old)
+        want.append((name, len(set(new) - set(old)), changed, len(set(old) - set(new)), both - changed))
+    got = I.merge_change_summary(spark, src)
+    same(got, want)
