@@ -22,6 +22,7 @@ them one after another gives the same catalog as one load.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -55,26 +56,39 @@ class IngestResult:
 
 def merge_feed(spark: SparkSession, keyed: DataFrame, base: dict[str, DataFrame],
                builder: catalog_store.VersionBuilder, load_time: datetime) -> dict[str, DataFrame]:
-    """Merge staged keyed records into `base`, writing each table into `builder`."""
+    """Merge staged keyed records into `base`, writing each table into `builder`.
+
+    Tables are written in three waves that follow their dependencies; the
+    tables of one wave are independent and are written as concurrent Spark
+    jobs.
+    """
     credits = FD.keyed_credits(keyed)
     last = E.max_ids({n: base[n] for n in ("artist", "album", "track")})
     out: dict[str, DataFrame] = {}
-    out["artist"] = builder.put("artist", M.merge_artists(
-        base["artist"], E.extract_artists(credits), load_time, last["artist"]))
-    out["album"] = builder.put("album", M.merge_albums(
-        base["album"], E.extract_albums(keyed), load_time, last["album"]))
-    out["album_artist"] = builder.put("album_artist", M.merge_album_artists(
-        base["album_artist"], E.link_album_artists(credits), out["album"], out["artist"]))
-    out["track"] = builder.put("track", M.upsert_tracks(
-        base["track"], E.extract_tracks(keyed), out["album"], load_time, last["track"]))
-    out["track_artist"] = builder.put("track_artist", M.merge_track_artists(
-        base["track_artist"], E.link_track_artists(credits), out["track"], out["artist"]))
-    out["track_lyrics"] = builder.put("track_lyrics", M.upsert_lyrics(
-        base["track_lyrics"], E.extract_lyrics(keyed), out["track"]))
-    out["audio_feature"] = builder.put("audio_feature", M.upsert_audio(
-        base["audio_feature"], E.extract_audio(keyed), out["track"]))
-    out["artist_album_count_year"] = builder.put(
-        "artist_album_count_year", A.album_counts_by_year(out["album"], out["album_artist"]))
+
+    def wave(builds: dict) -> None:
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            futures = {name: pool.submit(lambda n=name, f=build: builder.put(n, f())) for name, build in builds.items()}
+            for name, fut in futures.items():
+                out[name] = fut.result()
+
+    wave({
+        "artist": lambda: M.merge_artists(base["artist"], E.extract_artists(credits), load_time, last["artist"]),
+        "album": lambda: M.merge_albums(base["album"], E.extract_albums(keyed), load_time, last["album"]),
+    })
+    wave({
+        "album_artist": lambda: M.merge_album_artists(base["album_artist"], E.link_album_artists(credits),
+                                                      out["album"], out["artist"]),
+        "track": lambda: M.upsert_tracks(base["track"], E.extract_tracks(keyed), out["album"], load_time,
+                                         last["track"]),
+    })
+    wave({
+        "track_artist": lambda: M.merge_track_artists(base["track_artist"], E.link_track_artists(credits),
+                                                      out["track"], out["artist"]),
+        "track_lyrics": lambda: M.upsert_lyrics(base["track_lyrics"], E.extract_lyrics(keyed), out["track"]),
+        "audio_feature": lambda: M.upsert_audio(base["audio_feature"], E.extract_audio(keyed), out["track"]),
+        "artist_album_count_year": lambda: A.album_counts_by_year(out["album"], out["album_artist"]),
+    })
     return out
 
 

@@ -20,6 +20,7 @@ published increment.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -111,19 +112,23 @@ class VersionBuilder:
         self.base = current
         self.version = (current.version if current else 0) + 1
         self.paths: dict[str, str | list[str]] = dict(current.tables) if current else {}
+        self._lock = threading.Lock()
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of this version (safe to call from several threads)."""
         rel = f"tables/{name}/v{self.version:08d}-{uuid.uuid4().hex[:8]}"
         write_table(df, f"{self.root}/{rel}", name)
-        self.paths[name] = rel
+        with self._lock:
+            self.paths[name] = rel
         return _read_table(self.spark, self.root, name, rel)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add a folder to an append-only table; returns just the appended rows."""
         rel = f"tables/{name}/part-v{self.version:08d}-{uuid.uuid4().hex[:8]}"
         write_table(df, f"{self.root}/{rel}", name)
-        prior = self.paths.get(name) or []
-        self.paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
+        with self._lock:
+            prior = self.paths.get(name) or []
+            self.paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
         return _read_table(self.spark, self.root, name, rel)
 
     def clear(self, name: str) -> None:
