@@ -1,0 +1,2 @@
+"""Input readers (source tables, NDJSON delivery files) and the versioned
+catalog store."""
