@@ -223,37 +223,75 @@ def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime,
                      limit: int = DEFAULT_LIMIT) -> DataFrame:
     """For each instant first, first + step, ..., last: the top tracks of its window.
 
-    Each like is assigned to every instant whose window holds it (at most
-    window/step + 1 of them) by arithmetic, then counted per (instant,
-    track). The top `limit` per instant is a row_number filter, which Spark
-    pre-limits within each task before the shuffle.
+    The window of instant k is [a_k - window, a_k], both ends included.
+    When the window is a whole number m of steps, likes are first counted
+    per (track, step bucket), bucket b holding (a_(b-1), a_b]: the window of
+    instant k is buckets k-m+1..k plus the likes exactly at a_(k-m). Each
+    bucket count is spread over the m instants that contain it, so a hot
+    track costs m rows per bucket, not per like. Other windows assign each
+    like to its instants directly. The top `limit` per instant is a
+    row_number filter, which Spark pre-limits within each task before the
+    shuffle.
     """
     check_window(window_minutes)
     check_limit(limit)
     if step_minutes <= 0:
         raise ValueError("step_minutes must be positive")
-    step_s, win_s = step_minutes * 60, window_minutes * 60
     n_instants = len(replay_instants(first_as_of, last_as_of, step_minutes))
-    first_s = F.lit(first_as_of).cast("timestamp")
-    t = F.col("created_at")
-    # seconds (with microseconds) of t after the first instant
-    rel = (F.unix_micros(t) - F.unix_micros(first_s)) / F.lit(1_000_000.0)
-    k_lo = F.greatest(F.ceil(rel / step_s), F.lit(0)).cast("int")
-    k_hi = F.least(F.floor((rel + win_s) / step_s), F.lit(n_instants - 1)).cast("int")
-    span = events.filter((t >= F.lit(first_as_of - timedelta(minutes=window_minutes)))
-                         & (t <= F.lit(last_as_of)))
-    assigned = (span.filter(F.col("track_id").isNotNull())
-                .select("event_id", "track_id", k_lo.alias("_lo"), k_hi.alias("_hi"))
-                .filter(F.col("_lo") <= F.col("_hi"))
-                .select("event_id", "track_id", F.explode(F.sequence("_lo", "_hi")).alias("_k")))
-    counts = (assigned.groupBy("_k", "track_id").agg(F.count_distinct("event_id").alias("inc_count"))
-              .join(_track_ids(track), "track_id", "left_semi"))
+    span = (events.filter((F.col("created_at") >= F.lit(first_as_of - timedelta(minutes=window_minutes)))
+                          & (F.col("created_at") <= F.lit(last_as_of)))
+            .filter(F.col("track_id").isNotNull()))
+    if window_minutes % step_minutes == 0:
+        counts = _replay_by_bucket(span, first_as_of, step_minutes, window_minutes // step_minutes, n_instants)
+    else:
+        counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants)
+    counts = counts.join(_track_ids(track), "track_id", "left_semi")
     w = Window.partitionBy("_k").orderBy(F.col("inc_count").desc(), F.col("track_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
-    as_of = F.timestamp_seconds(F.unix_seconds(first_s) + F.col("_k") * F.lit(step_s))
+    first_s = F.lit(first_as_of).cast("timestamp")
+    as_of = F.timestamp_seconds(F.unix_seconds(first_s) + F.col("_k") * F.lit(step_minutes * 60))
     return ranked.select(as_of.alias("as_of"), F.col("rank").cast("int"), "track_id", "inc_count")
 
 
+def _rel_micros(first_as_of: datetime) -> Column:
+    return F.unix_micros(F.col("created_at")) - F.unix_micros(F.lit(first_as_of).cast("timestamp"))
+
+
+def _replay_by_bucket(span: DataFrame, first_as_of: datetime, step_minutes: int, m: int,
+                      n_instants: int) -> DataFrame:
+    step_us = F.lit(step_minutes * 60 * 1_000_000)
+    rel = _rel_micros(first_as_of)
+    rem = F.pmod(rel, step_us)
+    bucket = ((rel - rem) / step_us).cast("long") + F.when(rem == 0, 0).otherwise(1)
+    per_bucket = (span.select("event_id", "track_id", bucket.alias("_b"), (rem == 0).alias("_edge"))
+                  .groupBy("track_id", "_b")
+                  .agg(F.count_distinct("event_id").alias("_n"),
+                       F.count_distinct(F.when(F.col("_edge"), F.col("event_id"))).alias("_e")))
+    inside = per_bucket.select("track_id", F.explode(F.sequence("_b", F.col("_b") + (m - 1))).alias("_k"),
+                               F.col("_n").alias("_c"))
+    edge = per_bucket.filter(F.col("_e") > 0).select("track_id", (F.col("_b") + m).alias("_k"),
+                                                     F.col("_e").alias("_c"))
+    return (inside.unionByName(edge).filter((F.col("_k") >= 0) & (F.col("_k") < n_instants))
+            .groupBy("_k", "track_id").agg(F.sum("_c").alias("inc_count")))
+
+
+def _replay_by_like(span: DataFrame, first_as_of: datetime, step_minutes: int, window_minutes: int,
+                    n_instants: int) -> DataFrame:
+    step_us, win_us = step_minutes * 60 * 1_000_000, window_minutes * 60 * 1_000_000
+    rel = _rel_micros(first_as_of)
+    # instants k with a_k - window <= t <= a_k: ceil(rel / step) <= k <= floor((rel + window) / step)
+    lo_rem = F.pmod(rel, F.lit(step_us))
+    k_lo = ((rel - lo_rem) / F.lit(step_us)).cast("long") + F.when(lo_rem == 0, 0).otherwise(1)
+    hi = rel + F.lit(win_us)
+    k_hi = ((hi - F.pmod(hi, F.lit(step_us))) / F.lit(step_us)).cast("long")
+    k_lo = F.greatest(k_lo, F.lit(0))
+    k_hi = F.least(k_hi, F.lit(n_instants - 1))
+    assigned = (span.select("event_id", "track_id", k_lo.alias("_lo"), k_hi.alias("_hi"))
+                .filter(F.col("_lo") <= F.col("_hi"))
+                .select("event_id", "track_id", F.explode(F.sequence("_lo", "_hi")).alias("_k")))
+    return assigned.groupBy("_k", "track_id").agg(F.count_distinct("event_id").alias("inc_count"))
+
+
 def artist_likes_window(events: DataFrame, track: DataFrame, track_artist: DataFrame,
                         artist: DataFrame, as_of: datetime, window_minutes: int = 1440,
                         limit: int = DEFAULT_LIMIT) -> DataFrame:

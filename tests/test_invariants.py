@@ -153,3 +153,22 @@ def test_blank_feed_leaves_catalog_unchanged(spark, sf0001, scratch):
     for name in ingest.CATALOG_INPUT_TABLES:
         got = result.tables[name]
         assert normalise(got.collect()) == normalise(base[name].select(*got.columns).collect()), name
+
+
+@pytest.mark.parametrize("step,window", [(1440, 1440), (60, 1440), (90, 1440), (720, 60)])
+def test_replay_matches_single_windows(spark, sf001, step, window):
+    """Every replayed instant equals the trailing-window count computed on its own."""
+    events = read_like_events(spark, sf001)
+    track = read_source_catalog(spark, sf001, ["track"])["track"]
+    first = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+    last = dt.datetime(2024, 3, 12, tzinfo=dt.timezone.utc)
+    got = L.top_liked_replay(events, track, first, last, step_minutes=step, window_minutes=window, limit=5)
+    got_rows = sorted((r.as_of.replace(tzinfo=None), r.rank, r.track_id, r.inc_count) for r in got.collect())
+    want = []
+    t = first
+    while t <= last:
+        counts = L.window_counts(events, track, t, window)
+        top = counts.orderBy(F.col("inc_count").desc(), F.col("track_id").asc()).limit(5).collect()
+        want += [(t.replace(tzinfo=None), i + 1, r.track_id, r.inc_count) for i, r in enumerate(top)]
+        t += dt.timedelta(minutes=step)
+    assert got_rows == sorted(want)
