@@ -19,6 +19,8 @@ from cadenza.operators.sequence import number_rows
 
 MIN_WINDOW, MAX_WINDOW, DEFAULT_WINDOW = 1, 1440, 60
 MIN_LIMIT, MAX_LIMIT, DEFAULT_LIMIT = 1, 200, 10
+# Steps per window from which a replay counts likes per step bucket first.
+BUCKETED_REPLAY_MIN_STEPS = 4
 
 REASON_MISSING = "missing_track"
 REASON_INVALID = "invalid_track"
@@ -224,12 +226,13 @@ def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime,
     """For each instant first, first + step, ..., last: the top tracks of its window.
 
     The window of instant k is [a_k - window, a_k], both ends included.
-    When the window is a whole number m of steps, likes are first counted
+    When the window is a whole number m >= 4 of steps, likes are first counted
     per (track, step bucket), bucket b holding (a_(b-1), a_b]: the window of
     instant k is buckets k-m+1..k plus the likes exactly at a_(k-m). Each
     bucket count is spread over the m instants that contain it, so a hot
     track costs m rows per bucket, not per like. Other windows assign each
-    like to its instants directly. The top `limit` per instant is a
+    like to its (at most m + 1) instants directly, which is cheaper when m
+    is small. The top `limit` per instant is a
     row_number filter, which Spark pre-limits within each task before the
     shuffle.
     """
@@ -241,7 +244,7 @@ def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime,
     span = (events.filter((F.col("created_at") >= F.lit(first_as_of - timedelta(minutes=window_minutes)))
                           & (F.col("created_at") <= F.lit(last_as_of)))
             .filter(F.col("track_id").isNotNull()))
-    if window_minutes % step_minutes == 0:
+    if window_minutes % step_minutes == 0 and window_minutes // step_minutes >= BUCKETED_REPLAY_MIN_STEPS:
         counts = _replay_by_bucket(span, first_as_of, step_minutes, window_minutes // step_minutes, n_instants)
     else:
         counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants)
