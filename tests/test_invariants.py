@@ -172,3 +172,18 @@ def test_replay_matches_single_windows(spark, sf001, step, window):
         want += [(t.replace(tzinfo=None), i + 1, r.track_id, r.inc_count) for i, r in enumerate(top)]
         t += dt.timedelta(minutes=step)
     assert got_rows == sorted(want)
+
+
+def test_two_writers_of_one_version_cannot_both_publish(spark, sf0001, scratch):
+    root = f"{scratch}/race"
+    source = read_source_catalog(spark, sf0001, ["artist"])
+    first = catalog_store.VersionBuilder(spark, root)
+    second = catalog_store.VersionBuilder(spark, root)
+    first.put("artist", source["artist"])
+    second.put("artist", source["artist"].limit(1))
+    first.commit({"writer": 1})
+    with pytest.raises(Exception):
+        second.commit({"writer": 2})
+    latest = catalog_store.latest_manifest(spark, root)
+    assert latest.version == 1 and latest.progress == {"writer": 1}
+    assert catalog_store.read_version(spark, root)["artist"].count() == source["artist"].count()
