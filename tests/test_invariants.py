@@ -187,3 +187,15 @@ def test_two_writers_of_one_version_cannot_both_publish(spark, sf0001, scratch):
     latest = catalog_store.latest_manifest(spark, root)
     assert latest.version == 1 and latest.progress == {"writer": 1}
     assert catalog_store.read_version(spark, root)["artist"].count() == source["artist"].count()
+
+
+def test_change_summary_counts_null_changes(spark):
+    from cadenza.operators.merge import change_summary
+
+    # made-up rows for the test
+    before = spark.createDataFrame([(1, "a", 10), (2, "b", None), (3, "c", 5), (4, "d", 1)],
+                                   "id bigint, name string, popularity int")
+    after = spark.createDataFrame([(1, "a", 10), (2, "b", 7), (3, "c", None), (5, "e", 2)],
+                                  "id bigint, name string, popularity int")
+    r = change_summary("track", before, after, ["id"]).collect()[0]
+    assert (r.added_rows, r.changed_rows, r.removed_rows, r.unchanged_rows) == (1, 2, 1, 1)
