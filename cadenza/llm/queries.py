@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import minhash_dedup, nearest, url_rules, vector_dedup
+from cadenza.llm import bpe, licences, line_dedup, minhash_dedup, mixing, nearest, quality, toxicity, url_rules, vector_dedup
 from cadenza.llm.url_rules import Rule
 from cadenza.sources.tables import table_path
 
@@ -35,3 +37,50 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents repeat another one nearly word for word (4-word shingles, similarity 0.8)."""
     documents = spark.read.parquet(table_path(source_dir, "documents"))
     return minhash_dedup.near_duplicates(documents, width=4)
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Documents kept out of training: those whose id's CRC-32 leaves `fold` by `folds`."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    documents, labels = (spark.read.parquet(table_path(source_dir, t)) for t in ("documents", "labels"))
+    scored = toxicity.score_toxicity(documents, labels, learn_from=~held_out(3, 1))
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")
+
+
+def token_digests(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digests of every document's tokens, and of the text they decode to.
+
+    `vocabulary` is a vocabulary file; by default the word-wise one in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.token_digests(spark.read.parquet(table_path(source_dir, "documents")), bpe.read_vocabulary(path))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    documents, labels = (spark.read.parquet(table_path(source_dir, t)) for t in ("documents", "labels"))
+    scored = quality.score_quality(documents, labels, learn_from=~held_out(5, 0))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document already has."""
+    documents = spark.read.parquet(table_path(source_dir, "documents"))
+    return line_dedup.remove_repeated_passages(documents).select("doc_id", "text", "removed_lines")
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document should appear so that large sources weigh less."""
+    documents = spark.read.parquet(table_path(source_dir, "documents"))
+    rated = mixing.source_rates(documents, mixing.tempered_shares(documents), least_rate=1.0)
+    return rated.select("doc_id", "source", "rate", mixing.copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+
+
+def page_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence each page states or inherits from its site's directories."""
+    return licences.scan_licences(spark.read.parquet(table_path(source_dir, "pages")))
