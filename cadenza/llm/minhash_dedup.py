@@ -94,12 +94,8 @@ def _linked(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked, compared on the whole shingle sets of both texts."""
-    pairs = staged(pairs, "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(documents.join(ids, "doc_id", "left_semi")
-                  .mapInArrow(_sets(width), "id long, shingles binary"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .select("a", "b", "of_a", "of_b"))
@@ -129,8 +125,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = staged(buckets.join(buckets.groupBy("bucket").agg(
         F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1"), "bucket"), "buckets")
 
+    # Texts move once: only those that share a bucket are ever compared.
+    sets = staged(texts.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                  .mapInArrow(_sets(width), "id long, shingles binary"), "shingle-sets")
+
     links = _confirmed(buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-                       .distinct(), texts, width, percent)
+                       .distinct(), sets, percent)
     tried = None
     for turn in range(STAR_ROUNDS):
         part = connected_components(links, "a", "b")
@@ -153,7 +153,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         if more.isEmpty():
             break
         tried = more if tried is None else tried.unionByName(more)
-        links = links.unionByName(_confirmed(more, texts, width, percent))
+        links = links.unionByName(_confirmed(more, sets, percent))
     part = connected_components(links, "a", "b")
     heads = classes.select("digest", F.col("doc_id").alias("id")).join(part, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
