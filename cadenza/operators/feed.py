@@ -15,14 +15,17 @@ from pyspark.sql import types as T
 from cadenza import schemas
 from cadenza.functions import text as X
 
-# Decoding schema: every field as text (numbers keep their JSON text, quoted
-# integers stay decodable), plus a column that receives malformed lines.
+# Decoding schema: text fields and integers as text (integers may come quoted), tempo and
+# loudness as numbers, plus a column that receives malformed lines. The line is read as the only
+# element of an array, so anything before or after its one object makes it malformed.
 _CORRUPT = "_corrupt_record"
-_RAW_JSON = T.StructType(
-    [T.StructField(j, T.StringType(), True)
-     for j, _ in schemas.RAW_STRING_FIELDS + schemas.RAW_DOUBLE_FIELDS + schemas.RAW_INT_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+_RECORD = T.StructType(
+    [T.StructField(j, T.StringType(), True) for j, _ in schemas.RAW_STRING_FIELDS + schemas.RAW_INT_FIELDS]
+    + [T.StructField(j, T.DoubleType(), True) for j, _ in schemas.RAW_DOUBLE_FIELDS])
+_RAW_JSON = T.StructType([T.StructField("r", T.ArrayType(_RECORD), True),
+                          T.StructField(_CORRUPT, T.StringType(), True)])
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+           "allowNonNumericNumbers": "false"}
 
 
 def record_order() -> Column:
@@ -35,35 +38,23 @@ def scan_feed_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~X.is_blank("line")).select("file_name", "line_no", "line")
 
 
-def _numeric(raw: Column, type_name: str) -> tuple[Column, Column]:
-    """(value, is_bad): trimmed text cast to the type; bad when text is present but not a number."""
-    text = X.trim_to_null(raw)
-    value = text.try_cast(type_name)
-    return value, text.isNotNull() & value.isNull()
-
-
 def decode_feed(lines: DataFrame) -> DataFrame:
     """Decode every non-blank line into the 21 typed fields of a raw record.
 
-    Unknown fields are ignored and missing ones are null. A line that is not a
-    JSON object, or a numeric field holding anything but a number, fails the
-    job: the check is a filter, which no later projection can prune away.
+    Unknown fields are ignored and missing ones are null. A line that is not one JSON object, or
+    a numeric field holding anything but a number (for integer fields, also a quoted integer),
+    fails the job: the check is a filter, which no later projection can prune away.
     """
     parsed = scan_feed_lines(lines).select(
         "file_name", "line_no",
-        F.from_json("line", _RAW_JSON,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("_j"))
-    j = F.col("_j")
-    cols: dict[str, Column] = {}
-    bad = j.getField(_CORRUPT).isNotNull() | j.isNull()
-    for json_name, col in schemas.RAW_STRING_FIELDS:
-        cols[col] = j.getField(json_name)
-    for json_name, col in schemas.RAW_DOUBLE_FIELDS:
-        cols[col], b = _numeric(j.getField(json_name), "double")
-        bad = bad | b
+        F.from_json(F.concat(F.lit('{"r":['), F.col("line"), F.lit("]}")), _RAW_JSON, _STRICT).alias("_j"))
+    j = F.get("_j.r", F.lit(0))
+    bad = F.col(f"_j.{_CORRUPT}").isNotNull() | F.col("_j.r").isNull() | (F.size("_j.r") != 1) | j.isNull()
+    cols = {col: j.getField(name) for name, col in schemas.RAW_STRING_FIELDS + schemas.RAW_DOUBLE_FIELDS}
     for json_name, col in schemas.RAW_INT_FIELDS:
-        cols[col], b = _numeric(j.getField(json_name), "int")
-        bad = bad | b
+        text = j.getField(json_name)
+        cols[col] = F.trim(text).try_cast("int")
+        bad = bad | (text.isNotNull() & (~text.rlike(r"^ *[+-]?[0-9]+ *$") | cols[col].isNull()))
     message = F.concat(F.lit("malformed feed line "), F.col("file_name"), F.lit(":"),
                        F.col("line_no").cast("string"))
     checked = parsed.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))

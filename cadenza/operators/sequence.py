@@ -14,10 +14,7 @@ the same numbers with work spread over all tasks:
    offsets with a running sum over partitions;
 4. join the offsets back: number = offset + stamp - first stamp + 1.
 
-Inputs whose measured row count is within `SMALL_INPUT_ROWS` take a plain
-`row_number()` window instead: a bounded number of rows in one task costs
-less than the sampling, checkpoint and offset join above, and gives the
-same numbers.
+The input is evaluated once, whatever its size: it is checkpointed before it is dealt out.
 """
 
 from __future__ import annotations
@@ -31,34 +28,18 @@ from cadenza.session import ensure_checkpoint_dir
 
 _MID, _PID, _BASE, _OFF, _N = "_seq_mid", "_seq_pid", "_seq_base", "_seq_off", "_seq_n"
 
-# Row count up to which one task numbers the rows (a proven, fixed bound).
-SMALL_INPUT_ROWS = 500_000
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
-                name: str = "seq", partitions: int | None = None,
-                small_input_rows: int | None = None) -> DataFrame:
+                name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add `name`: the 1-based position of each row within its group by `order`.
 
     `order` must be a total order within each group (end it with a unique
-    column), so the numbers are deterministic. `small_input_rows` defaults
-    to the module's SMALL_INPUT_ROWS; 0 always takes the distributed path.
+    column), so the numbers are deterministic.
     """
-    if small_input_rows is None:
-        small_input_rows = SMALL_INPUT_ROWS
-    if small_input_rows > 0 and df.limit(small_input_rows + 1).count() <= small_input_rows:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    return _number_rows_distributed(df, order, group, name, partitions)
-
-
-def _number_rows_distributed(df: DataFrame, order: Sequence[Column], group: Sequence[str],
-                             name: str, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + list(order)
-    stamped = (df.repartitionByRange(n, *keys)
+    stamped = (df.checkpoint(eager=True).repartitionByRange(n, *keys)
                .sortWithinPartitions(*keys)
                .withColumn(_MID, F.monotonically_increasing_id())
                .checkpoint(eager=True))

@@ -3,14 +3,14 @@
 Layout under a root folder:
 
     tables/<table>/v<version>-<token>/   Parquet files of one table
-    _versions/<version>/part-*           manifest: one JSON line
+    _versions/<version>.json             manifest
 
 A version becomes visible only when its manifest exists, and the manifest is
 written after every table of the version. A failed run therefore leaves no
 visible trace, and the previous version stays readable throughout. Tables a
 version does not change are referenced from the earlier version instead of
-being copied. Two writers that race for one version number collide on the
-manifest folder; the loser fails instead of overwriting.
+being copied. Of several writers that race for one version number, one creates the
+manifest and the others fail.
 
 The manifest also records progress (for example the last applied feed file
 or stream batch), so a restarted stream resumes exactly after the last
@@ -24,7 +24,7 @@ import threading
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,23 +60,59 @@ def _versions_dir(root: str) -> str:
     return f"{root.rstrip('/')}/_versions"
 
 
-def list_manifests(spark: SparkSession, root: str) -> list[Manifest]:
-    """All published manifests, oldest first."""
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for a path."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def _create_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with its whole content in one step, or fail if it exists.
+
+    The content goes to a file of its own first. On a local disk a link gives it its name; on
+    HDFS and stores like it a rename does, which never replaces a file.
+    """
+    fs, target = _file_system(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
     try:
-        lines = spark.read.text(f"{_versions_dir(root)}/*/part-*").collect()
-    except AnalysisException:
+        if fs.getUri().getScheme() == "file":
+            nio = spark._jvm.java.nio.file.Path
+            spark._jvm.java.nio.file.Files.createLink(nio.of(fs.makeQualified(target).toUri()),
+                                                      nio.of(fs.makeQualified(draft).toUri()))
+            return
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise FileExistsError(f"another writer published {path}")
+    except Py4JJavaError as e:
+        raise FileExistsError(f"another writer published {path}") from e
+    finally:
+        fs.delete(draft, False)
+
+
+def _manifest_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all manifests, oldest first; a listing of names, without reading any."""
+    fs, folder = _file_system(spark, _versions_dir(root))
+    if not fs.exists(folder):
         return []
-    out = []
-    for r in lines:
-        d = json.loads(r.value)
-        out.append(Manifest(int(d["version"]), dict(d["tables"]), dict(d.get("progress") or {})))
-    return sorted(out, key=lambda m: m.version)
+    return sorted(str(f.getPath()) for f in fs.listStatus(folder) if str(f.getPath()).endswith(".json"))
+
+
+def _read_manifest(spark: SparkSession, path: str) -> Manifest:
+    d = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    return Manifest(int(d["version"]), dict(d["tables"]), dict(d.get("progress") or {}))
+
+
+def list_manifests(spark: SparkSession, root: str) -> list[Manifest]:
+    """All published manifests, oldest first."""
+    return [_read_manifest(spark, p) for p in _manifest_files(spark, root)]
 
 
 def latest_manifest(spark: SparkSession, root: str) -> Manifest | None:
-    """The newest published version, or None for an empty store."""
-    ms = list_manifests(spark, root)
-    return ms[-1] if ms else None
+    """The newest published version, or None for an empty store; opens only its manifest."""
+    files = _manifest_files(spark, root)
+    return _read_manifest(spark, files[-1]) if files else None
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
@@ -140,11 +176,11 @@ class VersionBuilder:
         return _read_table(self.spark, self.root, name, self.paths.get(name))
 
     def commit(self, progress: dict | None = None) -> Manifest:
-        manifest = Manifest(self.version, dict(self.paths), dict(progress or {}))
-        # The manifest is the commit point: one single-file write into a folder
-        # named after the version, which fails if the version already exists.
-        (self.spark.createDataFrame([(manifest.to_json(),)], "value string")
-         .coalesce(1).write.mode("errorifexists").text(f"{_versions_dir(self.root)}/{self.version:08d}"))
+        # progress that this version says nothing about still holds
+        known = dict(self.base.progress) if self.base else {}
+        manifest = Manifest(self.version, dict(self.paths), known | dict(progress or {}))
+        # The manifest is the commit point: of several writers of one version one succeeds.
+        _create_once(self.spark, f"{_versions_dir(self.root)}/{self.version:08d}.json", manifest.to_json())
         return manifest
 
 

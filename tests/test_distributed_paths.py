@@ -1,31 +1,18 @@
-"""Whole queries with ordered numbering forced onto the distributed path."""
+"""Whole queries with ordered numbering against their reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from cadenza.operators import sequence
-from cadenza.plans import album_stats, album_stats_sql, feed, likes, likes_sql
+from cadenza.plans import album_stats, album_stats_sql, likes, likes_sql
 from tests.compare import assert_same
 
 
-@pytest.fixture()
-def distributed(monkeypatch):
-    monkeypatch.setattr(sequence, "SMALL_INPUT_ROWS", 0)
-
-
 @pytest.mark.parametrize("job,sql", [
     (likes.like_running_counts, likes_sql.LIKE_RUNNING_COUNTS_SQL),
     (album_stats.artist_leaderboard_full, album_stats_sql.ARTIST_LEADERBOARD_FULL_SQL),
     (album_stats.artist_year_leaderboards, album_stats_sql.ARTIST_YEAR_LEADERBOARDS_SQL),
     (album_stats.artist_discographies, album_stats_sql.ARTIST_DISCOGRAPHIES_SQL),
 ])
-def test_distributed_numbering_matches_sql(spark, sf001, distributed, job, sql):
+def test_distributed_numbering_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
-
-
-def test_distributed_ids_match_fast_path(spark, sf001, monkeypatch):
-    fast = sorted(tuple(r) for r in feed.assign_new_ids(spark, sf001).collect())
-    monkeypatch.setattr(sequence, "SMALL_INPUT_ROWS", 0)
-    slow = sorted(tuple(r) for r in feed.assign_new_ids(spark, sf001).collect())
-    assert fast == slow and len(fast) > 0

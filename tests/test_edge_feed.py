@@ -1,78 +1,72 @@
-"""A small hand-made feed whose catalog is known exactly.
+"""A small feed, made up for the test, whose catalog follows from the rules by hand.
 
-The records are made up for the test. They cover repeated and reordered
-credits, spellings that share a match key, names with no Latin letter,
-digit or Hangul (all of which share the empty key), an undated album, a
-blank album, an all-null record, later records that win or must not erase
-earlier lyrics.
+It has a track delivered three times (the last one wins, but its blank lyrics erase nothing),
+two spellings of one artist, an artist credited twice on one record, an album without a date,
+a record that is all null, and two artists whose names have no letter that keys keep.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
-from pyspark.sql import functions as F
-
 from cadenza.operators import albums as A
 from cadenza.plans import ingest
 
 LOAD = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
-RECORDS = [
-    {"Artist(s)": "IU, BTS", "song": "Song A", "Album": "Album A", "Release Date": "2020-01-01",
-     "Popularity": "10", "text": "v1"},
-    {"Artist(s)": "b t s!!,I.U", "song": "song a", "Album": "ALBUM-A!!", "Release Date": "2020-01-01",
-     "Popularity": None, "text": "  "},
-    {"Artist(s)": "IU", "song": "Song B", "Album": "Album B", "Release Date": "2020-06-01"},
-    {"Artist(s)": "IU", "song": "Song C", "Album": "Undated", "Release Date": "2013/04/29"},
-    {"Artist(s)": "!!!", "song": "Even When the Waters Cold", "Album": "Thr!!!er", "Release Date": "2013-04-29"},
-    {"Artist(s)": "Кино", "song": "Кукушка", "Album": "", "Release Date": None},
-    {"Artist(s)": "IU, iu", "song": "Song B", "Album": "Album B", "Release Date": "2020-06-01"},
-    {"Artist(s)": None, "song": None, "Album": None, "Release Date": None},
+
+def record(artists, song, album, date, **more):
+    return {"Artist(s)": artists, "song": song, "Album": album, "Release Date": date} | more
+
+
+FEED = [
+    record("Petra Lund, Omar Vale", "Ebb", "Tides", "1987-10-31", text="low water", Popularity=3),
+    record("Ночь", "Ebb", "Tides", "1987-10-31"),
+    record("omar vale,PETRA LUND", "EBB!", "tides", " 1987-10-31", text="still water", Popularity="5"),
+    record("Omar Vale, Omar Vale", "Harbour", "Piers", "1987"),
+    record("東京", "Harbour", "Tides", "1990-02-03", Explicit="YES"),
+    record("Petra Lund,Omar Vale", "ebb", "TIDES", "1987-10-31", text="\t", Popularity=None),
+    record(None, None, None, None),
 ]
 
 
-def _catalog(spark, scratch):
-    lines = [("edge.ndjson", i + 1, json.dumps(r, ensure_ascii=False)) for i, r in enumerate(RECORDS)]
-    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
-    return ingest.ingest(spark, df, f"{scratch}/cat", load_time=LOAD).tables
-
-
-def test_edge_feed_catalog(spark, scratch):
-    t = _catalog(spark, scratch)
-    artists = {r.id: (r.name, r.name_key) for r in t["artist"].collect()}
-    assert artists == {1: ("IU", "iu"), 2: ("BTS", "bts"), 3: ("!!!", "")}
-    albums = {r.id: (r.name, r.album_key) for r in t["album"].collect()}
-    assert albums == {1: ("Album A", "albuma|2020-01-01"), 2: ("Album B", "albumb|2020-06-01"),
-                      3: ("Undated", "undated|null"), 4: ("Thr!!!er", "threr|2013-04-29")}
-    tracks = {r.id: r for r in t["track"].collect()}
-    assert len(tracks) == 6
-    assert tracks[1].track_hash == "26825aa21a069eaad1706cdf8745f975149e519b49503f3e700f030ec2903fd2"
-    assert (tracks[1].title, tracks[1].popularity, tracks[1].album_id) == ("song a", None, 1)
-    assert (tracks[5].title, tracks[5].album_id) == ("", None)
-    assert tracks[3].album_id == 3 and tracks[4].album_id == 4 and tracks[6].album_id == 2
-    pairs = sorted((r.album_id, r.artist_id) for r in t["album_artist"].collect())
-    assert pairs == [(1, 1), (1, 2), (2, 1), (3, 1), (4, 3)]
-    tpairs = sorted((r.track_id, r.artist_id) for r in t["track_artist"].collect())
-    assert tpairs == [(1, 1), (1, 2), (2, 1), (3, 1), (4, 3), (5, 3), (6, 1)]
-    lyrics = [(r.track_id, r.lyrics) for r in t["track_lyrics"].collect()]
-    assert lyrics == [(1, "v1")]
-    assert t["audio_feature"].count() == 6
-    summary = sorted(tuple(r) for r in t["artist_album_count_year"].collect())
-    assert summary == [(2013, 3, 1), (2020, 1, 2), (2020, 2, 1)]
-
-
-def test_edge_feed_reports(spark, scratch):
-    t = _catalog(spark, scratch)
-    page = A.artist_leaderboard_page(spark, t["album"], t["album_artist"], t["artist"]).collect()
-    assert [(r.artist_id, r.album_count) for r in page] == [(1, 2), (2, 1), (3, 1)]
-    assert {r.total_albums for r in page} == {4} and not page[0].has_next
-    disc = A.discography_page(spark, t["artist"], t["album_artist"], t["album"], 1).collect()
-    assert [r.album_id for r in disc] == [1, 2] and {r.total_albums for r in disc} == {3}
-    one = A.discography_page(spark, t["artist"], t["album_artist"], t["album"], 1, size=1).collect()
-    assert one[0].has_next and (one[0].next_release_year, one[0].next_album_id) == (2020, 1)
-    nxt = A.discography_page(spark, t["artist"], t["album_artist"], t["album"], 1, size=1,
-                             after=(2020, 1)).collect()
-    assert [r.album_id for r in nxt] == [2] and not nxt[0].has_next
-    assert t["track"].filter(F.col("explicit")).count() == 0
+def catalog(spark, scratch):
+    rows = [("tides.ndjson", k, json.dumps(r, ensure_ascii=False)) for k, r in enumerate(FEED, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    return ingest.ingest(spark, lines, f"{scratch}/catalog", load_time=LOAD).tables
+
+
+def rows(df, *columns):
+    return sorted(tuple(r[c] for c in columns) for r in df.select(*columns).collect())
+
+
+def test_catalog_of_the_feed(spark, scratch):
+    t = catalog(spark, scratch)
+    assert rows(t["artist"], "id", "name", "name_key") == [
+        (1, "Petra Lund", "petralund"), (2, "Omar Vale", "omarvale"), (3, "Ночь", "")]
+    assert rows(t["album"], "id", "name", "album_key") == [
+        (1, "Tides", "tides|1987-10-31"), (2, "Piers", "piers|null"), (3, "Tides", "tides|1990-02-03")]
+    keys = ["ebb|tides|1987-10-31|omarvale,petralund", "ebb|tides|1987-10-31|", "harbour|piers||omarvale,omarvale",
+            "harbour|tides|1990-02-03|", "|||"]
+    tracks = sorted(t["track"].collect(), key=lambda r: r.id)
+    assert [r.track_hash for r in tracks] == [hashlib.sha256(k.encode()).hexdigest() for k in keys]
+    assert [(r.title, r.album_id, r.popularity, r.explicit) for r in tracks] == [
+        ("ebb", 1, None, False), ("Ebb", 1, None, False), ("Harbour", 2, None, False), ("Harbour", 3, None, True),
+        ("", None, None, False)]
+    assert rows(t["album_artist"], "album_id", "artist_id") == [(1, 1), (1, 2), (1, 3), (2, 2), (3, 3)]
+    assert rows(t["track_artist"], "track_id", "artist_id") == [(1, 1), (1, 2), (2, 3), (3, 2), (4, 3)]
+    assert rows(t["track_lyrics"], "track_id", "lyrics") == [(1, "still water")]
+    assert t["audio_feature"].count() == 5
+    assert rows(t["artist_album_count_year"], "release_year", "artist_id", "album_count") == [
+        (1987, 1, 1), (1987, 2, 1), (1987, 3, 1), (1990, 3, 1)]
+
+
+def test_pages_over_the_feed(spark, scratch):
+    t = catalog(spark, scratch)
+    tables = t["album"], t["album_artist"], t["artist"]
+    first = A.artist_leaderboard_page(spark, *tables, size=2).collect()
+    assert [(r.artist_id, r.album_count, r.total_albums, r.has_next) for r in first] == [(3, 2, 3, True), (1, 1, 3, True)]
+    works = A.discography_page(spark, t["artist"], t["album_artist"], t["album"], 3).collect()
+    assert [(r.album_id, r.has_next) for r in works] == [(3, False), (1, False)]

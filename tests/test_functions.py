@@ -1,81 +1,69 @@
-"""Column rules for cleaning and keying raw values, with edge cases."""
+"""Rules for cleaning and keying single values, one case for each clause."""
 
 from __future__ import annotations
 
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.functions import text as X
 
 
-def _eval(spark, values, fn, type_name="string"):
-    df = spark.createDataFrame([(v,) for v in values], f"v {type_name}")
-    return [r[0] for r in df.select(fn("v")).collect()]
+def apply(spark, rule, *values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    return [r[0] for r in df.select(rule("v")).collect()]
 
 
-def test_trim_to_null(spark):
-    assert _eval(spark, [" abc ", None, "", "   ", "\t x\n", "\x00a\x01"], X.trim_to_null) == \
-        ["abc", None, None, None, "x", "a"]
+def test_trimming_strips_control_characters_and_blanks_only(spark):
+    assert apply(spark, X.trim_to_null, "\x1f\r\n tide pool\x07 ", "\x0b", " thin ", None) == \
+        ["tide pool", None, " thin ", None]
 
 
-def test_blank_uses_java_white_space(spark):
-    # U+00A0 (no-break space) is not white space; U+2003 (em space) is.
-    values = ["   ", "\t\n", "\u00a0", "\u2003", "a", None, ""]
-    assert _eval(spark, values, X.is_blank) == [True, True, False, True, False, True, True]
+def test_blank_lines(spark):
+    # a figure space does not break a line and so is no white space here; an en quad is
+    assert apply(spark, X.is_blank, "\x0c\r", " ", " 　", "-") == [True, False, True, False]
 
 
-def test_parse_iso_date(spark):
-    got = _eval(spark, ["2013-04-29", " 2013-04-29 ", None, "", "2013/04/29", "not-a-date", "2013-13-40",
-                        "2013", "2013-4-9", "2023-02-29", "2024-02-29"], X.parse_iso_date)
-    assert [str(d) if d else None for d in got] == [
-        "2013-04-29", "2013-04-29", None, None, None, None, None, None, None, None, "2024-02-29"]
+@pytest.mark.parametrize("value,kept", [
+    ("1987-10-31", True), ("\t1987-10-31\n", True), ("1987-11-31", False), ("1900-02-29", False),
+    ("2000-02-29", True), ("31-10-1987", False), ("1987-10-31T00", False), ("1987.10.31", False), ("87-10-31", False)])
+def test_dates_are_real_days_in_one_form(spark, value, kept):
+    (got,) = apply(spark, X.parse_iso_date, value)
+    assert (str(got) if got else None) == (value.strip() if kept else None)
 
 
-def test_parse_duration(spark):
-    ok = {"03:47": 227000, " 3:47 ": 227000, "00:00": 0, "03:47:": 227000, "+3:07": 187000,
-          "3 : 07": 187000}
-    bad = [None, "", "3", "03:", ":47", "aa:bb", "03:60", "-1:10", "01:-5", "01:02:03", "03:75",
-           "99999999999:00", "4"]
-    got = _eval(spark, list(ok) + bad, X.parse_duration_ms)
-    assert got == list(ok.values()) + [None] * len(bad)
+@pytest.mark.parametrize("value,seconds", [
+    ("12:34", 754), ("0:59", 59), ("+2:+5", 125), ("\t2 : 5\n", 125), ("2:05::", 125), ("35791:23", 2147483),
+    ("35791:24", None), ("2:99", None), ("2:-5", None), (":", None), ("2.5:00", None), ("125", None), ("0:2:05", None)])
+def test_durations_are_minutes_and_seconds(spark, value, seconds):
+    assert apply(spark, X.parse_duration_ms, value) == [seconds and seconds * 1000]
 
 
-def test_explicit(spark):
-    got = _eval(spark, ["Yes", "YES", "yEs", None, "", "No", "true", "Y", " Yes"], X.explicit_flag)
-    assert got == [True, True, True, False, False, False, False, False, False]
+def test_explicit_is_an_untrimmed_yes(spark):
+    assert apply(spark, X.explicit_flag, "yES", "yes\t", "1", None) == [True, False, False, False]
 
 
-def test_split_credits(spark):
-    got = _eval(spark, [" IU,  BTS , , NewJeans  ,", None, "  ", ", ,", "Mira, mira", "a,b,a"],
-                X.split_credits)
-    assert got == [["IU", "BTS", "NewJeans"], [], [], [], ["Mira", "mira"], ["a", "b", "a"]]
+def test_credits_keep_order_case_and_repeats(spark):
+    got = apply(spark, X.split_credits, "Petra Lund,\tOmar  Vale\x00,Petra Lund", ",\n,", "Lund; Vale", None)
+    assert got == [["Petra Lund", "Omar  Vale", "Petra Lund"], [], ["Lund; Vale"], []]
 
 
-@pytest.mark.parametrize("name,key", [
-    ("  Hello  World! 123  ", "helloworld123"), (" A\tB\nC ", "abc"), ("Beyoncé", "beyonce"),
-    ("Zoë Kalé", "zoekale"), ("아이유✨", "아이유"), ("방탄소년단!!!", "방탄소년단"),
-    ("ＢＴＳ", "bts"), ("ﬁve", "five"), ("MØ", "m"), ("!!!", ""), ("Кино", ""), ("宇多田", ""),
-    ("b t s!!", "bts"), (" I.U ", "iu"), ("Lumen Drift", "lumendrift"), (" l u m e n-drift!! ", "lumendrift"),
-])
-def test_match_key(spark, name, key):
-    assert _eval(spark, [name], X.match_key) == [key]
+@pytest.mark.parametrize("same", [
+    ["Petra Lund", "PETRA-LUND", "p.e.t.r.a lund", "Pétrâ Lünd", "Ｐｅｔｒａ Ｌｕｎｄ", "Pétra Lund"],
+    ["Oﬃce 9", "office９", "OFFICE ⁹"], ["노을 Club", "노을club", "노을 club"],
+    ["", "...", "Ночь", "東京", "かな", "ßþ"[1:]]])
+def test_names_that_differ_in_form_share_a_key(spark, same):
+    keys = set(apply(spark, X.match_key, *same))
+    assert len(keys) == 1 and None not in keys
 
 
-def test_match_key_null(spark):
-    assert _eval(spark, [None], X.match_key) == [None]
+def test_keys_keep_latin_letters_digits_and_korean(spark):
+    assert apply(spark, X.match_key, "Zürich 21 (Живой) 봄", None) == ["zurich21봄", None]
 
 
-def test_track_hash_known_value(spark):
-    k = "songa|albuma|2020-01-01|lumendrift,mirasolenne"
-    got = _eval(spark, [k], X.sha256_hex)[0]
-    assert got == "de445a36ca47ed9331e664c2617c12e17819626fb0792be1347c01572fd4aa00"
-    assert got == hashlib.sha256(k.encode("utf-8")).hexdigest()
-
-
-def test_track_key_ignores_artist_order_and_keeps_repeats(spark):
-    from pyspark.sql import functions as F
-
-    df = spark.createDataFrame([(["iu", "bts"],), (["bts", "iu"],), (["iu", "iu"],), ([],)], "k array<string>")
-    got = [r[0] for r in df.select(X.track_key(F.lit(None), F.lit(None), F.lit(None), "k")).collect()]
-    assert got == ["|||bts,iu", "|||bts,iu", "|||iu,iu", "|||"]
+def test_track_identity(spark):
+    df = spark.createDataFrame([(["vale", "lund"],), (["lund", "vale"],), (["lund", "lund"],), ([],)], "k array<string>")
+    keys = [r[0] for r in df.select(X.track_key(F.lit("ebb"), F.lit(None), F.lit("1987-10-31"), "k")).collect()]
+    assert keys == ["ebb||1987-10-31|lund,vale"] * 2 + ["ebb||1987-10-31|lund,lund", "ebb||1987-10-31|"]
+    assert apply(spark, X.sha256_hex, keys[0]) == [hashlib.sha256(keys[0].encode()).hexdigest()]

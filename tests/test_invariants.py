@@ -189,6 +189,27 @@ def test_two_writers_of_one_version_cannot_both_publish(spark, sf0001, scratch):
     assert catalog_store.read_version(spark, root)["artist"].count() == source["artist"].count()
 
 
+def test_of_racing_writers_exactly_one_publishes(spark, sf0001, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = f"{scratch}/threads"
+    catalog_store.publish(spark, root, read_source_catalog(spark, sf0001, ["artist"]), progress={"kept": 1})
+    writers = [catalog_store.VersionBuilder(spark, root) for _ in range(6)]
+
+    def commit(k):
+        try:
+            return writers[k].commit({"writer": k})
+        except FileExistsError:
+            return None
+
+    with ThreadPoolExecutor(6) as pool:
+        won = [m for m in pool.map(commit, range(6)) if m]
+    assert len(won) == 1
+    assert catalog_store.latest_manifest(spark, root) == won[0]
+    assert won[0].progress["kept"] == 1
+    assert [m.version for m in catalog_store.list_manifests(spark, root)] == [1, 2]
+
+
 def test_change_summary_counts_null_changes(spark):
     from cadenza.operators.merge import change_summary
 

@@ -27,3 +27,42 @@ def test_malformed_line_fails(spark, bad_source, job):
 
 def test_scan_does_not_decode(spark, bad_source):
     assert feed.scan_feed_lines(spark, bad_source).count() == 3
+
+
+# made-up lines for the test, each malformed in its own way
+MALFORMED = [
+    "{'song': 'x'}", '{"song":"x"} garbage', '{"song":"x"}{"song":"y"}', '{"song":"x"},{"song":"y"}', '"x"', "7", "null",
+    '{"song":"x"', '{"Tempo":"120.5d"}', '{"Tempo":"NaN"}', '{"Tempo":"Infinity"}', '{"Tempo":NaN}', '{"Tempo":"120.5"}',
+    '{"Popularity":""}', '{"Popularity":"4.5"}', '{"Popularity":4.5}', '{"Energy":"many"}', '{"Energy":"99999999999"}',
+]
+
+
+@pytest.mark.parametrize("line", MALFORMED)
+def test_strict_decoding(spark, line):
+    from cadenza.operators.feed import decode_feed as decode
+
+    df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string")
+    with pytest.raises(Exception, match="malformed feed line f:1"):
+        decode(df).collect()
+
+
+def test_accepted_numbers(spark):
+    from cadenza.operators.feed import decode_feed as decode
+
+    # made-up line for the test
+    line = ' {"Tempo": 0.5, "Loudness (db)": 1e-1, "Popularity": " 40 ", "Energy": 7, "song": true, "new": [1]} '
+    df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string")
+    row = decode(df).first()
+    assert (row.tempo, row.loudness, row.popularity, row.energy, row.song) == (0.5, 0.1, 40, 7, "true")
+
+
+def test_ingest_refuses_malformed_lines(spark, scratch):
+    from cadenza.plans import ingest
+    from cadenza.sources import catalog_store
+
+    # made-up lines for the test; the second has text after its object
+    rows = [("f", 1, '{"song":"x"}'), ("f", 2, '{"song":"x"} y')]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    with pytest.raises(Exception, match="malformed feed line f:2"):
+        ingest.ingest(spark, df, f"{scratch}/none")
+    assert catalog_store.latest_manifest(spark, f"{scratch}/none") is None

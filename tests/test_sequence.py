@@ -1,4 +1,4 @@
-"""Ordered numbering: the distributed path equals a plain window, also for a hot group."""
+"""Ordered numbering equals a plain window, also for a hot group."""
 
 from __future__ import annotations
 
@@ -17,20 +17,27 @@ def test_distributed_matches_window(spark):
     data = [(1 if i % 3 else (i % 17), i * 7 % 101, i) for i in range(3000)] + [(None, 5, 99999)]
     df = spark.createDataFrame(data, "g int, t int, id int")
     order = [F.col("t").asc(), F.col("id").asc()]
-    got = number_rows(df, order, group=["g"], name="n", partitions=7, small_input_rows=0)
+    got = number_rows(df, order, group=["g"], name="n", partitions=7)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert _rows(got, ["g", "id", "n"]) == _rows(want, ["g", "id", "n"])
 
 
 def test_distributed_global_order(spark):
     df = spark.createDataFrame([(i, (i * 37) % 1000) for i in range(1000)], "id int, k int")
-    got = number_rows(df, [F.col("k").desc(), F.col("id").asc()], name="n", partitions=5, small_input_rows=0)
+    got = number_rows(df, [F.col("k").desc(), F.col("id").asc()], name="n", partitions=5)
     want = df.withColumn("n", F.row_number().over(Window.orderBy(F.col("k").desc(), F.col("id").asc())))
     assert _rows(got, ["id", "n"]) == _rows(want, ["id", "n"])
 
 
-def test_small_path_matches(spark):
-    df = spark.createDataFrame([(i % 4, i) for i in range(50)], "g int, id int")
-    a = number_rows(df, [F.col("id").asc()], group=["g"], name="n")
-    b = number_rows(df, [F.col("id").asc()], group=["g"], name="n", small_input_rows=0)
-    assert _rows(a, ["g", "id", "n"]) == _rows(b, ["g", "id", "n"])
+def test_input_is_evaluated_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for f in frames:
+            seen.add(len(f))
+            yield f
+
+    df = spark.range(500).mapInPandas(count, "id long")
+    got = number_rows(df, [F.col("id").desc()], name="n").collect()
+    assert sorted(r.n for r in got) == list(range(1, 501))
+    assert seen.value == 500
