@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected_components
@@ -94,8 +94,11 @@ def _linked(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked, compared on the whole shingle sets of both texts."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = staged(texts.join(ids, "doc_id", "left_semi")
+                  .mapInArrow(_sets(width), "id long, shingles binary"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .select("a", "b", "of_a", "of_b"))
@@ -119,18 +122,19 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     profiles = staged(texts.mapInArrow(
         _profiles(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
     some = profiles.where("n_shingles > 0")
-    classes = staged(some.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    classes = staged(some.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
                      .select("digest", "first.*"), "classes")
-    buckets = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    buckets = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     buckets = staged(buckets.join(buckets.groupBy("bucket").agg(
-        F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1"), "bucket"), "buckets")
+        F.min(F.struct("id", "n")).alias("centre"), F.count("*").alias("members")).where("members > 1"), "bucket"), "buckets")
 
-    # Texts move once: only those that share a bucket are ever compared.
-    sets = staged(texts.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                  .mapInArrow(_sets(width), "id long, shingles binary"), "shingle-sets")
+    def may_link(x: str, y: str) -> Column:
+        """Sets of too different sizes cannot meet the threshold, so their texts need no look."""
+        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
-    links = _confirmed(buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-                       .distinct(), sets, percent)
+    first = (buckets.where((F.col("id") != F.col("centre.id")) & may_link("n", "centre.n"))
+             .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+    links = _confirmed(staged(first, "candidate-pairs"), texts, width, percent)
     tried = None
     for turn in range(STAR_ROUNDS):
         part = connected_components(links, "a", "b")
@@ -138,12 +142,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                  .withColumn("component", F.coalesce("component", "id")))
         mixed = split.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("centre"))
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "component")).alias("centre"))
         split = staged(split.join(mixed.where("low < high"), "bucket").drop("low", "high"), "split-buckets")
-        other = split.select("bucket", F.col("id").alias("other"), F.col("component").alias("its"))
+        other = split.select("bucket", F.col("id").alias("other"), F.col("n").alias("size"), F.col("component").alias("its"))
         few = (split.where(F.col("members") <= PAIRED_BUCKET).join(other, "bucket")
-               .where("component < its").select("id", "other")) if turn == 0 else None
-        star = (split.where((F.col("members") > PAIRED_BUCKET) & (F.col("component") != F.col("centre.component")))
+               .where((F.col("component") < F.col("its")) & may_link("n", "size")).select("id", "other")) if turn == 0 else None
+        star = (split.where((F.col("members") > PAIRED_BUCKET) & (F.col("component") != F.col("centre.component"))
+                            & may_link("n", "centre.n"))
                 .select("id", F.col("centre.id").alias("other")))
         more = (star if few is None else star.unionByName(few)).select(
             F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -153,7 +158,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         if more.isEmpty():
             break
         tried = more if tried is None else tried.unionByName(more)
-        links = links.unionByName(_confirmed(more, sets, percent))
+        links = links.unionByName(_confirmed(more, texts, width, percent))
     part = connected_components(links, "a", "b")
     heads = classes.select("digest", F.col("doc_id").alias("id")).join(part, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
