@@ -4,24 +4,26 @@
    go on as one representative.
 2. One hash of each shingle fills `BINS` bins with their minima; an empty bin borrows from the
    first filled one in its own fixed random order (optimal densification). Four bins make a band.
-3. Documents that share a band are candidates, but a bucket gives only the edges to its smallest
-   id: a star, as many edges as members. Each edge is then confirmed by exact Jaccard similarity.
-4. A star can miss a link between two of its points. Buckets whose members still lie in several
-   components are searched again: small ones pair by pair, large ones from other centres.
-5. Links make connected components; each keeps its smallest id.
-
-Pairs below the threshold are never linked. A pair at a similarity of 0.8 shares no band at all
-with a chance of about 4e-8.
+3. Documents that share a band are candidates, but a bucket gives only edges to its smallest id:
+   a star. Each document first follows the one edge that most of its bands agree on.
+4. Buckets whose members still lie in several components are searched again, from ever more
+   centres, until every member has met all those of other components.
+5. A pair is looked at in full only if sizes and sketches (a byte of each bin) allow a link.
+   Links, confirmed by exact Jaccard similarity, make connected components.
+
+Pairs below the threshold are never linked. A pair at a similarity of 0.8 is missed with a
+chance of about 1e-7: by sharing no band, or by a sketch that agrees far too little.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected_components
@@ -29,9 +31,8 @@ from cadenza.llm.hashing import mix, shingle_sets, text_blocks
 from cadenza.llm.staging import staged
 
 BINS, BANDS = 128, 32
-# Up to this many members a bucket is searched pair by pair; larger ones star by star.
-PAIRED_BUCKET = 24
-STAR_ROUNDS = 3
+# Centres from which a bucket is searched again, and their growth from turn to turn.
+CENTRES, GROWTH = 8, 32
 
 _EDGES = (np.arange(BINS + 1, dtype=np.float64) * 2.0 ** 64 / BINS)[:-1].astype(np.uint64)
 _DONORS = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -39,8 +40,8 @@ _ROW_FACTORS = mix(np.arange(1, BINS // BANDS + 1, dtype=np.uint64)) | np.uint64
 _BAND_SALTS = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """The band keys of a sorted, non-empty set of shingle hashes."""
+def bin_minima(shingles: np.ndarray) -> np.ndarray:
+    """The densified bins of a sorted, non-empty set of shingle hashes."""
     first = np.searchsorted(shingles, _EDGES)
     filled = first < np.append(first[1:], len(shingles))
     lowest = shingles[np.minimum(first, len(shingles) - 1)]
@@ -48,61 +49,74 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         empty = np.flatnonzero(~filled)
         donors = _DONORS[empty]
         lowest[empty] = lowest[donors[np.arange(len(empty)), filled[donors].argmax(axis=1)]]
-    rows = mix(lowest).reshape(BANDS, -1) * _ROW_FACTORS
-    return mix(rows.sum(axis=1, dtype=np.uint64) + _BAND_SALTS)
+    return mix(lowest)
+
+
+def band_keys(bins: np.ndarray) -> np.ndarray:
+    """One key for each band of bins."""
+    return mix((bins.reshape(BANDS, -1) * _ROW_FACTORS).sum(axis=1, dtype=np.uint64) + _BAND_SALTS)
 
 
 def _profiles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(1)):
-                sizes, digests, keys = [], [], []
+                sizes, digests, keys, sketches = [], [], [], []
                 for s in shingle_sets(data, offsets, width):
+                    bins = bin_minima(s) if len(s) else None
                     sizes.append(len(s))
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                    keys.append(band_keys(s).view(np.int64) if len(s) else None)
+                    keys.append(None if bins is None else band_keys(bins).view(np.int64))
+                    sketches.append(None if bins is None else bins.astype(np.uint8).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "digest", "bands"])
+                     pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                    names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
     return run
 
 
-def _sets(width: int):
+def _promising(percent: int):
+    """Keep the pairs (a, b) whose sizes (n_a, n_b) and sketches (s_a, s_b) allow a link.
+
+    Sets smaller than the number of bins are not judged by their sketches. For larger ones the
+    least agreement lies seven standard deviations, for 60 filled bins, below the threshold.
+    """
+    least = percent / 100 - 7 * math.sqrt(percent / 100 * (1 - percent / 100) / 60)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
-                sets = [s.tobytes() for s in shingle_sets(data, offsets, width)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)).cast(pa.int64()), pa.array(sets, pa.binary())],
-                    names=["id", "shingles"])
+            n, m = (batch.column(k).to_numpy() for k in ("n_a", "n_b"))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in ("s_a", "s_b"))
+            low, high = np.minimum(n, m), np.maximum(n, m)
+            keep = (100 * low >= percent * high) & ((low < BINS) | ((x == y).mean(axis=1) >= least))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _linked(percent: int):
-    """Keep the pairs whose sets meet the threshold; whole numbers, so no rounding decides."""
+def _linked(width: int, percent: int):
+    """Keep the pairs whose texts' sets meet the threshold; whole numbers, so no rounding decides."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # a centre's text comes once for each of its pairs but is cut into shingles once
+            texts = pa.chunked_array([batch.column("of_a"), batch.column("of_b")]).combine_chunks().dictionary_encode()
+            sets = [s for _, data, offsets in text_blocks(texts.dictionary) for s in shingle_sets(data, offsets, width)]
+            at = texts.indices.to_numpy()
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                small, large = sorted((x, y), key=len)
-                at = np.minimum(np.searchsorted(large, small), max(len(large) - 1, 0))
-                both = int((large[at] == small).sum()) if len(small) else 0
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for i, j in zip(at[:len(batch)], at[len(batch):]):
+                small, large = sorted((sets[i], sets[j]), key=len)
+                where = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                both = int((large[where] == small).sum())
+                keep.append(100 * both >= percent * (len(small) + len(large) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked, compared on the whole shingle sets of both texts."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(texts.join(ids, "doc_id", "left_semi")
-                  .mapInArrow(_sets(width), "id long, shingles binary"), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a")), "a")
             .select("a", "b", "of_a", "of_b"))
-    return staged(both.mapInArrow(_linked(percent), "a long, b long"), "links")
+    return staged(both.mapInArrow(_linked(width, percent), "a long, b long"), "links")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -120,49 +134,49 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profiles = staged(texts.mapInArrow(
-        _profiles(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
-    some = profiles.where("n_shingles > 0")
-    classes = staged(some.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
+        _profiles(width), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"), "profiles")
+    classes = staged(profiles.where("n_shingles > 0").groupBy("digest")
+                     .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"))
                      .select("digest", "first.*"), "classes")
-    buckets = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    buckets = staged(buckets.join(buckets.groupBy("bucket").agg(
-        F.min(F.struct("id", "n")).alias("centre"), F.count("*").alias("members")).where("members > 1"), "bucket"), "buckets")
-
-    def may_link(x: str, y: str) -> Column:
-        """Sets of too different sizes cannot meet the threshold, so their texts need no look."""
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-    first = (buckets.where((F.col("id") != F.col("centre.id")) & may_link("n", "centre.n"))
-             .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = _confirmed(staged(first, "candidate-pairs"), texts, width, percent)
-    tried = None
-    for turn in range(STAR_ROUNDS):
+    buckets = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1")
+    buckets = staged(buckets.join(shared, "bucket"), "buckets")
+    texts = staged(texts.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
+
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                              F.col("sketch").alias(f"s_{name}"))
+
+    stars = buckets.where("id != centre").groupBy(F.col("id").alias("b")).agg(F.mode("centre", True).alias("a"))
+    tried = staged(stars.join(side("a"), "a").join(side("b"), "b").mapInArrow(_promising(percent), "a long, b long"), "pairs")
+    links = _confirmed(tried, texts, width, percent)
+    centres, most = CENTRES, None
+    while most is None or centres < GROWTH * most:
         part = connected_components(links, "a", "b")
-        split = (buckets.drop("centre").join(part, "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
-        mixed = split.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "component")).alias("centre"))
-        split = staged(split.join(mixed.where("low < high"), "bucket").drop("low", "high"), "split-buckets")
-        other = split.select("bucket", F.col("id").alias("other"), F.col("n").alias("size"), F.col("component").alias("its"))
-        few = (split.where(F.col("members") <= PAIRED_BUCKET).join(other, "bucket")
-               .where((F.col("component") < F.col("its")) & may_link("n", "size")).select("id", "other")) if turn == 0 else None
-        star = (split.where((F.col("members") > PAIRED_BUCKET) & (F.col("component") != F.col("centre.component"))
-                            & may_link("n", "centre.n"))
-                .select("id", F.col("centre.id").alias("other")))
-        more = (star if few is None else star.unionByName(few)).select(
-            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        if tried is not None:
-            more = more.join(tried, ["a", "b"], "left_anti")
-        more = staged(more, "further-pairs")
-        if more.isEmpty():
-            break
-        tried = more if tried is None else tried.unionByName(more)
+        placed = (buckets.select("bucket", "id", "members").join(part, "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.mode("component", True).alias("main")).where("low < high")
+        buckets = staged(placed.join(mixed.select("bucket", "main"), "bucket"), "split-buckets")
+        most = buckets.agg(F.max("members")).first()[0] or 0
+        members = buckets.join(side("id"), "id")
+        # the members of the largest component need not meet each other
+        strays = members.where("component != main").select(
+            "bucket", "component", F.col("id").alias("a"), F.col("n_id").alias("n_a"), F.col("s_id").alias("s_a"))
+        chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+        met = members.where(chance * F.col("members") < centres).select(
+            "bucket", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n_id").alias("n_b"), F.col("s_id").alias("s_b"))
+        more = (strays.join(met, "bucket").where("component != other").drop("bucket", "component", "other")
+                .mapInArrow(_promising(percent), "a long, b long")
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        more = staged(more.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = tried.unionByName(more)
         links = links.unionByName(_confirmed(more, texts, width, percent))
+        centres *= GROWTH
     part = connected_components(links, "a", "b")
     heads = classes.select("digest", F.col("doc_id").alias("id")).join(part, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     # the digest of an empty set is in no class
-    return profiles.drop("bands").join(heads, "digest", "left").select(
+    return profiles.select("doc_id", "n_shingles", "digest").join(heads, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))
