@@ -150,9 +150,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     stars = buckets.where("id != centre").groupBy(F.col("id").alias("b")).agg(F.mode("centre", True).alias("a"))
     tried = staged(stars.join(side("a"), "a").join(side("b"), "b").mapInArrow(_promising(percent), "a long, b long"), "pairs")
     links = _confirmed(tried, texts, width, percent)
+    part = connected_components(links, "a", "b")
     centres, most = CENTRES, None
     while most is None or centres < GROWTH * most:
-        part = connected_components(links, "a", "b")
         placed = (buckets.select("bucket", "id", "members").join(part, "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -170,10 +170,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 .mapInArrow(_promising(percent), "a long, b long")
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         more = staged(more.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = tried.unionByName(more)
-        links = links.unionByName(_confirmed(more, texts, width, percent))
         centres *= GROWTH
-    part = connected_components(links, "a", "b")
+        if not more.isEmpty():
+            tried = tried.unionByName(more)
+            links = links.unionByName(_confirmed(more, texts, width, percent))
+            part = connected_components(links, "a", "b")
     heads = classes.select("digest", F.col("doc_id").alias("id")).join(part, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     # the digest of an empty set is in no class
