@@ -236,8 +236,27 @@ def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime,
     row_number filter, which Spark pre-limits within each task before the
     shuffle.
     """
-    check_window(window_minutes)
     check_limit(limit)
+    counts = replay_counts(events, track, first_as_of, last_as_of, step_minutes, window_minutes)
+    ranked = _top_of_each(counts, "inc_count", "track_id", limit)
+    return ranked.select(_instant(first_as_of, step_minutes), "rank", "track_id", "inc_count")
+
+
+def _top_of_each(counts: DataFrame, value: str, key: str, limit: int) -> DataFrame:
+    """The `limit` highest rows of each replayed instant, ranked; ties go to the smaller key."""
+    w = Window.partitionBy("_k").orderBy(F.col(value).desc(), F.col(key).asc())
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= limit)
+
+
+def _instant(first_as_of: datetime, step_minutes: int) -> Column:
+    first_s = F.lit(first_as_of).cast("timestamp")
+    return F.timestamp_seconds(F.unix_seconds(first_s) + F.col("_k") * F.lit(step_minutes * 60)).alias("as_of")
+
+
+def replay_counts(events: DataFrame, track: DataFrame, first_as_of: datetime, last_as_of: datetime,
+                  step_minutes: int, window_minutes: int) -> DataFrame:
+    """(_k, track_id, inc_count): likes per catalog track in the window of the k-th instant."""
+    check_window(window_minutes)
     if step_minutes <= 0:
         raise ValueError("step_minutes must be positive")
     n_instants = len(replay_instants(first_as_of, last_as_of, step_minutes))
@@ -248,12 +267,41 @@ def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime,
         counts = _replay_by_bucket(span, first_as_of, step_minutes, window_minutes // step_minutes, n_instants)
     else:
         counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants)
-    counts = counts.join(_track_ids(track), "track_id", "left_semi")
-    w = Window.partitionBy("_k").orderBy(F.col("inc_count").desc(), F.col("track_id").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
-    first_s = F.lit(first_as_of).cast("timestamp")
-    as_of = F.timestamp_seconds(F.unix_seconds(first_s) + F.col("_k") * F.lit(step_minutes * 60))
-    return ranked.select(as_of.alias("as_of"), F.col("rank").cast("int"), "track_id", "inc_count")
+    return counts.join(_track_ids(track), "track_id", "left_semi")
+
+
+def artist_likes_replay(events: DataFrame, track: DataFrame, track_artist: DataFrame, artist: DataFrame,
+                        first_as_of: datetime, last_as_of: datetime, step_minutes: int = 1440,
+                        window_minutes: int = 1440, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """For each instant first, first + step, ..., last: the top artists of its window.
+
+    Likes are counted per instant and track before they meet the credits. Names are fetched for
+    the ranked rows only.
+    """
+    check_limit(limit)
+    per_track = replay_counts(events, track, first_as_of, last_as_of, step_minutes, window_minutes)
+    per_artist = (per_track.join(track_artist.select("track_id", "artist_id").distinct(), "track_id")
+                  .groupBy("_k", "artist_id").agg(F.sum("inc_count").alias("likes")))
+    names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
+    return (_top_of_each(per_artist, "likes", "artist_id", limit).join(names, "artist_id")
+            .select(_instant(first_as_of, step_minutes), "rank", "artist_id", "artist_name", "likes"))
+
+
+def counter_audit(before: DataFrame, after: DataFrame, log: DataFrame) -> DataFrame:
+    """Tracks whose counter gained more or fewer likes than the event log holds for them.
+
+    `before` and `after` are counters (track_id, like_count), `log` the stored events (id,
+    track_id) between them; an event written twice counts once. `difference` is positive where the
+    counter took too many likes and negative where it missed some. Tracks that agree are left out.
+    """
+    logged = log.groupBy("track_id").agg(F.count_distinct("id").alias("log_likes"))
+    columns = ["previous_count", "stored_count", "log_likes"]
+    sides = [before.select("track_id", F.col("like_count").alias("previous_count")),
+             after.select("track_id", F.col("like_count").alias("stored_count")), logged]
+    joined = sides[0].join(sides[1], "track_id", "full").join(sides[2], "track_id", "full")
+    return (joined.select("track_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in columns])
+            .withColumn("difference", F.col("stored_count") - F.col("previous_count") - F.col("log_likes"))
+            .where("difference != 0"))
 
 
 def _rel_micros(first_as_of: datetime) -> Column:

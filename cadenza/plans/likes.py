@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from cadenza.operators import likes as L
 from cadenza.session import work_dir
 from cadenza.sources import catalog_store
-from cadenza.sources.tables import read_like_events, read_source_catalog
+from cadenza.sources.tables import read_like_events, read_source_catalog, read_stored_likes
 
 # The instant the reports look back from, and the month a replay covers.
 DEFAULT_AS_OF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 REPLAY_FIRST = datetime(2024, 3, 2, tzinfo=timezone.utc)
 REPLAY_LAST = datetime(2024, 4, 1, tzinfo=timezone.utc)
+STORED_LOG_AS_OF = datetime(2024, 3, 20, 21, tzinfo=timezone.utc)
 
 
 def _inputs(spark: SparkSession, source_dir: str, *names: str):
@@ -182,3 +183,25 @@ def most_liked_tracks(spark: SparkSession, source_dir: str, limit: int = 10) ->
     """The tracks with the most likes of all time, after the log is applied to the counter."""
     events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist", "like_counter")
     return L.most_liked_tracks(events, cat["track"], cat["track_artist"], cat["artist"], cat["like_counter"], limit)
+
+
+def stored_top_liked(spark: SparkSession, source_dir: str, as_of: datetime = STORED_LOG_AS_OF,
+                     window_minutes: int = 720, limit: int = 50) -> DataFrame:
+    """The tracks with the most likes in a window up to any instant, from a stored event log."""
+    log, _ = read_stored_likes(spark, source_dir)
+    cat = read_source_catalog(spark, source_dir, ["track", "track_artist", "artist"])
+    return L.top_liked(log.withColumnRenamed("id", "event_id"), cat["track"], cat["track_artist"], cat["artist"],
+                       as_of, window_minutes, limit)
+
+
+def like_counter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracks whose stored counter and stored event log disagree, for a look after a restart."""
+    log, after = read_stored_likes(spark, source_dir)
+    return L.counter_audit(read_source_catalog(spark, source_dir, ["like_counter"])["like_counter"], after, log)
+
+
+def artist_likes_daily_replay(spark: SparkSession, source_dir: str, first: datetime = REPLAY_FIRST,
+                              last: datetime = REPLAY_LAST) -> DataFrame:
+    """For every midnight of the replayed range, the ten artists most liked in the preceding day."""
+    events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist")
+    return L.artist_likes_replay(events, cat["track"], cat["track_artist"], cat["artist"], first, last)

@@ -115,3 +115,40 @@ MOST_LIKED_TRACKS_SQL = f"""
     SELECT CAST(top.rank AS INTEGER) AS rank, top.track_id, top.like_count, t.title, agg.artist_names
     FROM top JOIN cat_track t ON t.id = top.track_id LEFT JOIN agg ON agg.track_id = top.track_id
 """
+
+STORED_TOP_LIKED_SQL = """
+    WITH w AS (SELECT track_id, count(DISTINCT id) AS inc_count FROM stored_like_event
+               WHERE created_at BETWEEN TIMESTAMPTZ '2024-03-20 09:00:00+00' AND TIMESTAMPTZ '2024-03-20 21:00:00+00'
+                 AND track_id IN (SELECT id FROM cat_track)
+               GROUP BY track_id),
+    top AS (SELECT *, row_number() OVER (ORDER BY inc_count DESC, track_id) AS rank FROM w QUALIFY rank <= 50),
+    names AS (SELECT DISTINCT ta.track_id, ar.name FROM cat_track_artist ta JOIN cat_artist ar ON ar.id = ta.artist_id
+              WHERE ta.track_id IN (SELECT track_id FROM top)),
+    agg AS (SELECT track_id, string_agg(name, ', ' ORDER BY lower(strip_accents(name)), name) AS artist_names
+            FROM names GROUP BY track_id)
+    SELECT CAST(top.rank AS INTEGER) AS rank, top.track_id, top.inc_count, t.title, agg.artist_names
+    FROM top JOIN cat_track t ON t.id = top.track_id LEFT JOIN agg ON agg.track_id = top.track_id
+"""
+
+LIKE_COUNTER_AUDIT_SQL = """
+    WITH parts AS (SELECT track_id, like_count AS previous_count, 0 AS stored_count, 0 AS log_likes FROM cat_like_counter
+                   UNION ALL SELECT track_id, 0, like_count, 0 FROM stored_like_counter
+                   UNION ALL SELECT track_id, 0, 0, count(DISTINCT id) FROM stored_like_event GROUP BY track_id)
+    SELECT track_id, CAST(sum(previous_count) AS BIGINT) AS previous_count, CAST(sum(stored_count) AS BIGINT) AS stored_count,
+           CAST(sum(log_likes) AS BIGINT) AS log_likes,
+           CAST(sum(stored_count) - sum(previous_count) - sum(log_likes) AS BIGINT) AS difference
+    FROM parts GROUP BY track_id HAVING difference <> 0
+"""
+
+ARTIST_LIKES_DAILY_REPLAY_SQL = """
+    WITH days AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-03-02 00:00:00+00',
+                                                TIMESTAMPTZ '2024-04-01 00:00:00+00', INTERVAL 1 DAY)) AS as_of),
+    likes AS (SELECT DISTINCT event_id, track_id, created_at FROM like_events WHERE track_id IN (SELECT id FROM cat_track)),
+    c AS (SELECT d.as_of, ta.artist_id, count(*) AS likes
+          FROM days d JOIN likes l ON l.created_at BETWEEN d.as_of - INTERVAL 1440 MINUTE AND d.as_of
+          JOIN (SELECT DISTINCT track_id, artist_id FROM cat_track_artist) ta ON ta.track_id = l.track_id
+          GROUP BY d.as_of, ta.artist_id),
+    r AS (SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY likes DESC, artist_id) AS rank FROM c QUALIFY rank <= 10)
+    SELECT r.as_of, CAST(r.rank AS INTEGER) AS rank, r.artist_id, a.name AS artist_name, r.likes
+    FROM r JOIN cat_artist a ON a.id = r.artist_id
+"""

@@ -59,6 +59,12 @@ def read_like_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "like_events", schemas.LIKE_EVENTS)
 
 
+def read_stored_likes(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The event log (id, track_id, created_at) and the counter that a like job has stored."""
+    log = read_table(spark, source_dir, "stored_like_event", schemas.LIKE_EVENT)
+    return log, read_table(spark, source_dir, "stored_like_counter", schemas.CATALOG_TABLES["like_counter"])
+
+
 def read_source_catalog(spark: SparkSession, source_dir: str,
                         names: list[str] | None = None) -> dict[str, DataFrame]:
     """The catalog tables of a source folder, keyed by catalog table name."""

@@ -40,6 +40,9 @@ CASES = {
     "top_liked_daily_replay": (likes.top_liked_daily_replay, likes_sql.TOP_LIKED_DAILY_REPLAY_SQL),
     "artist_likes_window": (likes.artist_likes_window, likes_sql.ARTIST_LIKES_WINDOW_SQL),
     "most_liked_tracks": (likes.most_liked_tracks, likes_sql.MOST_LIKED_TRACKS_SQL),
+    "stored_top_liked": (likes.stored_top_liked, likes_sql.STORED_TOP_LIKED_SQL),
+    "like_counter_audit": (likes.like_counter_audit, likes_sql.LIKE_COUNTER_AUDIT_SQL),
+    "artist_likes_daily_replay": (likes.artist_likes_daily_replay, likes_sql.ARTIST_LIKES_DAILY_REPLAY_SQL),
 }
 
 
@@ -52,7 +55,8 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["artist_leaderboard_full", "like_running_counts", "like_counter_update",
                                   "top_liked_day", "artist_discographies", "like_rejects", "like_log_append",
                                   "top_liked_daily_replay", "artist_total_albums", "most_liked_tracks",
-                                  "artist_likes_window", "top_liked_hour"])
+                                  "artist_likes_window", "top_liked_hour", "stored_top_liked",
+                                  "like_counter_audit", "artist_likes_daily_replay"])
 def test_odd_tables(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     import os
