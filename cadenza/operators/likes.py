@@ -222,9 +222,11 @@ def replay_instants(first: datetime, last: datetime, step_minutes: int) -> list[
 
 def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime, last_as_of: datetime,
                      step_minutes: int = 1440, window_minutes: int = 1440,
-                     limit: int = DEFAULT_LIMIT) -> DataFrame:
+                     limit: int = DEFAULT_LIMIT, as_known: bool = False) -> DataFrame:
     """For each instant first, first + step, ..., last: the top tracks of its window.
 
+    With `as_known`, an instant counts only the likes received by then.
+
     The window of instant k is [a_k - window, a_k], both ends included.
     When the window is a whole number m >= 4 of steps, likes are first counted
     per (track, step bucket), bucket b holding (a_(b-1), a_b]: the window of
@@ -237,7 +239,7 @@ def top_liked_replay(events: DataFrame, track: DataFrame, first_as_of: datetime,
     shuffle.
     """
     check_limit(limit)
-    counts = replay_counts(events, track, first_as_of, last_as_of, step_minutes, window_minutes)
+    counts = replay_counts(events, track, first_as_of, last_as_of, step_minutes, window_minutes, as_known)
     ranked = _top_of_each(counts, "inc_count", "track_id", limit)
     return ranked.select(_instant(first_as_of, step_minutes), "rank", "track_id", "inc_count")
 
@@ -254,7 +256,7 @@ def _instant(first_as_of: datetime, step_minutes: int) -> Column:
 
 
 def replay_counts(events: DataFrame, track: DataFrame, first_as_of: datetime, last_as_of: datetime,
-                  step_minutes: int, window_minutes: int) -> DataFrame:
+                  step_minutes: int, window_minutes: int, as_known: bool = False) -> DataFrame:
     """(_k, track_id, inc_count): likes per catalog track in the window of the k-th instant."""
     check_window(window_minutes)
     if step_minutes <= 0:
@@ -263,10 +265,10 @@ def replay_counts(events: DataFrame, track: DataFrame, first_as_of: datetime, la
     span = (events.filter((F.col("created_at") >= F.lit(first_as_of - timedelta(minutes=window_minutes)))
                           & (F.col("created_at") <= F.lit(last_as_of)))
             .filter(F.col("track_id").isNotNull()))
-    if window_minutes % step_minutes == 0 and window_minutes // step_minutes >= BUCKETED_REPLAY_MIN_STEPS:
+    if not as_known and window_minutes % step_minutes == 0 and window_minutes // step_minutes >= BUCKETED_REPLAY_MIN_STEPS:
         counts = _replay_by_bucket(span, first_as_of, step_minutes, window_minutes // step_minutes, n_instants)
     else:
-        counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants)
+        counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants, as_known)
     return counts.join(_track_ids(track), "track_id", "left_semi")
 
 
@@ -287,6 +289,21 @@ def artist_likes_replay(events: DataFrame, track: DataFrame, track_artist: DataF
             .select(_instant(first_as_of, step_minutes), "rank", "artist_id", "artist_name", "likes"))
 
 
+def chart_corrections(events: DataFrame, track: DataFrame, first_as_of: datetime, last_as_of: datetime,
+                      step_minutes: int = 1440, window_minutes: int = 1440, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Tracks whose rank in a past top list changes once late likes are in.
+
+    Compares, for each instant, the list made from the likes received by then with the list made
+    from all. A track that one of them lacks has a null rank and count there.
+    """
+    lists = {name: top_liked_replay(events, track, first_as_of, last_as_of, step_minutes, window_minutes, limit, known)
+             .withColumnsRenamed({"rank": f"{name}_rank", "inc_count": f"{name}_count"})
+             for name, known in (("published", True), ("final", False))}
+    return (lists["published"].join(lists["final"], ["as_of", "track_id"], "full")
+            .where("NOT (published_rank <=> final_rank)")
+            .select("as_of", "track_id", "published_rank", "published_count", "final_rank", "final_count"))
+
+
 def counter_audit(before: DataFrame, after: DataFrame, log: DataFrame) -> DataFrame:
     """Tracks whose counter gained more or fewer likes than the event log holds for them.
 
@@ -304,8 +321,8 @@ def counter_audit(before: DataFrame, after: DataFrame, log: DataFrame) -> DataFr
             .where("difference != 0"))
 
 
-def _rel_micros(first_as_of: datetime) -> Column:
-    return F.unix_micros(F.col("created_at")) - F.unix_micros(F.lit(first_as_of).cast("timestamp"))
+def _rel_micros(first_as_of: datetime, time_col: str = "created_at") -> Column:
+    return F.unix_micros(F.col(time_col)) - F.unix_micros(F.lit(first_as_of).cast("timestamp"))
 
 
 def _replay_by_bucket(span: DataFrame, first_as_of: datetime, step_minutes: int, m: int,
@@ -327,12 +344,13 @@ def _replay_by_bucket(span: DataFrame, first_as_of: datetime, step_minutes: int,
 
 
 def _replay_by_like(span: DataFrame, first_as_of: datetime, step_minutes: int, window_minutes: int,
-                    n_instants: int) -> DataFrame:
+                    n_instants: int, as_known: bool) -> DataFrame:
     step_us, win_us = step_minutes * 60 * 1_000_000, window_minutes * 60 * 1_000_000
-    rel = _rel_micros(first_as_of)
+    rel = _rel_micros(first_as_of, "created_at")
+    seen = F.greatest(rel, _rel_micros(first_as_of, "received_at")) if as_known else rel
     # instants k with a_k - window <= t <= a_k: ceil(rel / step) <= k <= floor((rel + window) / step)
-    lo_rem = F.pmod(rel, F.lit(step_us))
-    k_lo = ((rel - lo_rem) / F.lit(step_us)).cast("long") + F.when(lo_rem == 0, 0).otherwise(1)
+    lo_rem = F.pmod(seen, F.lit(step_us))
+    k_lo = ((seen - lo_rem) / F.lit(step_us)).cast("long") + F.when(lo_rem == 0, 0).otherwise(1)
     hi = rel + F.lit(win_us)
     k_hi = ((hi - F.pmod(hi, F.lit(step_us))) / F.lit(step_us)).cast("long")
     k_lo = F.greatest(k_lo, F.lit(0))

@@ -205,3 +205,10 @@ def artist_likes_daily_replay(spark: SparkSession, source_dir: str, first: datet
     """For every midnight of the replayed range, the ten artists most liked in the preceding day."""
     events, cat = _inputs(spark, source_dir, "track", "track_artist", "artist")
     return L.artist_likes_replay(events, cat["track"], cat["track_artist"], cat["artist"], first, last)
+
+
+def daily_chart_corrections(spark: SparkSession, source_dir: str, first: datetime = REPLAY_FIRST,
+                            last: datetime = REPLAY_LAST) -> DataFrame:
+    """The daily top-ten lists that late likes changed after publication, track by track."""
+    events, cat = _inputs(spark, source_dir, "track")
+    return L.chart_corrections(events, cat["track"], first, last)

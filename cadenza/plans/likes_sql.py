@@ -152,3 +152,18 @@ ARTIST_LIKES_DAILY_REPLAY_SQL = """
     SELECT r.as_of, CAST(r.rank AS INTEGER) AS rank, r.artist_id, a.name AS artist_name, r.likes
     FROM r JOIN cat_artist a ON a.id = r.artist_id
 """
+
+DAILY_CHART_CORRECTIONS_SQL = """
+    WITH days AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-03-02 00:00:00+00',
+                                                TIMESTAMPTZ '2024-04-01 00:00:00+00', INTERVAL 1 DAY)) AS as_of),
+    likes AS (SELECT DISTINCT d.as_of, l.event_id, l.track_id, l.received_at <= d.as_of AS known
+              FROM days d JOIN like_events l ON l.created_at BETWEEN d.as_of - INTERVAL 1440 MINUTE AND d.as_of
+              WHERE l.track_id IN (SELECT id FROM cat_track)),
+    f AS (SELECT as_of, track_id, count(*) AS n, row_number() OVER (PARTITION BY as_of ORDER BY count(*) DESC, track_id) AS r
+          FROM likes GROUP BY as_of, track_id QUALIFY r <= 10),
+    p AS (SELECT as_of, track_id, count(*) AS n, row_number() OVER (PARTITION BY as_of ORDER BY count(*) DESC, track_id) AS r
+          FROM likes WHERE known GROUP BY as_of, track_id QUALIFY r <= 10)
+    SELECT as_of, track_id, CAST(p.r AS INTEGER) AS published_rank, p.n AS published_count,
+           CAST(f.r AS INTEGER) AS final_rank, f.n AS final_count
+    FROM p FULL JOIN f USING (as_of, track_id) WHERE p.r IS DISTINCT FROM f.r
+"""

@@ -43,6 +43,7 @@ CASES = {
     "stored_top_liked": (likes.stored_top_liked, likes_sql.STORED_TOP_LIKED_SQL),
     "like_counter_audit": (likes.like_counter_audit, likes_sql.LIKE_COUNTER_AUDIT_SQL),
     "artist_likes_daily_replay": (likes.artist_likes_daily_replay, likes_sql.ARTIST_LIKES_DAILY_REPLAY_SQL),
+    "daily_chart_corrections": (likes.daily_chart_corrections, likes_sql.DAILY_CHART_CORRECTIONS_SQL),
 }
 
 
@@ -56,7 +57,8 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "top_liked_day", "artist_discographies", "like_rejects", "like_log_append",
                                   "top_liked_daily_replay", "artist_total_albums", "most_liked_tracks",
                                   "artist_likes_window", "top_liked_hour", "stored_top_liked",
-                                  "like_counter_audit", "artist_likes_daily_replay"])
+                                  "like_counter_audit", "artist_likes_daily_replay",
+                                  "daily_chart_corrections"])
 def test_odd_tables(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     import os
