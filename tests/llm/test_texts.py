@@ -161,3 +161,20 @@ def test_licences_are_found_and_inherited(spark):
     assert {r.page_id: (r.licence, r.origin) for r in got} == {
         1: ("Apache-2.0", "notice"), 2: ("GPL-3.0", "directory"), 3: (None, None), 4: ("proprietary", "notice"),
         5: (None, None), 6: ("GPL-3.0", "notice"), 7: ("Apache-2.0", "directory")}
+
+
+@pytest.mark.parametrize("notice, licence", [
+    ("Released under the MIT License. &copy; h.org", "MIT"), ("available under the <a href='/l'>MIT licence</a>", "MIT"),
+    ("This work is licensed under the GNU General Public License, version 3. &copy; h.org", "GPL-3.0"),
+    ("Licensed under the Apache License, Version 2.0", "Apache-2.0"), ("Text is under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+     "as published by the Free Software Foundation; either version 2 of the License, or any later version", "GPL-2.0"),
+    ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License", "LGPL-3.0"),
+    ("Copyright X. All rights reserved. Redistribution and use in source and binary forms, with or without modification, "
+     "are permitted provided that", "BSD-3-Clause"), ("distributed under GPLv3", "GPL-3.0"),
+    ("SPDX-License-Identifier: MPL-2.0", "MPL-2.0"), ("licensed under CC BY 3.0", None),
+    ("KOMMT MIT IN DIE STADT", None), ("a license to use the software under the rules", None)])
+def test_licence_notices_in_their_usual_forms(notice, licence):
+    known = licences.Templates(licences.TEMPLATES, {"the": 1.2, "of": 1.2, "under": 2.0, "mit": 2.4, "by": 1.5}, 8.0)
+    assert known.best(f"<p>Some text before it.</p> {notice} <p>and after</p>", 0.9)[0] == licence
