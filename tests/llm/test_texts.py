@@ -61,11 +61,30 @@ def test_repeated_passages_stay_once(spark):
              f"{words(rng, 8)}\n{verses}", own[5], *ODD]
     rows = line_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows][0] == texts[0] and rows[1].text == own[2]
-    assert rows[2].text == texts[2] and len(rows[3].text) < 0.35 * len(texts[3])
+    assert rows[2].text == texts[2] and rows[3].text == texts[3].split("\n")[0]
     assert [(r.text, r.removed_lines) for r in rows[4:]] == [(t, 0) for t in texts[4:]]
     assert rows[0].kept == "clash" and line_dedup.remove_repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared, stays", [
+    ([12] * 10, False), ([18] * 3, False), ([3, 25, 3], False), ([1] * 20, False), ([9, 9], True), ([19], True)])
+def test_repeated_runs_of_short_lines_go_whole(spark, shared, stays):
+    rng = random.Random(8)
+    run = [words(rng, n) for n in shared]
+    texts = ["\n".join([words(rng, 7), *run, words(rng, 6)]) for _ in range(2)]
+    texts.append("\n".join([words(rng, 5), "\n\n".join(run), words(rng, 4)]))
+    rows = line_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    ends = [t.split("\n")[0] + "\n" + t.split("\n")[-1] for t in texts]
+    assert [r.text for r in rows] == (texts if stays else [texts[0], *ends[1:]])
+
+
+def test_repeats_in_one_text_and_in_text_without_blanks(spark):
+    chinese = "".join(chr(0x4e00 + 7 * k) for k in range(60))
+    texts = ["\n".join(["la la la la la"] * 9), f"a\n{chinese}", f"b\n{chinese}"]
+    rows = line_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join(["la la la la la"] * 4), texts[1], "b"]
+
+
 def test_chunks_do_not_depend_on_what_stands_before():
     rng = random.Random(3)
     verses = [words(rng, 12) for _ in range(60)]
