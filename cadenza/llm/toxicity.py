@@ -4,7 +4,7 @@ The lexicon holds words, and stems that count once a word goes on after them, wh
 more common in texts labelled toxic than in others. Its trie is walked together with a
 Levenshtein automaton: a state is the set of trie nodes reachable with at most one edit, and
 states and their transitions are made when first met, so most words are dismissed after a few
-letters. What is found is weighed by its surroundings: within quotation marks or after a verb
+letters. A word that is at home in other texts is no misspelling. What is found is weighed by its surroundings: within quotation marks or after a verb
 of reporting it counts less. A logistic model turns a document's sums into a probability.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.labelled import fit_logistic, labelled_sample
 
-WORD = re.compile(r"[^\W\d_]+")
+# Letters, with digits between them: these may stand for letters.
+WORD = re.compile(r"[^\W\d_]+(?:\d+[^\W\d_]+)*")
+_LETTERS = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = range(3, 8)
 # Shorter words turn into too many others by one edit.
-LEAST_FUZZY_LETTERS = 6
+LEAST_FUZZY_LETTERS = 4
 MOST_TERMS = 2000
 QUOTED_WEIGHT = 0.25
 _WINDOW = 60
@@ -34,9 +36,13 @@ _CACHED_WORDS = 500_000
 
 
 class Lexicon:
-    """Terms with weights. `stem*` fits longer words that begin with it, without an error."""
+    """Terms with weights. `stem*` fits longer words that begin with it, without an error.
 
-    def __init__(self, terms: dict[str, float]):
+    `ordinary` words are never taken for misspelled terms.
+    """
+
+    def __init__(self, terms: dict[str, float], ordinary: Collection[str] = ()):
+        self.ordinary = frozenset(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.word: dict[int, float] = {}
         self.stem: dict[int, float] = {}
@@ -99,8 +105,10 @@ class Lexicon:
                     break
             nodes, passed = self.content[state]
             right = max([passed, *(self.word.get(n, 0.0) for n, errors in nodes if not errors)])
-            wrong = max([0.0, *(self.word[n] for n, errors in nodes if errors and n in self.fuzzy)])
+            wrong = max([0.0, *(self.word[n] for n, errors in nodes if errors and n in self.fuzzy and word not in self.ordinary)])
             known = (right, True) if right else (wrong, False)
+            if not known[0] and len(parts := _LETTERS.findall(word)) > 1:
+                known = max(map(self.match, parts))
             if len(self.found) >= _CACHED_WORDS:
                 self.found.clear()
             self.found[word] = known
@@ -174,6 +182,31 @@ def learn_lexicon(sample: DataFrame, least_documents: int = 5, least_ratio: floa
     return {t: float(w) for t, (n, w) in found.items() if not t.endswith("*") or longest.get(t, 0) < 0.8 * n}
 
 
+def ordinary_words(sample: DataFrame, terms: dict[str, float], least_ratio: float = 6.0) -> list[str]:
+    """Words one edit away from a term that several clean texts hold.
+
+    Words at least `least_ratio` times as frequent in toxic texts are none.
+    """
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lexicon = Lexicon(terms)
+        for f in frames:
+            seen: tuple[Counter, Counter] = Counter(), Counter()
+            for text, label in zip(f["text"], f["label"]):
+                for w in set(WORD.findall((text or "").lower())):
+                    weight, right = lexicon.match(w)
+                    if weight and not right:
+                        seen[label][w] += 1
+            both = seen[0] | seen[1]
+            if both:
+                yield pd.DataFrame({"word": list(both), "clean": [seen[0][w] for w in both], "toxic": [seen[1][w] for w in both]})
+
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    rows = (sample.mapInPandas(count, "word string, clean long, toxic long").groupBy("word")
+            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean > 1")
+            .where(F.col("toxic") * sizes.get(0, 0) < least_ratio * F.col("clean") * sizes.get(1, 0)).select("word").collect())
+    return [r["word"] for r in rows]
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column, threshold: float = 0.7,
                    per_class: int = 5000, label_col: str = "toxic", id_col: str = "doc_id",
                    text_col: str = "text", keep_columns: bool = False) -> DataFrame:
@@ -192,10 +225,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
     sample = labelled_sample(documents, labels, label_col, learn_from, per_class, id_col, text_col)
     half = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(2)) == 0
     terms = learn_lexicon(sample.where(half))
+    ordinary = ordinary_words(sample.where(half), terms)
     width = 7
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, ordinary)
         for f in frames:
             yield pd.DataFrame({"label": f["label"], "x": [evidence(t or "", lexicon) for t in f["text"]]})
 
@@ -205,7 +239,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
         model = fit_logistic(np.stack(known["x"]), known["label"].to_numpy(float))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, ordinary)
         for texts in batches:
             x = np.array([evidence(t or "", lexicon) for t in texts]).reshape(len(texts), width)
             yield pd.Series(np.zeros(len(x)) if model is None else

@@ -120,6 +120,19 @@ def test_lexicon_automaton_finds_terms_with_one_edit():
     assert [known.match(w)[0] for w in ("brut", "oak", "scoundal", "")] == [0, 0, 0, 0]
 
 
+def test_short_terms_are_found_misspelled_unless_the_word_is_ordinary():
+    known = toxicity.Lexicon({"idiot": 2.0, "scum": 1.0, "stupid": 3.0}, {"scam"})
+    assert [known.match(w) for w in ("idiott", "scumm", "scam", "stup1d")] == [(2.0, False), (1.0, False), (0.0, False), (3.0, False)]
+    right, wrong = (toxicity.evidence(t, known) for t in ("you stupid2", "you stup1d 1d1ot"))
+    assert right[0] > 0 == right[4] and wrong[4] > 0 == wrong[0]
+    assert toxicity.evidence("a2stupid", known)[0] > 0
+
+
+def test_ordinary_words_come_from_clean_texts(spark):
+    rows = [(0, "the clown wore a crown"), (0, "a crown"), (1, "you clown"), (1, "you clownn"), (1, "cl0wn")]
+    assert toxicity.ordinary_words(spark.createDataFrame(rows, "label int, text string"), {"clown": 2.0}) == ["crown"]
+
+
 def test_quoted_terms_weigh_less():
     known = toxicity.Lexicon({"scoundrel": 2.0})
     open_, quoted = (toxicity.evidence(t, known)[0] for t in ("you are a scoundrel indeed", 'the play "The scoundrel" opens'))
