@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import bpe, line_dedup, minhash_dedup, mixing, toxicity
 from cadenza.llm.staging import staged
+from cadenza.operators.sequence import number_rows
 from cadenza.sources.tables import table_path
 
 
@@ -32,9 +33,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    dropped = minhash_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Texts that share an id are judged each on its own. Of rows that repeat both id and text one
+    stays. Rows without an id all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        dropped = minhash_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(named.dropDuplicates(["doc_id", "text"]), [F.col("doc_id"), F.sha2("text", 256)], name="_row")
+    dropped = minhash_dedup.near_duplicates(rows, id_col="_row").where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    kept = rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadenza.llm import bpe, licences, line_dedup, minhash_dedup, mixing, quality, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, score double, kept string"
@@ -52,6 +53,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert minhash_dedup.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_go_by_row_when_ids_repeat(spark):
+    rng = random.Random(9)
+    a, b, c = (words(rng, 60) for _ in range(3))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, a), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (4, None)], key=str)
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(2)
     long_line = words(rng, 55)
