@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, licences, line_dedup, minhash_dedup, mixing, nearest, quality, toxicity, url_rules, vector_dedup
+from cadenza.llm import (bpe, hard_negatives, language, licences, line_dedup, minhash_dedup, mixing, nearest, quality,
+                         source_divergence, toxicity, url_rules, vector_dedup)
 from cadenza.llm.url_rules import Rule
 from cadenza.sources.tables import table_path
 
@@ -84,3 +85,22 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence each page states or inherits from its site's directories."""
     return licences.scan_licences(spark.read.parquet(table_path(source_dir, "pages")))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sources of a language differ most, and the terms that set each source apart."""
+    return source_divergence.source_divergence(spark.read.parquet(table_path(source_dir, "documents")))
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, with a seventh of the labels moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    embeddings = spark.read.parquet(table_path(source_dir, "embeddings")).withColumn("label", label)
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document's text, learned from three quarters of the documents."""
+    documents = spark.read.parquet(table_path(source_dir, "documents"))
+    named = language.identify_languages(documents, learn_from=~held_out(4, 2))
+    return named.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
