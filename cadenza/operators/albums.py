@@ -126,6 +126,17 @@ def artist_discographies(album_artist: DataFrame, album: DataFrame) -> DataFrame
     return ranked.select("artist_id", "position", "album_id", "album_name", "release_year")
 
 
+def full_discographies(artist: DataFrame, album_artist: DataFrame, album: DataFrame) -> DataFrame:
+    """Every artist's dated albums, newest first, with the total of all its albums.
+
+    An artist without dated albums gives one row without an album.
+    """
+    totals = artist_total_albums(artist, album_artist, album)
+    names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
+    return (names.join(totals, "artist_id").join(artist_discographies(album_artist, album), "artist_id", "left")
+            .select("artist_id", "artist_name", "position", "album_id", "album_name", "release_year", "total_albums"))
+
+
 # ---- pages -------------------------------------------------------------
 
 _LEADERBOARD_ITEMS = [

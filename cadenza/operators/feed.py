@@ -8,6 +8,9 @@ it is read.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,16 +19,31 @@ from cadenza import schemas
 from cadenza.functions import text as X
 
 # Decoding schema: text fields and integers as text (integers may come quoted), tempo and
-# loudness as numbers, plus a column that receives malformed lines. The line is read as the only
-# element of an array, so anything before or after its one object makes it malformed.
+# loudness as numbers, plus a column that receives malformed lines.
 _CORRUPT = "_corrupt_record"
-_RECORD = T.StructType(
-    [T.StructField(j, T.StringType(), True) for j, _ in schemas.RAW_STRING_FIELDS + schemas.RAW_INT_FIELDS]
-    + [T.StructField(j, T.DoubleType(), True) for j, _ in schemas.RAW_DOUBLE_FIELDS])
-_RAW_JSON = T.StructType([T.StructField("r", T.ArrayType(_RECORD), True),
-                          T.StructField(_CORRUPT, T.StringType(), True)])
+_RECORD = ([T.StructField(j, T.StringType(), True) for j, _ in schemas.RAW_STRING_FIELDS + schemas.RAW_INT_FIELDS]
+           + [T.StructField(j, T.DoubleType(), True) for j, _ in schemas.RAW_DOUBLE_FIELDS])
 _STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
            "allowNonNumericNumbers": "false"}
+_JSON_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _parsed(line: str, mark: str) -> Column:
+    """The line read as the first of two array elements, the second being a mark.
+
+    A line that closes the array itself, or holds anything besides one object, cannot leave exactly
+    these two elements, as it does not know the mark.
+    """
+    element = T.StructType([*_RECORD, T.StructField(mark, T.IntegerType(), True)])
+    whole = T.StructType([T.StructField(mark, T.ArrayType(element), True), T.StructField(_CORRUPT, T.StringType(), True)])
+    return F.from_json(F.concat(F.lit(f'{{"{mark}":['), F.col(line), F.lit(f',{{"{mark}":1}}]}}')), whole, _STRICT)
+
+
+def _number_as_written(text: Column, name: str) -> Column:
+    """A text field's value; if it came as a bare number, with the digits of the line."""
+    pattern = f'"{re.escape(name)}"\\s*:\\s*({_JSON_NUMBER})'
+    written = F.regexp_extract("line", pattern, 1)
+    return F.when(text.rlike(f"^{_JSON_NUMBER}$") & (written != ""), written).otherwise(text)
 
 
 def record_order() -> Column:
@@ -45,12 +63,14 @@ def decode_feed(lines: DataFrame) -> DataFrame:
     a numeric field holding anything but a number (for integer fields, also a quoted integer),
     fails the job: the check is a filter, which no later projection can prune away.
     """
-    parsed = scan_feed_lines(lines).select(
-        "file_name", "line_no",
-        F.from_json(F.concat(F.lit('{"r":['), F.col("line"), F.lit("]}")), _RAW_JSON, _STRICT).alias("_j"))
-    j = F.get("_j.r", F.lit(0))
-    bad = F.col(f"_j.{_CORRUPT}").isNotNull() | F.col("_j.r").isNull() | (F.size("_j.r") != 1) | j.isNull()
-    cols = {col: j.getField(name) for name, col in schemas.RAW_STRING_FIELDS + schemas.RAW_DOUBLE_FIELDS}
+    mark = uuid.uuid4().hex
+    # A generator's output is computed once, whereas both the filter and the columns would parse.
+    parsed = scan_feed_lines(lines).select("*", F.explode(F.array(_parsed("line", mark))).alias("_j"))
+    found, j = F.col(f"_j.{mark}"), F.get(f"_j.{mark}", F.lit(0))
+    bad = (F.col(f"_j.{_CORRUPT}").isNotNull() | found.isNull() | (F.size(found) != 2) | j.isNull()
+           | F.get(found, F.lit(1)).getField(mark).isNull())
+    cols = {col: _number_as_written(j.getField(name), name) for name, col in schemas.RAW_STRING_FIELDS}
+    cols |= {col: j.getField(name) for name, col in schemas.RAW_DOUBLE_FIELDS}
     for json_name, col in schemas.RAW_INT_FIELDS:
         text = j.getField(json_name)
         cols[col] = F.trim(text).try_cast("int")

@@ -14,30 +14,38 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.operators.entities import TRACK_PAYLOAD, assign_ids, max_id, new_keys
 
 
+def new_artists(artist: DataFrame, extracted: DataFrame, load_time: datetime, last_id: int) -> DataFrame:
+    """The feed's artists with match keys that `artist` lacks, with fresh ids after `last_id`."""
+    fresh = assign_ids(new_keys(extracted, "name_key", artist, "name_key"), last_id)
+    return fresh.select("id", "name", "name_key", F.lit(load_time).cast("timestamp").alias("created_at"))
+
+
 def merge_artists(artist: DataFrame, extracted: DataFrame, load_time: datetime,
                   last_id: int | None = None) -> DataFrame:
     """Catalog artists plus the feed's unseen match keys, with fresh ids after `last_id`."""
     last_id = max_id(artist) if last_id is None else last_id
-    fresh = assign_ids(new_keys(extracted, "name_key", artist, "name_key"), last_id)
-    added = fresh.select("id", "name", "name_key", F.lit(load_time).cast("timestamp").alias("created_at"))
-    return artist.select(*schemas.ARTIST.fieldNames()).unionByName(added)
+    return artist.select(*schemas.ARTIST.fieldNames()).unionByName(new_artists(artist, extracted, load_time, last_id))
+
+
+def new_albums(album: DataFrame, extracted: DataFrame, load_time: datetime, last_id: int) -> DataFrame:
+    """The feed's albums with album keys that `album` lacks, with fresh ids after `last_id`."""
+    fresh = assign_ids(new_keys(extracted, "album_key", album, "album_key"), last_id)
+    return fresh.select("id", "name", "release_date", "album_key", "release_year",
+                        F.lit(load_time).cast("timestamp").alias("created_at"))
 
 
 def merge_albums(album: DataFrame, extracted: DataFrame, load_time: datetime,
                  last_id: int | None = None) -> DataFrame:
     """Catalog albums plus the feed's unseen album keys; existing albums are never renamed."""
     last_id = max_id(album) if last_id is None else last_id
-    fresh = assign_ids(new_keys(extracted, "album_key", album, "album_key"), last_id)
-    added = fresh.select("id", "name", "release_date", "album_key", "release_year",
-                         F.lit(load_time).cast("timestamp").alias("created_at"))
-    return album.select(*schemas.ALBUM.fieldNames()).unionByName(added)
+    return album.select(*schemas.ALBUM.fieldNames()).unionByName(new_albums(album, extracted, load_time, last_id))
 
 
 def _add_pairs(bridge: DataFrame, pairs: DataFrame, cols: list[str]) -> DataFrame:
@@ -45,20 +53,30 @@ def _add_pairs(bridge: DataFrame, pairs: DataFrame, cols: list[str]) -> DataFram
     return bridge.select(*cols).unionByName(pairs.select(*cols).dropna()).distinct()
 
 
+def album_pairs(links: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """(album_id, artist_id) of the feed's (album_key, name_key) links."""
+    return (links.join(albums.select("album_key", F.col("id").alias("album_id")), "album_key", "inner")
+            .join(artists.select("name_key", F.col("id").alias("artist_id")), "name_key", "inner")
+            .select("album_id", "artist_id"))
+
+
 def merge_album_artists(album_artist: DataFrame, links: DataFrame, albums: DataFrame,
                         artists: DataFrame) -> DataFrame:
     """The bridge plus the feed's (album_key, name_key) links resolved to ids."""
-    pairs = (links.join(albums.select("album_key", F.col("id").alias("album_id")), "album_key", "inner")
-             .join(artists.select("name_key", F.col("id").alias("artist_id")), "name_key", "inner"))
-    return _add_pairs(album_artist, pairs, ["album_id", "artist_id"])
+    return _add_pairs(album_artist, album_pairs(links, albums, artists), ["album_id", "artist_id"])
+
+
+def track_pairs(links: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """(track_id, artist_id) of the feed's (track_hash, name_key) links."""
+    return (links.join(tracks.select("track_hash", F.col("id").alias("track_id")), "track_hash", "inner")
+            .join(artists.select("name_key", F.col("id").alias("artist_id")), "name_key", "inner")
+            .select("track_id", "artist_id"))
 
 
 def merge_track_artists(track_artist: DataFrame, links: DataFrame, tracks: DataFrame,
                         artists: DataFrame) -> DataFrame:
     """The bridge plus the feed's (track_hash, name_key) links resolved to ids."""
-    pairs = (links.join(tracks.select("track_hash", F.col("id").alias("track_id")), "track_hash", "inner")
-             .join(artists.select("name_key", F.col("id").alias("artist_id")), "name_key", "inner"))
-    return _add_pairs(track_artist, pairs, ["track_id", "artist_id"])
+    return _add_pairs(track_artist, track_pairs(links, tracks, artists), ["track_id", "artist_id"])
 
 
 def upsert_tracks(track: DataFrame, extracted: DataFrame, albums: DataFrame, load_time: datetime,
@@ -85,6 +103,13 @@ def upsert_tracks(track: DataFrame, extracted: DataFrame, albums: DataFrame, loa
     return joined.select(*cols).select(*schemas.TRACK.fieldNames())
 
 
+def track_ids(track: DataFrame, extracted: DataFrame, last_id: int | None = None) -> DataFrame:
+    """(track_hash, id) of all tracks after the merge: existing ids, then fresh ones."""
+    last_id = max_id(track) if last_id is None else last_id
+    fresh = assign_ids(new_keys(extracted.select("track_hash", "first_seen"), "track_hash", track, "track_hash"), last_id)
+    return track.select("track_hash", "id").unionByName(fresh.select("track_hash", "id"))
+
+
 def _replace_by_track(existing: DataFrame, feed_rows: DataFrame, columns: list[str]) -> DataFrame:
     kept = existing.select(*columns).join(feed_rows.select("track_id"), "track_id", "left_anti")
     return kept.unionByName(feed_rows.select(*columns))
@@ -216,6 +241,70 @@ def check_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
         "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
+def _rules(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    """Every (table, rule) that applies among the given tables."""
+    return [(t, r) for t in tables for r in
+            ["primary_key", "not_null", *(["length"] if t in schemas.MAX_LENGTHS else []),
+             *(["unique_key"] if t in schemas.UNIQUE_KEYS else []),
+             *(["foreign_key"] if any(p in tables for _, p in schemas.FOREIGN_KEYS.get(t, [])) else [])]]
+
+
+def check_changes(catalog: dict[str, DataFrame], changed: dict[str, DataFrame],
+                  removed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """What `check_constraints` finds in a catalog that broke no rule before a change.
+
+    `changed` holds the rows of each table that are new or written anew, `removed` the ids that
+    parent tables lost (one column, `id`). Only these meet the other tables: no join moves an
+    unchanged table as long as the changes are small enough to be broadcast.
+    """
+    tables = {n: df for n, df in catalog.items() if n in schemas.PRIMARY_KEYS}
+    changed = {n: df for n, df in changed.items() if n in tables}
+
+    def named(df: DataFrame, table: str, rule: str, n: Column) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), n.alias("n"))
+
+    rows_found, keys = [], []
+    for name, rows in changed.items():
+        rules = _row_rules(name)
+        counts = rows.agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+        rows_found += [counts.select(F.lit(name).alias("table_name"), F.stack(
+            F.lit(len(rules)), *[x for rule in rules for x in (F.lit(rule), F.col(rule))]).alias("rule", "n"))]
+        unique = {"unique_key": [schemas.UNIQUE_KEYS[name]]} if name in schemas.UNIQUE_KEYS else {}
+        for rule, columns in ({"primary_key": schemas.PRIMARY_KEYS[name]} | unique).items():
+            met = tables[name].select(*columns).join(rows.select(*columns), columns, "left_semi")
+            keys.append(named(met.withColumn("k", _key_text(columns)), name, rule, F.col("k")))
+    shared = (_union(keys).groupBy("table_name", "rule", "n").agg(F.count("*").alias("c")).where("c > 1")
+              .select("table_name", "rule", F.col("c").alias("n")))
+
+    refs = [(t, c, p) for t in tables for c, p in schemas.FOREIGN_KEYS.get(t, []) if p in tables]
+    asked = []
+    for parent in {p for _, _, p in refs}:
+        ids = [changed[t].select(F.col(c).alias("id")) for t, c, p in refs if p == parent and t in changed]
+        ids += [removed[parent].select("id")] if removed and parent in removed else []
+        if ids:
+            wanted = _union(ids)
+            found = tables[parent].select("id").join(wanted, "id", "left_semi")
+            asked += [df.select(F.lit(parent).alias("parent"), "id", F.lit(has).alias("has"))
+                      for df, has in ((wanted.where("id IS NOT NULL"), False), (found, True))]
+    out = [*rows_found, shared]
+    if asked:
+        orphans = _union(asked).groupBy("parent", "id").agg(F.bool_or("has").alias("has")).where("NOT has")
+        # children are looked at only if a parent is missing, which a sound load never causes
+        missing = {r[0] for r in orphans.select("parent").distinct().collect()}
+        for name in sorted({t for t, _, p in refs if p in missing}):
+            rows, lost = tables[name], F.lit(False)
+            for t, c, p in refs:
+                if t == name and p in missing:
+                    gone = orphans.where(F.col("parent") == p).select(F.col("id").alias(c), F.lit(True).alias(f"_{c}"))
+                    rows = rows.join(gone, c, "left")
+                    lost = lost | F.col(f"_{c}").isNotNull()
+            out.append(named(rows.where(lost), name, "foreign_key", F.lit(1)))
+    expected = next(iter(tables.values())).sparkSession.createDataFrame(_rules(tables), "table_name string, rule string")
+    out = [expected.withColumn("n", F.lit(0)), *out]
+    return (_union([df.withColumn("n", F.col("n").cast("long")) for df in out])
+            .groupBy("table_name", "rule").agg(F.sum("n").alias("violations")))
+
+
 # ---- audit ------------------------------------------------------------------
 
 def change_summary(name: str, before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ them one after another gives the same catalog as one load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -37,7 +38,7 @@ from cadenza.operators import merge as M
 from cadenza.plans.feed import stage_keyed_feed
 from cadenza.session import work_dir
 from cadenza.sources import catalog_store
-from cadenza.sources.tables import empty_catalog, read_feed_lines, read_source_catalog
+from cadenza.sources.tables import empty_catalog, read_feed_lines, read_source_catalog, staged
 
 DEFAULT_LOAD_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 CATALOG_INPUT_TABLES = ["artist", "album", "album_artist", "track", "track_artist", "track_lyrics",
@@ -54,47 +55,94 @@ class IngestResult:
     tables: dict[str, DataFrame]
 
 
-def merge_feed(spark: SparkSession, keyed: DataFrame, base: dict[str, DataFrame],
-               builder: catalog_store.VersionBuilder, load_time: datetime) -> dict[str, DataFrame]:
-    """Merge staged keyed records into `base`, writing each table into `builder`.
+def at_once(tasks: dict[str, Callable]) -> dict:
+    """The results of several jobs that are submitted together."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
-    Tables are written in three waves that follow their dependencies; the
-    tables of one wave are independent and are written as concurrent Spark
-    jobs.
+
+def merge_feed(keyed: DataFrame, builder: catalog_store.VersionBuilder, load_time: datetime) -> dict[str, DataFrame]:
+    """Merge staged keyed records into the catalog that `builder` holds.
+
+    Only the parts of a table that the records' keys fall into are read and, where rows change,
+    written anew; new artists, albums and credits are added beside what is there. Tables are
+    written in three waves that follow their dependencies, those of one wave as concurrent jobs.
     """
     credits = FD.keyed_credits(keyed)
-    last = E.max_ids({n: base[n] for n in ("artist", "album", "track")})
-    out: dict[str, DataFrame] = {}
-
-    def wave(builds: dict) -> None:
-        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-            futures = {name: pool.submit(lambda n=name, f=build: builder.put(n, f())) for name, build in builds.items()}
-            for name, fut in futures.items():
-                out[name] = fut.result()
-
-    wave({
-        "artist": lambda: M.merge_artists(base["artist"], E.extract_artists(credits), load_time, last["artist"]),
-        "album": lambda: M.merge_albums(base["album"], E.extract_albums(keyed), load_time, last["album"]),
-    })
-    wave({
-        "album_artist": lambda: M.merge_album_artists(base["album_artist"], E.link_album_artists(credits),
-                                                      out["album"], out["artist"]),
-        "track": lambda: M.upsert_tracks(base["track"], E.extract_tracks(keyed), out["album"], load_time,
-                                         last["track"]),
+    unknown = {n: builder.read(n) for n in ("artist", "album", "track") if n not in builder.last_ids}
+    before = at_once({"last": lambda: E.max_ids(unknown) if unknown else {}, "parts": lambda: _feed_parts(keyed, builder)})
+    last, parts = builder.last_ids | before["last"], before["parts"]
+
+    def artists() -> DataFrame:
+        old = builder.read_parts("artist", parts["artist"])
+        return old.unionByName(builder.add_rows("artist", M.new_artists(old, E.extract_artists(credits), load_time, last["artist"])))
+
+    def albums() -> DataFrame:
+        old = builder.read_parts("album", parts["album"])
+        return old.unionByName(builder.add_rows("album", M.new_albums(old, E.extract_albums(keyed), load_time, last["album"])))
+
+    known = at_once({"artist": artists, "album": albums})
+
+    def tracks() -> DataFrame:
+        rows = M.upsert_tracks(builder.read_parts("track", parts["track"]), E.extract_tracks(keyed), known["album"],
+                               load_time, last["track"])
+        builder.replace_parts("track", rows, parts["track"])
+        return builder.read_parts("track", parts["track"])
+
+    def album_credits() -> None:
+        pairs = staged(M.album_pairs(E.link_album_artists(credits), known["album"], known["artist"]).distinct(), "credits")
+        old = builder.read_parts("album_artist", builder.parts_of("album_artist", pairs))
+        added = builder.add_rows("album_artist", pairs.join(old, pairs.columns, "left_anti"))
+        summary = "artist_album_count_year"
+        if summary not in builder.paths:
+            builder.put(summary, A.album_counts_by_year(builder.read("album"), builder.read("album_artist")))
+            return
+        gained = A.album_counts_by_year(known["album"], added)
+        years = builder.parts_of(summary, gained)
+        both = builder.read_parts(summary, years).unionByName(gained)
+        builder.replace_parts(summary, both.groupBy("release_year", "artist_id").agg(F.sum("album_count").alias("album_count")), years)
+
+    known |= at_once({"track": tracks, "album_artist": album_credits})
+    by_track = known["track"].select("track_hash", F.col("id").alias("track_id")).join(
+        keyed.groupBy("track_hash").agg(F.bool_or(F.col("lyrics").isNotNull()).alias("sung")), "track_hash")
+    touched = by_track.agg(*[F.collect_set(F.when(F.col("sung") | (n != "track_lyrics"), builder.part(n))).alias(n)
+                             for n in ("track_artist", "track_lyrics", "audio_feature")]).first()
+    parts |= {n: set(map(str, found)) for n, found in touched.asDict().items()}
+
+    def track_credits() -> None:
+        pairs = M.track_pairs(E.link_track_artists(credits), known["track"], known["artist"]).distinct()
+        builder.add_rows("track_artist", pairs.join(builder.read_parts("track_artist", parts["track_artist"]), pairs.columns, "left_anti"))
+
+    def replace(name: str, merge: Callable, extracted: DataFrame) -> None:
+        builder.replace_parts(name, merge(builder.read_parts(name, parts[name]), extracted, known["track"]), parts[name])
+
+    done = at_once({
+        "track_artist": track_credits,
+        "track_lyrics": lambda: replace("track_lyrics", M.upsert_lyrics, E.extract_lyrics(keyed)),
+        "audio_feature": lambda: replace("audio_feature", M.upsert_audio, E.extract_audio(keyed)),
+        "last": lambda: E.max_ids({n: known[n] for n in ("artist", "album", "track")}),
     })
-    wave({
-        "track_artist": lambda: M.merge_track_artists(base["track_artist"], E.link_track_artists(credits),
-                                                      out["track"], out["artist"]),
-        "track_lyrics": lambda: M.upsert_lyrics(base["track_lyrics"], E.extract_lyrics(keyed), out["track"]),
-        "audio_feature": lambda: M.upsert_audio(base["audio_feature"], E.extract_audio(keyed), out["track"]),
-        "artist_album_count_year": lambda: A.album_counts_by_year(out["album"], out["album_artist"]),
-    })
-    return out
+    builder.last_ids |= {n: max(last[n], top) for n, top in done["last"].items()}
+    return {n: builder.read(n) for n in schemas.INGEST_TABLES}
+
 
+def _feed_parts(keyed: DataFrame, builder: catalog_store.VersionBuilder) -> dict[str, set[str]]:
+    """The parts of the artist, album and track tables that the records' keys fall into."""
+    keys = keyed.select("track_hash", "album_key", F.explode_outer("credit_keys").alias("name_key"))
+    columns = {"artist": "name_key", "album": "album_key", "track": "track_hash"}
+    found = keys.agg(*[F.collect_set(F.when(F.col(c).isNotNull(), builder.part(n))).alias(n) for n, c in columns.items()]).first()
+    return {n: set(map(str, parts)) for n, parts in found.asDict().items()}
 
-def require_constraints(tables: dict[str, DataFrame]) -> None:
-    """Raise ConstraintViolation if any declared rule is broken."""
-    broken = M.check_constraints(tables).filter(F.col("violations") > 0).collect()
+
+def require_constraints(tables: dict[str, DataFrame], changed: dict[str, DataFrame] | None = None,
+                        removed: dict[str, DataFrame] | None = None) -> None:
+    """Raise ConstraintViolation if any declared rule is broken.
+
+    With `changed` and `removed`, only what changed since a checked version is looked at.
+    """
+    report = M.check_constraints(tables) if changed is None else M.check_changes(tables, changed, removed)
+    broken = report.filter(F.col("violations") > 0).collect()
     if broken:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
         raise ConstraintViolation(f"refusing to publish: {detail}")
@@ -105,17 +153,21 @@ def ingest(spark: SparkSession, lines: DataFrame, catalog_root: str,
            progress: dict | None = None, base_manifest: catalog_store.Manifest | None = None) -> IngestResult:
     """Load `lines` into `base` (default: the latest version under catalog_root, else empty).
 
-    Publishes one new version holding all eight tables, or nothing.
+    Publishes one new version holding all eight tables, or nothing. A load into a published version
+    writes and checks only what the feed touches.
     """
     builder = catalog_store.VersionBuilder(spark, catalog_root, base_manifest)
-    if base is None:
-        if builder.base is not None:
-            base = catalog_store.read_version(spark, catalog_root, builder.base, CATALOG_INPUT_TABLES)
-        else:
-            base = empty_catalog(spark, CATALOG_INPUT_TABLES)
     keyed = stage_keyed_feed(spark, lines)
-    tables = merge_feed(spark, keyed, base, builder, load_time)
-    require_constraints({k: v for k, v in tables.items() if k in CATALOG_INPUT_TABLES})
+    whole = base is not None
+    if base is None:
+        empty = empty_catalog(spark, CATALOG_INPUT_TABLES)
+        base = {n: df for n, df in empty.items() if n not in builder.paths}
+    else:
+        builder.paths.pop("artist_album_count_year", None)
+    at_once({n: lambda n=n, df=df: builder.put(n, df) for n, df in base.items()})
+    tables = merge_feed(keyed, builder, load_time)
+    # a load into a checked version has to check its own changes only
+    require_constraints(tables, None if whole else {n: builder.written(n) for n in tables})
     manifest = builder.commit(progress)
     return IngestResult(manifest, tables)
 
@@ -198,23 +250,50 @@ def ingest_album_counts_by_year(spark: SparkSession, source_dir: str,
             .select("release_year", "artist_id", "name_key", "album_count"))
 
 
+def merged_albums(spark: SparkSession, source_dir: str, load_time: datetime) -> dict[str, DataFrame]:
+    """Artists, albums, album credits and yearly summary after merging the feed, from one new version."""
+    base = read_source_catalog(spark, source_dir, ["artist", "album", "album_artist"])
+    keyed = stage_keyed_feed(spark, read_feed_lines(spark, source_dir))
+    credits = FD.keyed_credits(keyed)
+    builder = catalog_store.VersionBuilder(spark, work_dir(spark, "catalog"))
+    out = at_once({
+        "artist": lambda: builder.put("artist", M.merge_artists(base["artist"], E.extract_artists(credits), load_time)),
+        "album": lambda: builder.put("album", M.merge_albums(base["album"], E.extract_albums(keyed), load_time)),
+    })
+    out["album_artist"] = builder.put("album_artist", M.merge_album_artists(
+        base["album_artist"], E.link_album_artists(credits), out["album"], out["artist"]))
+    out["artist_album_count_year"] = builder.put("artist_album_count_year",
+                                                 A.album_counts_by_year(out["album"], out["album_artist"]))
+    require_constraints({n: out[n] for n in base})
+    return catalog_store.read_version(spark, builder.root, builder.commit())
+
+
 def merged_album_counts_by_year(spark: SparkSession, source_dir: str,
                                 load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The yearly album summary after merging the feed into the source catalog."""
-    return merged_tables(spark, source_dir, load_time)["artist_album_count_year"]
+    return merged_albums(spark, source_dir, load_time)["artist_album_count_year"]
 
 
 def merged_artist_leaderboard_page(spark: SparkSession, source_dir: str, size: int = 20,
                                    load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """First all-time leaderboard page after merging the feed into the source catalog."""
-    t = merged_tables(spark, source_dir, load_time)
+    t = merged_albums(spark, source_dir, load_time)
     return A.artist_leaderboard_page(spark, t["album"], t["album_artist"], t["artist"], size=size)
 
 
+def merged_discographies(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Every artist's discography and album total, from the version that the merged feed published."""
+    t = merged_albums(spark, source_dir, load_time)
+    return A.full_discographies(t["artist"], t["album_artist"], t["album"])
+
+
 def _merge_one(spark: SparkSession, source_dir: str, name: str, build, base_names: list[str]) -> DataFrame:
-    """Merge one table and publish it alone as a new version; return it read back."""
+    """Merge one table and publish it alone as a new version; return it read back.
+
+    `build` takes the keyed feed and the base tables, of which only those named are read.
+    """
     base = read_source_catalog(spark, source_dir, base_names)
-    keyed = FD.keyed_feed(FD.decode_feed(read_feed_lines(spark, source_dir)))
+    keyed = stage_keyed_feed(spark, read_feed_lines(spark, source_dir))
     root = work_dir(spark, "catalog")
     m = catalog_store.publish(spark, root, {name: build(keyed, base)})
     return catalog_store.read_version(spark, root, m, [name])[name]
@@ -235,30 +314,40 @@ def merge_albums(spark: SparkSession, source_dir: str, load_time: datetime = DEF
 def merge_album_artists(spark: SparkSession, source_dir: str,
                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The album credits after the merge: existing pairs plus the feed's, without duplicates."""
-    return merged_tables(spark, source_dir, load_time)["album_artist"]
+    return merged_albums(spark, source_dir, load_time)["album_artist"]
 
 
 def merge_track_artists(spark: SparkSession, source_dir: str,
                         load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The track credits after the merge: existing pairs plus the feed's, without duplicates."""
-    return merged_tables(spark, source_dir, load_time)["track_artist"]
+
+    def build(keyed: DataFrame, base: dict[str, DataFrame]) -> DataFrame:
+        credits = FD.keyed_credits(keyed)
+        return M.merge_track_artists(base["track_artist"], E.link_track_artists(credits),
+                                     M.track_ids(base["track"], E.extract_tracks(keyed)),
+                                     M.merge_artists(base["artist"], E.extract_artists(credits), load_time))
+
+    return _merge_one(spark, source_dir, "track_artist", build, ["artist", "track", "track_artist"])
 
 
 def upsert_tracks(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The track table after the merge: new tracks added, feed tracks' payload replaced, ids
     kept.
     """
-    return merged_tables(spark, source_dir, load_time)["track"]
+    return _merge_one(spark, source_dir, "track", lambda k, b: M.upsert_tracks(
+        b["track"], E.extract_tracks(k), M.merge_albums(b["album"], E.extract_albums(k), load_time), load_time), ["track", "album"])
 
 
 def upsert_lyrics(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The lyrics table after the merge: the feed's latest non-blank lyrics replace older ones."""
-    return merged_tables(spark, source_dir, load_time)["track_lyrics"]
+    return _merge_one(spark, source_dir, "track_lyrics", lambda k, b: M.upsert_lyrics(
+        b["track_lyrics"], E.extract_lyrics(k), M.track_ids(b["track"], E.extract_tracks(k))), ["track", "track_lyrics"])
 
 
 def upsert_audio(spark: SparkSession, source_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The audio feature table after the merge: feed tracks' features replaced as a whole."""
-    return merged_tables(spark, source_dir, load_time)["audio_feature"]
+    return _merge_one(spark, source_dir, "audio_feature", lambda k, b: M.upsert_audio(
+        b["audio_feature"], E.extract_audio(k), M.track_ids(b["track"], E.extract_tracks(k))), ["track", "audio_feature"])
 
 
 def merge_change_summary(spark: SparkSession, source_dir: str,

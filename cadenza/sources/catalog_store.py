@@ -2,9 +2,15 @@
 
 Layout under a root folder:
 
-    tables/<table>/v<version>-<token>/   Parquet files of one table
+    tables/<table>/v<version>-<token>/   Parquet files of one table, or of some of its parts
     _versions/<version>.json             manifest
 
+The tables that a load changes are dealt into parts by their key, each part in folders of its
+own: by the hash of the key, or by the year for the yearly summary. The manifest lists the folders
+of every part, so a version writes only the parts it changes and refers to all others where they
+lie. New rows of a part go into a folder beside its older ones, until there are `MAX_FOLDERS` and
+they are joined.
+
 A version becomes visible only when its manifest exists, and the manifest is
 written after every table of the version. A failed run therefore leaves no
 visible trace, and the previous version stays readable throughout. Tables a
@@ -22,10 +28,12 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import schemas
@@ -40,20 +48,46 @@ _SORT_ON_WRITE = {
     "like_reject": ["event_id"],
 }
 # Tables partitioned by a column so that filters on it prune folders.
-_PARTITION_BY = {"artist_album_count_year": ["release_year"]}
+_PARTITION_BY = {"artist_album_count_year": "release_year"}
+# Tables dealt into parts by the hash of a column. Rows that are looked up together lie together.
+_DEAL_BY = {
+    "artist": "name_key", "album": "album_key", "track": "track_hash", "album_artist": "album_id",
+    "track_artist": "track_id", "track_lyrics": "track_id", "audio_feature": "track_id",
+}
+_PART = "_part"
+# Parts of a table. A part is rewritten as a whole, so large catalogs want more of them, such that
+# one holds about a gigabyte.
+DEFAULT_PARTS = 16
+MAX_FOLDERS = 8
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """A published version: table -> folder (or list of folders for append-only tables)."""
+    """A published version.
+
+    `tables` maps a table to its folder, to a list of folders if it only grows, or, if it is dealt
+    into parts, to {"parts": number of parts, "folders": {part: [folder, ...]}}. `last_ids` holds the
+    largest id that a table has ever given.
+    """
 
     version: int
-    tables: dict[str, str | list[str]]
+    tables: dict[str, str | list[str] | dict]
     progress: dict = field(default_factory=dict)
+    last_ids: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        return json.dumps({"version": self.version, "tables": self.tables, "progress": self.progress},
-                          sort_keys=True)
+        return json.dumps({"version": self.version, "tables": self.tables, "progress": self.progress,
+                           "last_ids": self.last_ids}, sort_keys=True)
+
+    def folders(self, name: str) -> list[str]:
+        """All folders of a table in this version."""
+        return _folders(self.tables.get(name))
+
+
+def _folders(entry: str | list[str] | dict | None, parts: set[str] | None = None) -> list[str]:
+    if isinstance(entry, dict):
+        return [f for part, rels in entry["folders"].items() if parts is None or part in parts for f in rels]
+    return [] if entry is None else [entry] if isinstance(entry, str) else list(entry)
 
 
 def _versions_dir(root: str) -> str:
@@ -101,7 +135,7 @@ def _manifest_files(spark: SparkSession, root: str) -> list[str]:
 
 def _read_manifest(spark: SparkSession, path: str) -> Manifest:
     d = json.loads(spark.read.text(path, wholetext=True).first()[0])
-    return Manifest(int(d["version"]), dict(d["tables"]), dict(d.get("progress") or {}))
+    return Manifest(int(d["version"]), dict(d["tables"]), dict(d.get("progress") or {}), dict(d.get("last_ids") or {}))
 
 
 def list_manifests(spark: SparkSession, root: str) -> list[Manifest]:
@@ -115,48 +149,70 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest | None:
     return _read_manifest(spark, files[-1]) if files else None
 
 
-def write_table(df: DataFrame, path: str, name: str) -> None:
-    """Write one table with its layout: sorted within files, partitioned if declared."""
-    sort_cols = _SORT_ON_WRITE.get(name)
-    parts = _PARTITION_BY.get(name)
-    out = df
-    if parts:
-        # Range partitioning keeps each task on few folders (few files) while
-        # splitting a folder that holds many rows over several tasks.
-        out = out.repartitionByRange(*[F.col(c) for c in parts + (sort_cols or [])])
-    if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
+def _part_of(name: str, parts: int, column: str | None = None) -> Column:
+    """The part a row of a dealt table belongs to, from its dealing column or one like it."""
+    if name in _PARTITION_BY:
+        return F.col(column or _PARTITION_BY[name])
+    return F.pmod(F.xxhash64(column or _DEAL_BY[name]), F.lit(parts)).cast("int")
+
+
+def write_table(df: DataFrame, path: str, name: str, parts: int = DEFAULT_PARTS) -> None:
+    """Write one table with its layout: sorted within files, dealt into parts if declared."""
+    sort_cols = _SORT_ON_WRITE.get(name, [])
+    out, by = df, []
+    if name in _DEAL_BY or name in _PARTITION_BY:
+        by = [_PARTITION_BY.get(name, _PART)]
+        # A part goes to one task, or to several if it is large.
+        out = out.withColumn(by[0], _part_of(name, parts)).hint("rebalance", *by)
+    if by or sort_cols:
+        out = out.sortWithinPartitions(*by, *sort_cols)
     writer = out.write.mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+    (writer.partitionBy(*by) if by else writer).parquet(path)
 
 
 class VersionBuilder:
     """Builds the next version table by table; nothing is visible until `commit`.
 
-    `put` writes a table into the version's own folder and returns it read
+    `put` writes a whole table into the version's own folder and returns it read
     back with the fixed schema, so later steps of the same job reuse the
     written files instead of recomputing the table (and lineage is cut).
+    `add_rows`, `replace_parts` and `change_rows` touch only some parts of a dealt table.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Manifest | None = None,
-                 use_latest: bool = True):
+                 use_latest: bool = True, parts: int = DEFAULT_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
         current = base if base is not None else (latest_manifest(spark, self.root) if use_latest else None)
         self.base = current
         self.version = (current.version if current else 0) + 1
-        self.paths: dict[str, str | list[str]] = dict(current.tables) if current else {}
+        self.paths: dict[str, str | list[str] | dict] = dict(current.tables) if current else {}
+        self.last_ids: dict[str, int] = dict(current.last_ids) if current else {}
+        self.parts = parts
+        self._written: dict[str, list[str]] = {}
         self._lock = threading.Lock()
 
+    def _write(self, name: str, df: DataFrame, parts: int) -> dict[str, list[str]]:
+        """Write rows of a dealt table into a new folder; its subfolder for each part."""
+        rel = f"tables/{name}/v{self.version:08d}-{uuid.uuid4().hex[:8]}"
+        write_table(df, f"{self.root}/{rel}", name, parts)
+        fs, folder = _file_system(self.spark, f"{self.root}/{rel}")
+        names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
+        return {n.split("=", 1)[1]: [f"{rel}/{n}"] for n in sorted(names) if "=" in n}
+
     def put(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table of this version (safe to call from several threads)."""
-        rel = f"tables/{name}/v{self.version:08d}-{uuid.uuid4().hex[:8]}"
-        write_table(df, f"{self.root}/{rel}", name)
+        if name in _DEAL_BY or name in _PARTITION_BY:
+            folders = self._write(name, df, self.parts)
+            entry = {"parts": self.parts, "folders": folders}
+        else:
+            entry = f"tables/{name}/v{self.version:08d}-{uuid.uuid4().hex[:8]}"
+            write_table(df, f"{self.root}/{entry}", name)
         with self._lock:
-            self.paths[name] = rel
-        return _read_table(self.spark, self.root, name, rel)
+            self.paths[name] = entry
+            self._written[name] = _folders(entry)
+            self.last_ids.pop(name, None)
+        return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add a folder to an append-only table; returns just the appended rows."""
@@ -171,6 +227,66 @@ class VersionBuilder:
         """Empty an append-only table in this version (its folders stay for older versions)."""
         self.paths[name] = []
 
+    # ---- dealt tables: work on some parts only ----
+
+    def part(self, name: str, column: str | None = None) -> Column:
+        """The part of a dealt table that holds a key; `column` names the key, if not as in the table."""
+        return _part_of(name, self.paths[name]["parts"], column)
+
+    def parts_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The parts of a dealt table that hold rows with these keys."""
+        return {str(r[0]) for r in rows.select(self.part(name)).distinct().collect() if r[0] is not None}
+
+    def read_parts(self, name: str, parts: set[str]) -> DataFrame:
+        """The rows of some parts of a dealt table."""
+        return _read_folders(self.spark, self.root, name, _folders(self.paths[name], parts))
+
+    def add_rows(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a dealt table beside those it has; returns just the added rows."""
+        entry = self.paths[name]
+        new = self._write(name, df, entry["parts"])
+        folders = entry["folders"] | {p: entry["folders"].get(p, []) + rels for p, rels in new.items()}
+        full = {p for p in new if len(folders[p]) > MAX_FOLDERS}
+        self._keep(name, folders, new)
+        if full:
+            self.replace_parts(name, self.read_parts(name, full), full)
+        return _read_folders(self.spark, self.root, name, _folders({"folders": new}))
+
+    def replace_parts(self, name: str, df: DataFrame, parts: set[str]) -> None:
+        """Write some parts of a dealt table anew; `df` holds all their rows."""
+        entry = self.paths[name]
+        new = self._write(name, df, entry["parts"])
+        self._keep(name, {p: rels for p, rels in entry["folders"].items() if p not in parts} | new, new)
+        writes = {f.rsplit("/", 1)[0] for f in _folders(self.paths[name])}
+        if name in _PARTITION_BY and len(writes) > MAX_FOLDERS:  # each write is a scan of its own
+            self.put(name, self.read(name))
+
+    def _keep(self, name: str, folders: dict[str, list[str]], new: dict[str, list[str]]) -> None:
+        with self._lock:
+            self.paths[name] = self.paths[name] | {"folders": folders}
+            self._written[name] = self._written.get(name, []) + _folders({"folders": new})
+
+    def change_rows(self, name: str, keys: DataFrame, on: str, change: Callable[[DataFrame], DataFrame] | None) -> int:
+        """Change, or with `change` None remove, the rows whose column `on` is among `keys`.
+
+        Only parts that hold such rows are written anew. `keys` has one column of that name, without
+        repeats. Returns the number of rows concerned.
+        """
+        table = self.read(name)
+        found = {str(r[0]): r[1] for r in table.join(keys, on, "left_semi").groupBy(self.part(name)).count().collect()}
+        if found:
+            rows = self.read_parts(name, set(found))
+            kept = rows.join(keys, on, "left_anti").select(*rows.columns)
+            if change is not None:
+                kept = kept.unionByName(change(rows.join(keys, on, "left_semi")).select(*rows.columns))
+            self.replace_parts(name, kept, set(found))
+        return sum(found.values())
+
+    def written(self, name: str) -> DataFrame:
+        """The rows of a table that lie in folders written for this version and still part of it."""
+        current = set(_folders(self.paths.get(name)))
+        return _read_folders(self.spark, self.root, name, [f for f in self._written.get(name, []) if f in current])
+
     def read(self, name: str) -> DataFrame:
         """A table as this version will publish it (written or carried over)."""
         return _read_table(self.spark, self.root, name, self.paths.get(name))
@@ -178,7 +294,7 @@ class VersionBuilder:
     def commit(self, progress: dict | None = None) -> Manifest:
         # progress that this version says nothing about still holds
         known = dict(self.base.progress) if self.base else {}
-        manifest = Manifest(self.version, dict(self.paths), known | dict(progress or {}))
+        manifest = Manifest(self.version, dict(self.paths), known | dict(progress or {}), dict(self.last_ids))
         # The manifest is the commit point: of several writers of one version one succeeds.
         _create_once(self.spark, f"{_versions_dir(self.root)}/{self.version:08d}.json", manifest.to_json())
         return manifest
@@ -213,12 +329,20 @@ def read_version(spark: SparkSession, root: str, manifest: Manifest | None = Non
     return {n: _read_table(spark, root, n, m.tables.get(n)) for n in wanted}
 
 
-def _read_table(spark: SparkSession, root: str, name: str, rel: str | list[str] | None) -> DataFrame:
+def _read_table(spark: SparkSession, root: str, name: str, entry: str | list[str] | dict | None) -> DataFrame:
+    return _read_folders(spark, root, name, _folders(entry))
+
+
+def _read_folders(spark: SparkSession, root: str, name: str, rels: list[str]) -> DataFrame:
     schema = schemas.CATALOG_TABLES[name]
-    rels = [] if rel is None else [rel] if isinstance(rel, str) else list(rel)
     if not rels:
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema)
-    if name in _PARTITION_BY:
-        return reader.parquet(*[f"{root}/{r}" for r in rels]).select(*schema.fieldNames())
-    return reader.parquet(*[f"{root}/{r}" for r in rels])
+    if name not in _PARTITION_BY:
+        return spark.read.schema(schema).parquet(*[f"{root}/{r}" for r in rels])
+    # The partition column lies in the folder names, below the folder of each write.
+    writes: dict[str, list[str]] = {}
+    for rel in rels:
+        writes.setdefault(rel.rsplit("/", 1)[0], []).append(f"{root}/{rel}")
+    frames = [spark.read.schema(schema).option("basePath", f"{root}/{base}").parquet(*paths).select(*schema.fieldNames())
+              for base, paths in writes.items()]
+    return reduce(DataFrame.unionByName, frames)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import schemas
+from cadenza.session import work_dir
 
 # Catalog tables a source folder provides, by catalog name.
 SOURCE_CATALOG_TABLES = {
@@ -79,3 +80,10 @@ def empty_catalog(spark: SparkSession, names: list[str] | None = None) -> dict[s
     """Empty tables with the catalog schemas: the starting point of a fresh load."""
     wanted = names or list(SOURCE_CATALOG_TABLES)
     return {n: spark.createDataFrame([], schemas.CATALOG_TABLES[n]) for n in wanted}
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once to the shared work folder and read back, for steps that use it repeatedly."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,6 +33,8 @@ def test_scan_does_not_decode(spark, bad_source):
 MALFORMED = [
     "{'song': 'x'}", '{"song":"x"} garbage', '{"song":"x"}{"song":"y"}', '{"song":"x"},{"song":"y"}', '"x"', "7", "null",
     '{"song":"x"', '{"Tempo":"120.5d"}', '{"Tempo":"NaN"}', '{"Tempo":"Infinity"}', '{"Tempo":NaN}', '{"Tempo":"120.5"}',
+    '{"song":"x"}],"r":[{"song":"y"}', '{"song":"x"}],"q":[{"a":2}', '{"song":"x"}]} {"z":[1', '{"song":"x"},{}]} {"z":[1',
+    '{"song":"x"},{"song":"y"', '{"song":[1',
     '{"Popularity":""}', '{"Popularity":"4.5"}', '{"Popularity":4.5}', '{"Energy":"many"}', '{"Energy":"99999999999"}',
 ]
 
@@ -66,3 +68,21 @@ def test_ingest_refuses_malformed_lines(spark, scratch):
     with pytest.raises(Exception, match="malformed feed line f:2"):
         ingest.ingest(spark, df, f"{scratch}/none")
     assert catalog_store.latest_manifest(spark, f"{scratch}/none") is None
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    from cadenza.operators.feed import decode_feed as decode
+
+    # made-up lines for the test
+    lines = ['{"song": 1.10, "Album":-2.50e3, "text": "1.10", "Genre": 7, "Length": "a \\"song\\": 9.90"}', '{"x": "song", "song": "1999"}']
+    df = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    a, b = decode(df).orderBy("line_no").collect()
+    assert (a.song, a.album, a.text, a.genre, a.length, b.song) == ("1.10", "-2.50e3", "1.10", "7", 'a "song": 9.90', "1999")
+
+
+def test_a_line_is_parsed_once(spark):
+    from cadenza.operators.feed import decode_feed as decode
+
+    df = spark.createDataFrame([("f", 1, "{}")], "file_name string, line_no bigint, line string")
+    plan = decode(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
