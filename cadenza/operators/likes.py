@@ -173,9 +173,12 @@ def artist_names(tracks: DataFrame, track_artist: DataFrame, artist: DataFrame)
     credits = track_artist.join(F.broadcast(tracks.select("track_id")), "track_id", "inner")
     names = (credits.join(artist.select(F.col("id").alias("artist_id"), "name"), "artist_id", "inner")
              .select("track_id", "name").distinct())
-    return names.groupBy("track_id").agg(
-        F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY collate(name, 'UNICODE_CI_AI'), name)")
-        .alias("artist_names"))
+    return names.groupBy("track_id").agg(joined_names())
+
+
+def joined_names() -> Column:
+    """Aggregate: names sorted ignoring case and accents, then exactly, joined by ', '."""
+    return F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY collate(name, 'UNICODE_CI_AI'), name)").alias("artist_names")
 
 
 def top_liked(events: DataFrame, track: DataFrame, track_artist: DataFrame, artist: DataFrame,
@@ -321,6 +324,23 @@ def counter_audit(before: DataFrame, after: DataFrame, log: DataFrame) -> DataFr
             .where("difference != 0"))
 
 
+def hourly_likes(log: DataFrame, before: datetime) -> DataFrame:
+    """(track_id, hour, likes): distinct likes created before an instant, per track and UTC clock hour."""
+    seconds = F.unix_seconds("created_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    return (log.where(F.col("created_at") < F.lit(before)).groupBy("track_id", hour.alias("hour"))
+            .agg(F.count_distinct("id").alias("likes")))
+
+
+def name_tracks(ranked: DataFrame, track: DataFrame, track_artist: DataFrame, artist: DataFrame) -> DataFrame:
+    """Ranked rows with the title and artist names of their track_id."""
+    ids = ranked.select("track_id").distinct()
+    credits = (track_artist.join(ids, "track_id", "left_semi")
+               .join(artist.select(F.col("id").alias("artist_id"), "name"), "artist_id").select("track_id", "name").distinct())
+    return (ranked.join(track.select(F.col("id").alias("track_id"), "title"), "track_id")
+            .join(credits.groupBy("track_id").agg(joined_names()), "track_id", "left"))
+
+
 def _rel_micros(first_as_of: datetime, time_col: str = "created_at") -> Column:
     return F.unix_micros(F.col(time_col)) - F.unix_micros(F.lit(first_as_of).cast("timestamp"))
 

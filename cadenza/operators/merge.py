@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.operators.entities import TRACK_PAYLOAD, assign_ids, max_id, new_keys
+from cadenza.sources.tables import staged
 
 
 def new_artists(artist: DataFrame, extracted: DataFrame, load_time: datetime, last_id: int) -> DataFrame:
@@ -259,54 +260,70 @@ def check_changes(catalog: dict[str, DataFrame], changed: dict[str, DataFrame],
     """
     tables = {n: df for n, df in catalog.items() if n in schemas.PRIMARY_KEYS}
     changed = {n: df for n, df in changed.items() if n in tables}
+    spark = next(iter(tables.values())).sparkSession
+    expected = _rules(tables)
 
-    def named(df: DataFrame, table: str, rule: str, n: Column) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), n.alias("n"))
+    def fact(kind: str, table: str, rule: str, *columns: str) -> Column:
+        """What a row says about a rule, as (kind, text); null if one of the columns is."""
+        text = F.concat_ws("\u0001", F.lit(table), F.lit(rule), *[F.col(c).cast("string") for c in columns])
+        value = F.struct(F.lit(kind).alias("kind"), text.alias("k"))
+        return F.when(~_any([F.col(c).isNull() for c in columns]), value) if columns else value
 
-    rows_found, keys = [], []
-    for name, rows in changed.items():
-        rules = _row_rules(name)
-        counts = rows.agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
-        rows_found += [counts.select(F.lit(name).alias("table_name"), F.stack(
-            F.lit(len(rules)), *[x for rule in rules for x in (F.lit(rule), F.col(rule))]).alias("rule", "n"))]
-        unique = {"unique_key": [schemas.UNIQUE_KEYS[name]]} if name in schemas.UNIQUE_KEYS else {}
-        for rule, columns in ({"primary_key": schemas.PRIMARY_KEYS[name]} | unique).items():
-            met = tables[name].select(*columns).join(rows.select(*columns), columns, "left_semi")
-            keys.append(named(met.withColumn("k", _key_text(columns)), name, rule, F.col("k")))
-    shared = (_union(keys).groupBy("table_name", "rule", "n").agg(F.count("*").alias("c")).where("c > 1")
-              .select("table_name", "rule", F.col("c").alias("n")))
-
-    refs = [(t, c, p) for t in tables for c, p in schemas.FOREIGN_KEYS.get(t, []) if p in tables]
+    def keys(name: str) -> list[Column]:
+        unique = [fact("key", name, "unique_key", schemas.UNIQUE_KEYS[name])] if name in schemas.UNIQUE_KEYS else []
+        return [fact("key", name, "primary_key", *schemas.PRIMARY_KEYS[name]), *unique]
+
+    def said(df: DataFrame, facts: list[Column]) -> DataFrame:
+        return df.select(F.inline(F.array_compact(F.array(*facts))))
+
+    # One scan for each table: broken rows, keys, and the parents' keys that rows refer to.
     asked = []
-    for parent in {p for _, _, p in refs}:
-        ids = [changed[t].select(F.col(c).alias("id")) for t, c, p in refs if p == parent and t in changed]
-        ids += [removed[parent].select("id")] if removed and parent in removed else []
-        if ids:
-            wanted = _union(ids)
-            found = tables[parent].select("id").join(wanted, "id", "left_semi")
-            asked += [df.select(F.lit(parent).alias("parent"), "id", F.lit(has).alias("has"))
-                      for df, has in ((wanted.where("id IS NOT NULL"), False), (found, True))]
-    out = [*rows_found, shared]
-    if asked:
-        orphans = _union(asked).groupBy("parent", "id").agg(F.bool_or("has").alias("has")).where("NOT has")
-        # children are looked at only if a parent is missing, which a sound load never causes
-        missing = {r[0] for r in orphans.select("parent").distinct().collect()}
-        for name in sorted({t for t, _, p in refs if p in missing}):
-            rows, lost = tables[name], F.lit(False)
-            for t, c, p in refs:
-                if t == name and p in missing:
-                    gone = orphans.where(F.col("parent") == p).select(F.col("id").alias(c), F.lit(True).alias(f"_{c}"))
-                    rows = rows.join(gone, c, "left")
-                    lost = lost | F.col(f"_{c}").isNotNull()
-            out.append(named(rows.where(lost), name, "foreign_key", F.lit(1)))
-    expected = next(iter(tables.values())).sparkSession.createDataFrame(_rules(tables), "table_name string, rule string")
-    out = [expected.withColumn("n", F.lit(0)), *out]
-    return (_union([df.withColumn("n", F.col("n").cast("long")) for df in out])
-            .groupBy("table_name", "rule").agg(F.sum("n").alias("violations")))
+    for name, rows in changed.items():
+        broken = [F.when(bad, fact("broken", name, rule)) for rule, bad in _row_rules(name).items()]
+        parents = [F.when(F.col(c).isNotNull(), fact("parent", p, "primary_key", c))
+                   for c, p in schemas.FOREIGN_KEYS.get(name, []) if p in tables]
+        asked.append(said(rows, [*broken, *keys(name), *parents]))
+    asked += [said(ids, [fact("parent", p, "primary_key", "id")]) for p, ids in (removed or {}).items() if p in tables]
+    if not asked:
+        return spark.createDataFrame([(*rule, 0) for rule in expected], "table_name string, rule string, violations long")
+    wanted = _union(asked).groupBy("k").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("broken", "key", "parent")])
+    held = _union([said(df, keys(name)).select("k") for name, df in tables.items()]).join(wanted.select("k"), "k", "left_semi")
+    met = wanted.join(held.groupBy("k").agg(F.count("*").alias("held")), "k", "left").na.fill(0, ["held"])
+    part = F.split("k", "\u0001")
+    broken = F.col("broken") + F.when((F.col("key") > 0) & (F.col("held") > 1), F.col("held")).otherwise(0)
+    lost = (F.col("parent") > 0) & (F.col("held") == 0)
+    faults = staged(met.select(part[0].alias("t"), part[1].alias("r"), F.get(part, F.lit(2)).try_cast("long").alias("id"),
+                               broken.alias("n"), lost.alias("lost")).where("n > 0 OR lost"), "faults")
+    found = {(r.t, r.r): r for r in faults.groupBy("t", "r").agg(F.sum("n").alias("n"), F.bool_or("lost").alias("lost")).collect()}
+    counts = {rule: found[rule].n if rule in found else 0 for rule in expected}
+
+    # Children are looked at only if a parent is missing, which a sound merge never causes.
+    missing, orphans = {t for (t, _), r in found.items() if r.lost}, []
+    for name in tables:
+        refs = [(c, p) for c, p in schemas.FOREIGN_KEYS.get(name, []) if p in missing]
+        rows, orphan = tables[name], F.lit(False)
+        for c, p in refs:
+            gone = faults.where((F.col("t") == p) & F.col("lost")).select(F.col("id").alias(c), F.lit(True).alias(f"_{c}"))
+            rows, orphan = rows.join(gone, c, "left"), orphan | F.col(f"_{c}").isNotNull()
+        if refs:
+            orphans.append(rows.where(orphan).select(F.lit(name).alias("t")))
+    for r in _union(orphans).groupBy("t").count().collect() if orphans else []:
+        counts[r["t"], "foreign_key"] += r["count"]
+    return spark.createDataFrame([(*rule, n) for rule, n in counts.items()], "table_name string, rule string, violations long")
 
 
 # ---- audit ------------------------------------------------------------------
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of every table, computed in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: r.n for r in union.collect()}
+
+
 def change_summary(name: str, before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     """(table_name, added_rows, changed_rows, removed_rows, unchanged_rows) between two states.
 

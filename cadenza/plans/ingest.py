@@ -135,6 +135,11 @@ def _feed_parts(keyed: DataFrame, builder: catalog_store.VersionBuilder) -> dict
     return {n: set(map(str, parts)) for n, parts in found.asDict().items()}
 
 
+def one_row_per_credit(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Catalog tables in which a credit listed twice counts once."""
+    return {n: df.distinct() if n in ("album_artist", "track_artist") else df for n, df in tables.items()}
+
+
 def require_constraints(tables: dict[str, DataFrame], changed: dict[str, DataFrame] | None = None,
                         removed: dict[str, DataFrame] | None = None) -> None:
     """Raise ConstraintViolation if any declared rule is broken.
@@ -163,6 +168,7 @@ def ingest(spark: SparkSession, lines: DataFrame, catalog_root: str,
         empty = empty_catalog(spark, CATALOG_INPUT_TABLES)
         base = {n: df for n, df in empty.items() if n not in builder.paths}
     else:
+        base = one_row_per_credit(base)
         builder.paths.pop("artist_album_count_year", None)
     at_once({n: lambda n=n, df=df: builder.put(n, df) for n, df in base.items()})
     tables = merge_feed(keyed, builder, load_time)
@@ -172,26 +178,16 @@ def ingest(spark: SparkSession, lines: DataFrame, catalog_root: str,
     return IngestResult(manifest, tables)
 
 
-def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Row count of every table, computed in one job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-             for name, df in tables.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r.t: r.n for r in union.collect()}
-
-
 def table_counts(tables: dict[str, DataFrame], before: dict[str, DataFrame] | None = None) -> list[tuple]:
     """(table_name, row_count[, added_rows]) in the catalog's reporting order.
 
     Merges only add rows, so rows added = rows after - rows before (the
     rebuilt summary counts all its rows as added).
     """
-    after = row_counts({n: tables[n] for n in schemas.INGEST_TABLES})
+    after = M.row_counts({n: tables[n] for n in schemas.INGEST_TABLES})
     if before is None:
         return [(n, after[n]) for n in schemas.INGEST_TABLES]
-    old = row_counts({n: before[n] for n in schemas.INGEST_TABLES if n in before})
+    old = M.row_counts({n: before[n] for n in schemas.INGEST_TABLES if n in before})
     return [(n, after[n], after[n] if n == "artist_album_count_year" else after[n] - old[n])
             for n in schemas.INGEST_TABLES]
 

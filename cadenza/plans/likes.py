@@ -22,6 +22,8 @@ from cadenza.sources.tables import read_like_events, read_source_catalog, read_s
 DEFAULT_AS_OF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 REPLAY_FIRST = datetime(2024, 3, 2, tzinfo=timezone.utc)
 REPLAY_LAST = datetime(2024, 4, 1, tzinfo=timezone.utc)
+CHARTS_FIRST = datetime(2024, 3, 1, 1, tzinfo=timezone.utc)
+RETENTION_CUTOFF = datetime(2024, 3, 25, tzinfo=timezone.utc)
 STORED_LOG_AS_OF = datetime(2024, 3, 20, 21, tzinfo=timezone.utc)
 
 
@@ -113,6 +115,53 @@ def apply_likes(spark: SparkSession, root: str, raw_likes: DataFrame, catalog: d
     return builder.commit(progress)
 
 
+def fold_old_likes(spark: SparkSession, root: str, cutoff: datetime) -> catalog_store.Manifest:
+    """Shorten a store's event log: likes before `cutoff` become hourly counts per track.
+
+    Counts and shortened log are published as one version, so a reader finds each like in exactly one
+    of them. A like logged twice counts once. Hours folded earlier keep their counts, and running the
+    job again changes nothing.
+    """
+    builder = catalog_store.VersionBuilder(spark, root)
+    log, old = builder.read("like_event"), builder.read("like_hour")
+    hours = old.unionByName(L.hourly_likes(log, cutoff)).groupBy("track_id", "hour").agg(F.sum("likes").alias("likes"))
+    kept = log.where(F.col("created_at") >= F.lit(cutoff)).dropDuplicates(["id"])
+    builder.put("like_hour", hours)
+    builder.clear("like_event")
+    builder.append("like_event", kept)
+    return builder.commit()
+
+
+def like_log_retention(spark: SparkSession, source_dir: str, cutoff: datetime = RETENTION_CUTOFF,
+                       store_root: str | None = None) -> DataFrame:
+    """Store the given event log, fold its likes before the cut-off and return their hourly counts."""
+    root = store_root or work_dir(spark, "likes")
+    log, _ = read_stored_likes(spark, source_dir)
+    catalog_store.publish(spark, root, {}, appends={"like_event": log})
+    m = fold_old_likes(spark, root, cutoff)
+    return catalog_store.read_version(spark, root, m, ["like_hour"])["like_hour"]
+
+
+def _store_events(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_store.read_version(spark, root, None, ["like_event"])["like_event"].withColumnRenamed("id", "event_id")
+
+
+def store_top_liked(spark: SparkSession, root: str, catalog: dict[str, DataFrame], as_of: datetime,
+                    window_minutes: int = L.DEFAULT_WINDOW, limit: int = L.DEFAULT_LIMIT) -> DataFrame:
+    """The most liked tracks up to any instant, from the event log that a like store holds."""
+    return L.top_liked(_store_events(spark, root), catalog["track"], catalog["track_artist"], catalog["artist"],
+                       as_of, window_minutes, limit)
+
+
+def store_charts(spark: SparkSession, root: str, catalog: dict[str, DataFrame], first: datetime = CHARTS_FIRST,
+                 last: datetime = REPLAY_LAST, step_minutes: int = 15, window_minutes: int = L.DEFAULT_WINDOW,
+                 limit: int = L.DEFAULT_LIMIT) -> DataFrame:
+    """The store's top list at every step from `first` to `last`, with titles and artist names."""
+    ranked = L.top_liked_replay(_store_events(spark, root), catalog["track"], first, last, step_minutes, window_minutes, limit)
+    return L.name_tracks(ranked, catalog["track"], catalog["track_artist"], catalog["artist"]).select(
+        "as_of", "rank", "track_id", "inc_count", "title", "artist_names")
+
+
 def like_log_append(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """Append the accepted likes to the event log (rejects to the reject table); return the log."""
     events, cat = _inputs(spark, source_dir, "track", "like_counter")

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators import albums as A
 from cadenza.operators import likes as L
 from cadenza.operators import merge as M
+from cadenza.plans.ingest import at_once, one_row_per_credit, require_constraints
 from cadenza.session import work_dir
 from cadenza.sources import catalog_store
-from cadenza.sources.tables import SOURCE_CATALOG_TABLES, read_like_events, read_source_catalog
+from cadenza.sources.tables import SOURCE_CATALOG_TABLES, read_like_events, read_source_catalog, staged
 
 DEFAULT_ID = 1
 
@@ -78,3 +80,82 @@ def publish_catalog(spark: SparkSession, source_dir: str, catalog_root: str | No
     back = catalog_store.read_version(spark, root, m, list(SOURCE_CATALOG_TABLES))
     rows = [(n, back[n].count()) for n in SOURCE_CATALOG_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# ---- deletes on a published catalog ----------------------------------------
+
+# What goes with a row of each table: (table, column that refers to it).
+DEPENDENTS = {
+    "artist": [("album_artist", "artist_id"), ("track_artist", "artist_id"), ("artist_album_count_year", "artist_id")],
+    "album": [("album_artist", "album_id")],
+    "track": [("track_artist", "track_id"), ("track_lyrics", "track_id"), ("audio_feature", "track_id"),
+              ("like_counter", "track_id"), ("like_event", "track_id")],
+}
+
+
+def remove_entities(builder: catalog_store.VersionBuilder, entity: str, ids: DataFrame) -> dict[str, int]:
+    """Remove artists, albums or tracks (`ids`: one column `id`) with all rows that depend on them.
+
+    Tracks of a removed album stay, without album; their number is returned under `nulled`. The
+    yearly summary follows only the removal of artists: an album's other artists need a recount.
+    """
+    jobs = {entity: lambda: builder.change_rows(entity, ids, "id")}
+    for table, column in DEPENDENTS[entity]:
+        if table in builder.paths:
+            jobs[table] = lambda t=table, c=column: builder.change_rows(t, ids.select(F.col("id").alias(c)), c)
+    if entity == "album":
+        jobs["nulled"] = lambda: builder.change_rows("track", ids.select(F.col("id").alias("album_id")), "album_id",
+                                                     lambda rows: rows.withColumn("album_id", F.lit(None).cast("long")))
+    return at_once(jobs)
+
+
+def _only_by(bridge: DataFrame, work: str, artist_id: int) -> DataFrame:
+    """(id): the works credited to this artist and to nobody else."""
+    own = bridge.where(F.col("artist_id") == artist_id).select(work).distinct()
+    shared = bridge.where(F.col("artist_id") != artist_id).join(own, work, "left_semi").select(work)
+    return own.join(shared, work, "left_anti").select(F.col(work).alias("id"))
+
+
+def take_down_artist(spark: SparkSession, catalog_root: str, artist_id: int) -> dict[str, int]:
+    """Remove an artist, and the works credited to nobody else, from the latest published version.
+
+    Works shared with others stay and lose this credit. The result is one new version, whose changes
+    are checked before it is published; folders without any affected row are carried over. Returns
+    the number of rows removed from each table, and under `nulled` the tracks that lost their album.
+    """
+    builder = catalog_store.VersionBuilder(spark, catalog_root)
+    if builder.base is None:
+        raise FileNotFoundError(f"no published catalog version under {catalog_root}")
+    gone = {entity: staged(_only_by(builder.read(f"{entity}_artist"), f"{entity}_id", artist_id), "taken-down")
+            for entity in ("track", "album")}
+    gone["artist"] = spark.createDataFrame([(artist_id,)], "id long")
+    removed: dict[str, int] = {}
+    for entity, ids in gone.items():
+        for table, n in remove_entities(builder, entity, ids).items():
+            removed[table] = removed.get(table, 0) + n
+    tables = {n: builder.read(n) for n in builder.paths}
+    require_constraints(tables, {n: builder.written(n) for n in tables}, gone)
+    builder.commit()
+    return removed
+
+
+def artist_takedown(spark: SparkSession, source_dir: str, artist_id: int = DEFAULT_ID,
+                    catalog_root: str | None = None) -> DataFrame:
+    """Publish the source catalog with its like log, then take one artist down; rows left and removed
+    per table.
+    """
+    root = catalog_root or work_dir(spark, "catalog")
+    tables = one_row_per_credit(read_source_catalog(spark, source_dir))
+    require_constraints(tables)
+    builder = catalog_store.VersionBuilder(spark, root)
+    at_once({n: lambda n=n, df=df: builder.put(n, df) for n, df in tables.items()})
+    at_once({
+        "like_event": lambda: builder.append("like_event", L.like_log_rows(read_like_events(spark, source_dir), builder.read("track"))),
+        "summary": lambda: builder.put("artist_album_count_year", A.album_counts_by_year(builder.read("album"), builder.read("album_artist"))),
+    })
+    builder.commit()
+    removed = take_down_artist(spark, root, artist_id)
+    left = catalog_store.read_version(spark, root)
+    counts = M.row_counts(left)
+    rows = [(n, counts[n], removed.get(n, 0), removed["nulled"] if n == "track" else 0) for n in left]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, removed_rows bigint, nulled_refs bigint")

@@ -75,6 +75,7 @@ AUDIO_FEATURE = _struct(
     ("musical_key", _S), ("time_signature", _S),
 )
 LIKE_EVENT = _struct(("id", _L), ("track_id", _L), ("created_at", _TS))
+LIKE_HOUR = _struct(("track_id", _L), ("hour", _TS), ("likes", _L))
 LIKE_COUNTER = _struct(("track_id", _L), ("like_count", _L), ("updated_at", _TS))
 ALBUM_COUNT_YEAR = _struct(("release_year", _I), ("artist_id", _L), ("album_count", _L))
 LIKE_REJECT = _struct(("event_id", _L), ("track_id", _L), ("created_at", _TS), ("reason", _S))
@@ -93,6 +94,7 @@ CATALOG_TABLES: dict[str, T.StructType] = {
     "audio_feature": AUDIO_FEATURE,
     "like_counter": LIKE_COUNTER,
     "like_event": LIKE_EVENT,
+    "like_hour": LIKE_HOUR,
     "artist_album_count_year": ALBUM_COUNT_YEAR,
     "like_reject": LIKE_REJECT,
     "like_counter_delta": LIKE_COUNTER_DELTA,

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -45,6 +46,7 @@ _SORT_ON_WRITE = {
     "track_artist": ["artist_id", "track_id"],
     "artist_album_count_year": ["release_year", "album_count"],
     "like_event": ["created_at", "id"],
+    "like_hour": ["hour", "track_id"],
     "like_reject": ["event_id"],
 }
 # Tables partitioned by a column so that filters on it prune folders.
@@ -57,10 +59,14 @@ _DEAL_BY = {
 _PART = "_part"
 # Parts of a table. A part is rewritten as a whole, so large catalogs want more of them, such that
 # one holds about a gigabyte.
-DEFAULT_PARTS = 16
+DEFAULT_PARTS = 8
 MAX_FOLDERS = 8
 
 
+# Table folders and manifests that this process has written; only these may it delete.
+_made: set[str] = set()
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A published version.
@@ -158,6 +164,7 @@ def _part_of(name: str, parts: int, column: str | None = None) -> Column:
 
 def write_table(df: DataFrame, path: str, name: str, parts: int = DEFAULT_PARTS) -> None:
     """Write one table with its layout: sorted within files, dealt into parts if declared."""
+    _made.add(_plain(path))
     sort_cols = _SORT_ON_WRITE.get(name, [])
     out, by = df, []
     if name in _DEAL_BY or name in _PARTITION_BY:
@@ -221,6 +228,7 @@ class VersionBuilder:
         with self._lock:
             prior = self.paths.get(name) or []
             self.paths[name] = [*([prior] if isinstance(prior, str) else prior), rel]
+            self._written[name] = [*self._written.get(name, []), rel]
         return _read_table(self.spark, self.root, name, rel)
 
     def clear(self, name: str) -> None:
@@ -266,21 +274,38 @@ class VersionBuilder:
             self.paths[name] = self.paths[name] | {"folders": folders}
             self._written[name] = self._written.get(name, []) + _folders({"folders": new})
 
-    def change_rows(self, name: str, keys: DataFrame, on: str, change: Callable[[DataFrame], DataFrame] | None) -> int:
+    def change_rows(self, name: str, keys: DataFrame, on: str, change: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Change, or with `change` None remove, the rows whose column `on` is among `keys`.
 
-        Only parts that hold such rows are written anew. `keys` has one column of that name, without
-        repeats. Returns the number of rows concerned.
+        Only folders that hold such rows are written anew; with a dealt table, whole parts. `keys` has
+        one column of that name. Returns the number of rows concerned.
         """
-        table = self.read(name)
-        found = {str(r[0]): r[1] for r in table.join(keys, on, "left_semi").groupBy(self.part(name)).count().collect()}
-        if found:
-            rows = self.read_parts(name, set(found))
+        folders = self.manifest_folders(name)
+        if not folders:
+            return 0
+        file = F.col("_metadata.file_path").alias("_file")
+        rows = _read_folders(self.spark, self.root, name, folders, file)
+        counts = rows.join(keys, on, "left_semi").groupBy("_file").count().collect()
+        held = {f for f in folders if any(f"/{f}/" in r[0].replace("%3D", "=") for r in counts)}
+        if not held:
+            return 0
+
+        def changed(rows: DataFrame) -> DataFrame:
             kept = rows.join(keys, on, "left_anti").select(*rows.columns)
-            if change is not None:
-                kept = kept.unionByName(change(rows.join(keys, on, "left_semi")).select(*rows.columns))
-            self.replace_parts(name, kept, set(found))
-        return sum(found.values())
+            return kept if change is None else kept.unionByName(change(rows.join(keys, on, "left_semi")).select(*rows.columns))
+
+        entry = self.paths[name]
+        if isinstance(entry, dict):
+            parts = {p for p, rels in entry["folders"].items() if held & set(rels)}
+            self.replace_parts(name, changed(self.read_parts(name, parts)), parts)
+        else:
+            self.paths[name] = [f for f in folders if f not in held]
+            self.append(name, changed(_read_folders(self.spark, self.root, name, sorted(held))))
+        return sum(r[1] for r in counts)
+
+    def manifest_folders(self, name: str) -> list[str]:
+        """All folders of a table as this version will publish it."""
+        return _folders(self.paths.get(name))
 
     def written(self, name: str) -> DataFrame:
         """The rows of a table that lie in folders written for this version and still part of it."""
@@ -296,10 +321,62 @@ class VersionBuilder:
         known = dict(self.base.progress) if self.base else {}
         manifest = Manifest(self.version, dict(self.paths), known | dict(progress or {}), dict(self.last_ids))
         # The manifest is the commit point: of several writers of one version one succeeds.
-        _create_once(self.spark, f"{_versions_dir(self.root)}/{self.version:08d}.json", manifest.to_json())
+        path = f"{_versions_dir(self.root)}/{self.version:08d}.json"
+        _create_once(self.spark, path, manifest.to_json())
+        _made.add(_plain(path))
         return manifest
 
 
+def expire_versions(spark: SparkSession, root: str, keep: int, grace_hours: float = 24) -> tuple[list[int], list[str]]:
+    """Free the space of all versions but the newest `keep`, and of loads that failed.
+
+    Deletes only what this process has written itself: a long-running stream tidies up after itself.
+    Versions of earlier runs stay. Returns the versions deleted, and the folders that no version uses
+    but that another run wrote, for an operator to look at.
+
+    Folders that no version ever named may belong to a load that is still running. They go once
+    nothing in them is younger than `grace_hours`, which must exceed the longest load. Manifests go
+    first, so no reader can open a version whose files are going.
+    """
+    if keep < 1:
+        raise ValueError("at least one version must be kept")
+    root = root.rstrip("/")
+    manifests = {path: _read_manifest(spark, path) for path in _manifest_files(spark, root)}
+    old = [path for path in list(manifests)[:-keep] if _plain(path) in _made]
+    for path in old:
+        fs, target = _file_system(spark, path)
+        fs.delete(target, False)
+    expired = [manifests.pop(path) for path in old]
+    used, once_used = ({f for m in some for name in m.tables for f in m.folders(name)} for some in (manifests.values(), expired))
+    leftovers = []
+    oldest = (time.time() - grace_hours * 3600) * 1000
+    fs, tables = _file_system(spark, f"{root}/tables")
+    for table in fs.listStatus(tables) if fs.exists(tables) else []:
+        for write in fs.listStatus(table.getPath()):
+            rel = f"tables/{table.getPath().getName()}/{write.getPath().getName()}"
+            inside = {f"{rel}/{f.getPath().getName()}": f for f in fs.listStatus(write.getPath()) if "=" in f.getPath().getName()}
+            idle = {rel: write} if not {rel, *inside} & used else {name: f for name, f in inside.items() if name not in used}
+            for name, folder in idle.items() if rel not in used else []:
+                published = any(f == name or f.startswith(f"{name}/") for f in once_used)
+                if not published and _newest(fs, folder) >= oldest:
+                    continue
+                if _plain(f"{root}/{rel}") in _made:
+                    fs.delete(folder.getPath(), True)
+                else:
+                    leftovers.append(name)
+    return [m.version for m in expired], leftovers
+
+
+def _newest(fs, folder) -> int:
+    """The latest modification time, in milliseconds, of a folder and of what lies directly in it."""
+    return max([folder.getModificationTime(), *[f.getModificationTime() for f in fs.listStatus(folder.getPath())]])
+
+
+def _plain(path: str) -> str:
+    """A path as this module writes it, whether or not a file system has put its scheme before it."""
+    return path.removeprefix("file:")
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             progress: dict | None = None, base: Manifest | None = None,
             appends: dict[str, DataFrame] | None = None) -> Manifest:
@@ -333,16 +410,17 @@ def _read_table(spark: SparkSession, root: str, name: str, entry: str | list[str
     return _read_folders(spark, root, name, _folders(entry))
 
 
-def _read_folders(spark: SparkSession, root: str, name: str, rels: list[str]) -> DataFrame:
+def _read_folders(spark: SparkSession, root: str, name: str, rels: list[str], *extra: Column) -> DataFrame:
     schema = schemas.CATALOG_TABLES[name]
+    columns = [*schema.fieldNames(), *extra]
     if not rels:
         return spark.createDataFrame([], schema)
     if name not in _PARTITION_BY:
-        return spark.read.schema(schema).parquet(*[f"{root}/{r}" for r in rels])
+        return spark.read.schema(schema).parquet(*[f"{root}/{r}" for r in rels]).select(*columns)
     # The partition column lies in the folder names, below the folder of each write.
     writes: dict[str, list[str]] = {}
     for rel in rels:
         writes.setdefault(rel.rsplit("/", 1)[0], []).append(f"{root}/{rel}")
-    frames = [spark.read.schema(schema).option("basePath", f"{root}/{base}").parquet(*paths).select(*schema.fieldNames())
+    frames = [spark.read.schema(schema).option("basePath", f"{root}/{base}").parquet(*paths).select(*columns)
               for base, paths in writes.items()]
     return reduce(DataFrame.unionByName, frames)
