@@ -187,7 +187,7 @@ class VersionBuilder:
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Manifest | None = None,
-                 use_latest: bool = True, parts: int = DEFAULT_PARTS):
+                 use_latest: bool = True, parts: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         current = base if base is not None else (latest_manifest(spark, self.root) if use_latest else None)
@@ -195,7 +195,7 @@ class VersionBuilder:
         self.version = (current.version if current else 0) + 1
         self.paths: dict[str, str | list[str] | dict] = dict(current.tables) if current else {}
         self.last_ids: dict[str, int] = dict(current.last_ids) if current else {}
-        self.parts = parts
+        self.parts = parts or DEFAULT_PARTS
         self._written: dict[str, list[str]] = {}
         self._lock = threading.Lock()
 

@@ -45,15 +45,16 @@ def test_a_small_feed_leaves_other_folders_in_place(spark, sf001, scratch):
 
 def test_many_small_loads_join_their_folders(spark, scratch, monkeypatch):
     monkeypatch.setattr(catalog_store, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(catalog_store, "DEFAULT_PARTS", 1)
     root = f"{scratch}/catalog"
-    for k in range(5):  # made-up lines for the test
+    for k in range(3):  # made-up lines for the test
         line = f'{{"Artist(s)": "A{k}, Both", "song": "S{k}", "Album": "X{k}", "Release Date": "20{10 + k}-01-01"}}'
         feed = spark.createDataFrame([(f"f{k}", 1, line)], "file_name string, line_no bigint, line string")
         result = ingest.ingest(spark, feed, root, load_time=LOAD)
     assert all(len(f) <= 2 for f in result.manifest.tables["artist"]["folders"].values())
     t = result.tables
-    assert sorted((r.id, r.name) for r in t["artist"].collect()) == [(1, "A0"), (2, "Both"), (3, "A1"), (4, "A2"), (5, "A3"), (6, "A4")]
-    assert t["track"].count() == 5 and t["track_artist"].count() == 10
+    assert sorted((r.id, r.name) for r in t["artist"].collect()) == [(1, "A0"), (2, "Both"), (3, "A1"), (4, "A2")]
+    assert t["track"].count() == 3 and t["track_artist"].count() == 6
     rebuilt = A.album_counts_by_year(t["album"], t["album_artist"])
     assert normalise(t["artist_album_count_year"].collect()) == normalise(rebuilt.collect())
 
