@@ -332,6 +332,21 @@ def hourly_likes(log: DataFrame, before: datetime) -> DataFrame:
             .agg(F.count_distinct("id").alias("likes")))
 
 
+def track_listeners(accepted: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Per liked track: likes, different listeners, repeated and anonymous likes, most by one listener.
+
+    `listeners` names the listener of a like (event_id, listener_id); without one it is anonymous.
+    Likes are counted per track and listener first, which spreads a hot track over many tasks.
+    """
+    known = F.col("listener_id").isNotNull()
+    each = (accepted.join(listeners, "event_id", "left").groupBy("track_id", "listener_id").agg(F.count("*").alias("n")))
+    return (each.groupBy("track_id").agg(
+        F.sum("n").alias("likes"), F.count_if(known).alias("listeners"),
+        F.sum(F.when(known, F.col("n") - 1).otherwise(0)).alias("repeat_likes"),
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("anonymous_likes"),
+        F.max(F.when(known, F.col("n")).otherwise(0)).alias("top_listener_likes")))
+
+
 def name_tracks(ranked: DataFrame, track: DataFrame, track_artist: DataFrame, artist: DataFrame) -> DataFrame:
     """Ranked rows with the title and artist names of their track_id."""
     ids = ranked.select("track_id").distinct()

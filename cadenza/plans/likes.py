@@ -13,10 +13,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza import schemas
 from cadenza.operators import likes as L
 from cadenza.session import work_dir
 from cadenza.sources import catalog_store
-from cadenza.sources.tables import read_like_events, read_source_catalog, read_stored_likes
+from cadenza.sources.tables import read_like_events, read_source_catalog, read_stored_likes, read_table
 
 # The instant the reports look back from, and the month a replay covers.
 DEFAULT_AS_OF = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -249,6 +250,13 @@ def like_counter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.counter_audit(read_source_catalog(spark, source_dir, ["like_counter"])["like_counter"], after, log)
 
 
+def track_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many different listeners stand behind each track's likes, and how many likes are repeats."""
+    events, cat = _inputs(spark, source_dir, "track")
+    listeners = read_table(spark, source_dir, "like_listener", schemas.LIKE_LISTENER)
+    return L.track_listeners(L.accepted_likes(events, cat["track"]), listeners)
+
+
 def artist_likes_daily_replay(spark: SparkSession, source_dir: str, first: datetime = REPLAY_FIRST,
                               last: datetime = REPLAY_LAST) -> DataFrame:
     """For every midnight of the replayed range, the ten artists most liked in the preceding day."""

@@ -167,3 +167,14 @@ DAILY_CHART_CORRECTIONS_SQL = """
            CAST(f.r AS INTEGER) AS final_rank, f.n AS final_count
     FROM p FULL JOIN f USING (as_of, track_id) WHERE p.r IS DISTINCT FROM f.r
 """
+
+TRACK_LISTENERS_SQL = f"""
+    WITH l AS (SELECT a.track_id, a.event_id, w.listener_id,
+                      count(*) OVER (PARTITION BY a.track_id, w.listener_id) AS mine
+               FROM ({_ACCEPTED}) a LEFT JOIN like_listener w ON w.event_id = a.event_id)
+    SELECT track_id, count(*) AS likes, count(DISTINCT listener_id) AS listeners,
+           count(listener_id) - count(DISTINCT listener_id) AS repeat_likes,
+           count(*) - count(listener_id) AS anonymous_likes,
+           coalesce(max(mine) FILTER (WHERE listener_id IS NOT NULL), 0) AS top_listener_likes
+    FROM l GROUP BY track_id
+"""

@@ -20,6 +20,8 @@ FEED_LINES = _struct(("file_name", _S), ("line_no", _L), ("line", _S))
 
 LIKE_EVENTS = _struct(("event_id", _L), ("track_id", _L), ("created_at", _TS), ("received_at", _TS))
 
+LIKE_LISTENER = _struct(("event_id", _L), ("listener_id", _L))
+
 # JSON field names of one raw track record, with the column each one decodes to.
 RAW_STRING_FIELDS = [
     ("Artist(s)", "artists"),

@@ -12,7 +12,7 @@ import duckdb
 SOURCE_TABLES = [
     "feed_lines", "like_events", "cat_artist", "cat_album", "cat_album_artist", "cat_track",
     "cat_track_artist", "cat_track_lyrics", "cat_audio_feature", "cat_like_counter",
-    "stored_like_event", "stored_like_counter",
+    "stored_like_event", "stored_like_counter", "like_listener",
 ]
 
 

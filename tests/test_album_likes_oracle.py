@@ -44,6 +44,7 @@ CASES = {
     "like_counter_audit": (likes.like_counter_audit, likes_sql.LIKE_COUNTER_AUDIT_SQL),
     "artist_likes_daily_replay": (likes.artist_likes_daily_replay, likes_sql.ARTIST_LIKES_DAILY_REPLAY_SQL),
     "daily_chart_corrections": (likes.daily_chart_corrections, likes_sql.DAILY_CHART_CORRECTIONS_SQL),
+    "track_listeners": (likes.track_listeners, likes_sql.TRACK_LISTENERS_SQL),
 }
 
 
@@ -58,7 +59,7 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "top_liked_daily_replay", "artist_total_albums", "most_liked_tracks",
                                   "artist_likes_window", "top_liked_hour", "stored_top_liked",
                                   "like_counter_audit", "artist_likes_daily_replay",
-                                  "daily_chart_corrections"])
+                                  "daily_chart_corrections", "track_listeners"])
 def test_odd_tables(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     import os
