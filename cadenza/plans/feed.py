@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import entities as E
 from cadenza.operators import feed as FD
+from cadenza.operators import history
 from cadenza.session import work_dir
 from cadenza.sources.tables import read_feed_lines, read_source_catalog
 
@@ -90,6 +91,11 @@ def track_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.track_redeliveries(FD.fingerprint_tracks(_keyed(spark, source_dir)))
 
 
+def track_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each track: its values, and from which record until which they held."""
+    return history.track_history(_keyed(spark, source_dir))
+
+
 def extract_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """One artist per match key, named by its first spelling in input order."""
     return E.extract_artists(_credits(spark, source_dir)).select("name_key", "name")
