@@ -406,6 +406,16 @@ def read_version(spark: SparkSession, root: str, manifest: Manifest | None = Non
     return {n: _read_table(spark, root, n, m.tables.get(n)) for n in wanted}
 
 
+def differing_rows(spark: SparkSession, root: str, name: str, old: Manifest, new: Manifest) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table in folders that only `old` uses, and in those that only `new` uses.
+
+    All other rows are the same in both versions and are not read.
+    """
+    before, after = old.folders(name), new.folders(name)
+    return (_read_folders(spark, root.rstrip("/"), name, [f for f in before if f not in set(after)]),
+            _read_folders(spark, root.rstrip("/"), name, [f for f in after if f not in set(before)]))
+
+
 def _read_table(spark: SparkSession, root: str, name: str, entry: str | list[str] | dict | None) -> DataFrame:
     return _read_folders(spark, root, name, _folders(entry))
 
