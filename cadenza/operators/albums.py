@@ -47,12 +47,22 @@ def album_counts_by_year(album: DataFrame, album_artist: DataFrame) -> DataFrame
             .select(F.col("release_year").cast("int"), "artist_id", "album_count"))
 
 
+def _counts(album: DataFrame, album_artist: DataFrame, summary: DataFrame | None = None,
+            year: int | None = None) -> DataFrame:
+    """(artist_id, album_count): all dated albums, or those of one year from the summary."""
+    if year is None:
+        return _dated_credits(album, album_artist).groupBy("artist_id").agg(F.count(F.lit(1)).alias("album_count"))
+    by_year = summary if summary is not None else album_counts_by_year(album, album_artist)
+    return by_year.filter(F.col("release_year") == F.lit(year)).select("artist_id", "album_count")
+
+
+def _artist_names(artist: DataFrame) -> DataFrame:
+    return artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
+
+
 def artist_album_counts(album: DataFrame, album_artist: DataFrame, artist: DataFrame) -> DataFrame:
     """All-time dated albums per artist, with the artist's name."""
-    counts = (_dated_credits(album, album_artist)
-              .groupBy("artist_id").agg(F.count(F.lit(1)).alias("album_count")))
-    names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
-    return counts.join(names, "artist_id", "inner").select("artist_id", "artist_name", "album_count")
+    return leaderboard_ranking(album, album_artist, artist)
 
 
 def total_albums(album: DataFrame) -> DataFrame:
@@ -106,8 +116,7 @@ def artist_leaderboard_full(album: DataFrame, album_artist: DataFrame, artist: D
 
 def artist_year_leaderboards(summary: DataFrame, artist: DataFrame) -> DataFrame:
     """For every year of the summary, its leaderboard with positions."""
-    names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
-    ranked = _positions(summary.join(names, "artist_id", "inner"), LEADERBOARD_ORDER, ["release_year"])
+    ranked = _positions(summary.join(_artist_names(artist), "artist_id", "inner"), LEADERBOARD_ORDER, ["release_year"])
     return ranked.select("release_year", "position", "artist_id", "artist_name", "album_count")
 
 
@@ -132,8 +141,7 @@ def full_discographies(artist: DataFrame, album_artist: DataFrame, album: DataFr
     An artist without dated albums gives one row without an album.
     """
     totals = artist_total_albums(artist, album_artist, album)
-    names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
-    return (names.join(totals, "artist_id").join(artist_discographies(album_artist, album), "artist_id", "left")
+    return (_artist_names(artist).join(totals, "artist_id").join(artist_discographies(album_artist, album), "artist_id", "left")
             .select("artist_id", "artist_name", "position", "album_id", "album_name", "release_year", "total_albums"))
 
 
@@ -156,26 +164,23 @@ _DISCOGRAPHY_YEAR_CURSOR = [T.StructField("next_album_id", T.LongType())]
 
 def leaderboard_ranking(album: DataFrame, album_artist: DataFrame, artist: DataFrame,
                         summary: DataFrame | None = None, year: int | None = None) -> DataFrame:
-    """Rows to rank: all-time counts from base tables, or one year of the summary."""
+    """Every artist's albums, all-time or of one year of the summary, with the artist's name."""
     check_year(year)
-    if year is None:
-        return artist_album_counts(album, album_artist, artist)
-    names = artist.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
-    src = summary if summary is not None else album_counts_by_year(album, album_artist)
-    return (src.filter(F.col("release_year") == F.lit(year))
-            .join(names, "artist_id", "inner")
-            .select("artist_id", "artist_name", "album_count"))
+    counts = _counts(album, album_artist, summary, year)
+    return counts.join(_artist_names(artist), "artist_id", "inner").select("artist_id", "artist_name", "album_count")
 
 
 def artist_leaderboard_page(spark: SparkSession, album: DataFrame, album_artist: DataFrame,
                             artist: DataFrame, *, summary: DataFrame | None = None,
                             year: int | None = None, after: tuple | None = None,
                             size: int = 20) -> DataFrame:
-    """One leaderboard page with the album total (of the year, or of all albums)."""
+    """One leaderboard page with the album total (of the year, or of all albums).
+
+    Credits reference existing artists (a declared foreign key), so names are looked up for the page only.
+    """
     check_size(size)
     check_year(year)
-    ranking = leaderboard_ranking(album, album_artist, artist, summary, year)
-    page = fetch_page(ranking, LEADERBOARD_ORDER, after, size)
+    page = fetch_page(_counts(album, album_artist, summary, year), LEADERBOARD_ORDER, after, size, _artist_names(artist))
     total = count_albums(album, year)
     return page_frame(spark, page, _LEADERBOARD_ITEMS, _LEADERBOARD_CURSOR, total)
 
@@ -184,8 +189,8 @@ def leaderboard_cursor(album: DataFrame, album_artist: DataFrame, artist: DataFr
                        summary: DataFrame | None = None, year: int | None = None,
                        after: tuple | None = None, size: int = 20) -> tuple | None:
     """The next cursor of a leaderboard page, or None on the last page."""
-    ranking = leaderboard_ranking(album, album_artist, artist, summary, year)
-    return fetch_page(ranking, LEADERBOARD_ORDER, after, size).cursor
+    check_year(year)
+    return fetch_page(_counts(album, album_artist, summary, year), LEADERBOARD_ORDER, after, size).cursor
 
 
 def require_artist(artist: DataFrame, artist_id: int) -> None:

@@ -66,13 +66,27 @@ class Page:
     cursor: tuple | None
 
 
+def page_rows(ranking: DataFrame, keys: Sequence[SortKey], after: Sequence | None,
+              size: int, details: DataFrame | None = None) -> DataFrame:
+    """The `size` rows after `after` (or the first ones), and one more if there is one.
+
+    `details` adds columns to the rows of the page alone. It has one row for each value of the last
+    sort key, by which it is joined.
+    """
+    cond = seek_past(keys, after)
+    df = ranking if cond is None else ranking.filter(cond)
+    order = [k.order() for k in keys]
+    top = df.orderBy(*order).limit(size + 1)
+    if details is not None:
+        top = details.join(F.broadcast(top), keys[-1].column).orderBy(*order)
+    return top
+
+
 def fetch_page(ranking: DataFrame, keys: Sequence[SortKey], after: Sequence | None,
-               size: int) -> Page:
+               size: int, details: DataFrame | None = None) -> Page:
     """The page after `after` (or the first page): rows, has_next and next cursor."""
     check_size(size)
-    cond = seek_past(keys, after)
-    df = ranking if cond is None else ranking.filter(cond)
-    fetched = df.orderBy(*[k.order() for k in keys]).limit(size + 1).collect()
+    fetched = page_rows(ranking, keys, after, size, details).collect()
     rows = fetched[:size]
     has_next = len(fetched) > size
     cursor = tuple(rows[-1][k.column] for k in keys) if has_next else None

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from cadenza.operators import albums as A
+from cadenza.operators.paging import page_rows
 from cadenza.plans import album_stats, feed, likes
+from cadenza.sources.ndjson import read_ndjson_lines
+from cadenza.sources.tables import read_source_catalog
 
 
 def plan_text(df, capsys) -> str:
@@ -41,7 +48,6 @@ def test_album_scans_are_pruned(spark, sf0001, capsys):
 
 
 def test_year_page_prunes_summary_partitions(spark, sf001, scratch, capsys):
-    from cadenza.operators import albums as A
     from cadenza.plans import ingest as I
     from cadenza.sources import catalog_store
     from cadenza.sources.tables import read_feed_lines
@@ -56,3 +62,21 @@ def test_year_page_prunes_summary_partitions(spark, sf001, scratch, capsys):
     want = (A.album_counts_by_year(*[catalog_store.read_version(spark, root)[n] for n in ("album", "album_artist")])
             .filter("release_year = 2020").orderBy("album_count", ascending=False).collect())
     assert page[0].album_count == want[0].album_count
+
+
+def test_leaderboard_names_only_its_page(spark, sf0001, capsys):
+    cat = read_source_catalog(spark, sf0001, ["album", "album_artist", "artist"])
+    counts = A.artist_album_counts(cat["album"], cat["album_artist"], cat["artist"]).drop("artist_name")
+    names = cat["artist"].select(F.col("id").alias("artist_id"), "name")
+    text = plan_text(page_rows(counts, A.LEADERBOARD_ORDER, None, 20, names), capsys)
+    tree = text[:text.index("(1) ")].splitlines()
+    limit = next(i for i, line in enumerate(tree) if "TakeOrderedAndProject" in line)
+    assert any("Join" in line for line in tree[:limit])
+
+
+def test_line_text_is_never_shuffled(spark, scratch, capsys):
+    with open(f"{scratch}/feed.ndjson", "w", encoding="utf-8") as f:
+        f.write('{"song": "a"}\n' * 20)
+    text = plan_text(read_ndjson_lines(spark, f"{scratch}/feed.ndjson"), capsys)
+    exchanges = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert exchanges and not any("line#" in columns for columns in exchanges)
