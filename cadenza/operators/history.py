@@ -28,8 +28,9 @@ def track_history(keyed: DataFrame, slices: int | None = None) -> DataFrame:
     the next version, and are null for the latest. Values that come back later make a new version.
     """
     slices = slices or int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = staged(keyed.select("track_hash", record_order().alias("at"), F.struct(*REPLACED).alias("given"), "lyrics")
-                   .repartitionByRange(slices, "track_hash", "at").withColumn("slice", F.spark_partition_id()), "track-records")
+    # Stored first: dealing by range looks at its input twice, and lines are costly to decode.
+    records = staged(keyed.select("track_hash", record_order().alias("at"), F.struct(*REPLACED).alias("given"), "lyrics"), "track-records")
+    dealt = staged(records.repartitionByRange(slices, "track_hash", "at").withColumn("slice", F.spark_partition_id()), "track-slices")
     so_far = Window.partitionBy("track_hash", "slice").orderBy("at")
     earlier = Window.partitionBy("track_hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
 
