@@ -55,9 +55,9 @@ class IngestResult:
     tables: dict[str, DataFrame]
 
 
-def at_once(tasks: dict[str, Callable]) -> dict:
-    """The results of several jobs that are submitted together."""
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+def at_once(tasks: dict[str, Callable], most: int = 8) -> dict:
+    """The results of several jobs, of which up to `most` run at the same time."""
+    with ThreadPoolExecutor(max_workers=most) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
 

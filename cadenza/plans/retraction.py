@@ -32,6 +32,8 @@ from cadenza.sources.tables import read_feed_lines, read_source_catalog, staged
 
 DEFAULT_FILE = "deliveries/feed-000-0000.ndjson"
 SUMMARY = "artist_album_count_year"
+# Jobs at the same time; each holds its broadcast tables in the driver's memory.
+TOGETHER = 3
 
 
 def retract_files(spark: SparkSession, catalog_root: str, lines: DataFrame, file_names: list[str],
@@ -70,9 +72,10 @@ def retract_files(spark: SparkSession, catalog_root: str, lines: DataFrame, file
     tracks = _or_before(tracks, before["track"], keys["track"], "track_hash")
     by_track = {"track_lyrics": E.extract_lyrics(records), "audio_feature": E.extract_audio(records)}
     by_track = {n: _or_before(df.join(ids, "track_hash").drop("track_hash"), before[n], ids, "track_id") for n, df in by_track.items()}
-    gone = at_once({n: lambda n=n, key=key, left=left: staged(
-        published[n].join(keys[n], key, "left_semi").join(left, key, "left_anti").select("id"), "gone")
-        for n, key, left in (("artist", "name_key", artists), ("album", "album_key", albums), ("track", "track_hash", tracks))})
+    values = {"artist": artists, "album": albums, "track": tracks, **by_track}
+    values = at_once({n: lambda df=df: staged(df, "restored") for n, df in values.items()}, TOGETHER)
+    gone = at_once({n: lambda n=n, key=schemas.UNIQUE_KEYS[n]: staged(
+        published[n].join(keys[n], key, "left_semi").join(values[n], key, "left_anti").select("id"), "gone") for n in keys}, TOGETHER)
 
     def lost(bridge: str, key: str, pairs, links) -> DataFrame:
         """The credits that only the retracted files gave."""
@@ -88,9 +91,9 @@ def retract_files(spark: SparkSession, catalog_root: str, lines: DataFrame, file
         "track_artist": lambda: lost("track_artist", "track_hash", M.track_pairs, E.link_track_artists),
     })
 
-    def replace(name: str, key: str, among: DataFrame, values: DataFrame) -> None:
-        own = [c for c in schemas.CATALOG_TABLES[name].fieldNames() if c == key or c not in values.columns]
-        builder.change_rows(name, among.select(key), key, lambda rows: rows.select(*own).join(values, key))
+    def replace(name: str, key: str, among: DataFrame) -> None:
+        own = [c for c in schemas.CATALOG_TABLES[name].fieldNames() if c == key or c not in values[name].columns]
+        builder.change_rows(name, among.select(key), key, lambda rows: rows.select(*own).join(values[name], key))
 
     def drop_credits(bridge: str) -> None:
         pairs = credits_lost[bridge]
@@ -107,15 +110,13 @@ def retract_files(spark: SparkSession, catalog_root: str, lines: DataFrame, file
                                   .where("album_count > 0"), years)
 
     jobs = {
-        "artist": lambda: replace("artist", "name_key", keys["artist"], artists),
-        "album": lambda: replace("album", "album_key", keys["album"], albums),
-        "track": lambda: replace("track", "track_hash", keys["track"], tracks),
-        **{n: lambda n=n: replace(n, "track_id", ids, by_track[n]) for n in by_track},
+        **{n: lambda n=n: replace(n, schemas.UNIQUE_KEYS[n], keys[n]) for n in keys},
+        **{n: lambda n=n: replace(n, "track_id", ids) for n in by_track},
         **{n: lambda n=n: drop_credits(n) for n in credits_lost},
         **{n: lambda n=n: builder.change_rows(n, gone["track"].select(F.col("id").alias("track_id")), "track_id")
            for n in ("like_counter", "like_event") if n in builder.paths},
     }
-    at_once(jobs | ({SUMMARY: recount} if SUMMARY in builder.paths else {}))
+    at_once(jobs | ({SUMMARY: recount} if SUMMARY in builder.paths else {}), TOGETHER)
     tables = {n: builder.read(n) for n in builder.paths}
     require_constraints(tables, {n: builder.written(n) for n in tables}, gone)
     return builder.commit({"retracted": retracted})
@@ -145,6 +146,6 @@ def retract_delivery(spark: SparkSession, source_dir: str, file_name: str = DEFA
         found = M.change_summary(name, old, new, key).first()
         return name, counts[name], found["removed_rows"], found["changed_rows"]
 
-    rows = at_once({n: lambda n=n: compare(n) for n in schemas.INGEST_TABLES})
+    rows = at_once({n: lambda n=n: compare(n) for n in schemas.INGEST_TABLES}, TOGETHER)
     return spark.createDataFrame([rows[n] for n in schemas.INGEST_TABLES],
                                  "table_name string, row_count long, removed_rows long, changed_rows long")
