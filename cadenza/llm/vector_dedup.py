@@ -1,20 +1,16 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
+"""Near-duplicate embeddings: every pair of vectors with the same label, compared tile by tile.
 
-For unit vectors, a cosine of at least c means a squared distance of at most 2 - 2c. After a
-fixed rotation the components are split into blocks; in at least one block, two such vectors
-are within that block's proportional share of the budget. So each block is range-joined on its
-own: vectors are laid in slabs of one radius along the block's first axis and meet those of
-the same and the next slab. The union of what the blocks find is then measured exactly.
+The vectors of a label are dealt into tiles of bounded size, and every two tiles meet in one task.
+There, single-precision products settle all pairs but those close to the threshold, which are
+measured in double precision. A label that fits one tile is shuffled once; larger ones are copied
+once for each of their tiles.
 
-Pairs never leave a task. A pair counts only in the first block that finds it, so a task can
-return, for each vector, a number of links and one edge that keeps its group connected. Full
-slabs are cut into tiles of bounded size.
+Pairs never leave a task. It returns, for each vector, a number of links and one edge that keeps
+its group connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,62 +18,68 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected_components
 from cadenza.llm.staging import staged
-from cadenza.llm.vectors import matrix, usable_vectors
+from cadenza.llm.vectors import usable_vectors
+
+# Rows of a tile for vectors of up to 64 components; longer vectors get fewer rows.
+TILE_ROWS = 65536
+# Pairs that are compared, and pairs that are measured in double precision, at once.
+_PAIRS, _EXACT_PAIRS = 1 << 22, 1 << 16
 
-BLOCKS = 8
-TILE_ROWS = 512
-_SLACK = 1e-9
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in single precision."""
+    out = np.empty(vectors.shape, np.float32)
+    for first in range(0, len(vectors), 4096):
+        x = vectors[first:first + 4096].astype(np.float64)
+        x /= np.abs(x).max(axis=1, keepdims=True)  # keeps huge and tiny components within range
+        out[first:first + 4096] = x / np.linalg.norm(x, axis=1, keepdims=True)
+    return out
 
-def _rotated(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Unit vectors after a fixed random rotation, and the columns of each block."""
-    width = vectors.shape[1]
-    rotation, _ = np.linalg.qr(np.random.default_rng(11).normal(size=(width, width)))
-    # dividing first keeps huge and tiny components within range
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    return unit @ rotation, np.array_split(np.arange(width), min(BLOCKS, width))
 
+def _linked(x: np.ndarray, y: np.ndarray, cosine: float) -> np.ndarray:
+    """Whether the rows of x and y have at least this cosine, in double precision."""
+    x, y = x.astype(np.float64), y.astype(np.float64)
+    x, y = x / np.abs(x).max(axis=1, keepdims=True), y / np.abs(y).max(axis=1, keepdims=True)
+    return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)) >= cosine
 
-def linked_in_tile(vectors: np.ndarray, sides: np.ndarray, guests: np.ndarray, block: int,
-                   cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links that this block is the first to find: their number for each row, and a root row.
 
-    `sides` says which half of a cut slab a row is from: halves (0 and 1) meet each other only,
-    and rows at -1 meet all. Two guests never meet here.
+def linked_in_tile(vectors: np.ndarray, sides: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The number of links of each row, and a root row that all rows it reaches share.
+
+    `sides` says which of two tiles a row is from: rows of 0 meet rows of 1 only, and rows at -1
+    meet each other.
     """
-    turned, blocks = _rotated(vectors)
-    budget = 2 - 2 * cosine
-    shares = [budget * len(c) / turned.shape[1] + _SLACK for c in blocks]
-    mine = turned[:, blocks[block]]
-    norms = (mine ** 2).sum(axis=1)
+    unit = _unit(vectors)
+    margin = 1e-6 + 1.2e-7 * vectors.shape[1]  # more than single precision can be off
     count, root = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
-    for first in range(0, len(vectors), 256):
-        rows = slice(first, first + 256)
-        near = norms[rows, None] + norms[None] - 2 * mine[rows] @ mine.T <= shares[block]
-        near &= ~(guests[rows, None] & guests[None])
-        near &= (sides[rows, None] != sides[None]) | (sides[None] < 0)
-        a, b = np.nonzero(near)
-        a += first
-        a, b = a[a < b], b[a < b]
-        for earlier in range(block):
-            apart = ((turned[a][:, blocks[earlier]] - turned[b][:, blocks[earlier]]) ** 2).sum(axis=1)
-            a, b = a[apart > shares[earlier]], b[apart > shares[earlier]]
-        exact = (turned[a] * turned[b]).sum(axis=1) >= cosine - 1e-6
-        a, b = a[exact], b[exact]
-        x, y = vectors[a], vectors[b]
-        x, y = x / np.abs(x).max(axis=1, keepdims=True, initial=0), y / np.abs(y).max(axis=1, keepdims=True, initial=0)
-        exact = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)) >= cosine
-        a, b = a[exact], b[exact]
-        count += np.bincount(a, minlength=len(count)) + np.bincount(b, minlength=len(count))
-        while len(a):  # hang the roots of linked rows under the smaller one
-            low = np.minimum(root[a], root[b])
-            np.minimum.at(root, root[a], low)
-            np.minimum.at(root, root[b], low)
+    left, right = np.flatnonzero(sides < 1), np.flatnonzero(sides != 0)
+    own = len(left) == len(right) == len(vectors)
+    step = max(1, _PAIRS // max(1, len(right)))
+    for first in range(0, len(left), step):
+        a = left[first:first + step]
+        b = right[first:] if own else right
+        product = unit[a] @ unit[b].T
+        near = product >= cosine - margin
+        if own:
+            near[:, :len(a)] = np.triu(near[:, :len(a)], 1)
+        if not near.any():
+            continue
+        i, j = np.nonzero(near & (product < cosine + margin))
+        for k in range(0, len(i), _EXACT_PAIRS):
+            some = i[k:k + _EXACT_PAIRS], j[k:k + _EXACT_PAIRS]
+            near[some] = _linked(vectors[a[some[0]]], vectors[b[some[1]]], cosine)
+        count[a] += near.sum(axis=1)
+        count[b] += near.sum(axis=0)
+        i, j = np.nonzero(near & (root[a][:, None] != root[b]))
+        i, j = a[i], b[j]
+        while len(i):  # hang the roots of linked rows under the smaller one
+            low = np.minimum(root[i], root[j])
+            np.minimum.at(root, root[i], low)
+            np.minimum.at(root, root[j], low)
             while (root != root[root]).any():
                 root = root[root]
-            open_ = root[a] != root[b]
-            a, b = a[open_], b[open_]
+            open_ = root[i] != root[j]
+            i, j = i[open_], j[open_]
     return count, root
 
 
@@ -100,41 +102,21 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.93, id_col: str =
                           F.col(vector_col).alias("v"), F.size(vector_col).alias("width")).dropDuplicates(["id"]),
                   "vectors")
 
-    def slabs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for width, g in f.groupby("width"):
-                turned, blocks = _rotated(matrix(g["v"]))
-                radius = np.sqrt([(2 - 2 * cosine) * len(c) / width + _SLACK for c in blocks])
-                at = np.floor(turned[:, [c[0] for c in blocks]] / radius).astype(np.int64)
-                yield g[["id", "label", "width"]].assign(slabs=list(at))
-
-    placed = rows.mapInPandas(slabs, "id long, label string, width int, slabs array<long>")
-    homes = placed.select("id", "label", "width", F.posexplode("slabs").alias("block", "home"))
-    met = homes.select("id", "label", "width", "block", F.explode(F.array(
-        F.struct(F.col("home").alias("slab"), F.lit(False).alias("guest")),
-        F.struct((F.col("home") - 1).alias("slab"), F.lit(True).alias("guest")))).alias("m")).select("*", "m.*").drop("m")
-    met = staged(met, "slabs")
-    slab = ["label", "width", "block", "slab"]
-    sizes = met.groupBy(*slab).agg(F.ceil(F.count("*") / TILE_ROWS).alias("cuts"), F.count_if(~F.col("guest")).alias("homes"))
-    part = F.pmod(F.xxhash64("id"), F.col("cuts"))
-    tiles = (met.join(sizes.where("homes > 0"), slab).withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-             .select(*slab, "id", "guest", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                     F.when(F.col("part") == F.col("other"), F.lit(None)).otherwise(
-                         (F.col("part") > F.col("other")).cast("int")).alias("side")))
-
-    def links(key: tuple, g: pd.DataFrame) -> pd.DataFrame:
-        sides = g["side"].fillna(-1).to_numpy(np.int64)
+    kind = ["label", "width"]
+    sizes = rows.groupBy(*kind).agg(F.ceil(F.count("*") * F.greatest(F.col("width") / 64, F.lit(1)) / TILE_ROWS).alias("tiles"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    tiles = (rows.join(sizes, kind).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles"))).withColumn("other", other)
+             .select(*kind, "id", "v", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"),
+                     F.when(F.col("tile") == F.col("other"), -1).otherwise((F.col("tile") > F.col("other")).cast("int")).alias("side")))
+
+    def links(g: pd.DataFrame) -> pd.DataFrame:
+        # two tiles meet only each other here: each meets itself in a task of its own
         ids = g["id"].to_numpy()
-        order = np.argsort(ids)
-        ids = ids[order]
-        count, root = linked_in_tile(matrix(g["v"])[order], sides[order], g["guest"].to_numpy()[order],
-                                     int(g["block"].iloc[0]), cosine)
+        count, root = linked_in_tile(np.stack(g["v"]), g["side"].to_numpy(), cosine)
         some = count > 0
         return pd.DataFrame({"id": ids[some], "links": count[some], "root": ids[root[some]]})
 
-    found = staged(tiles.join(rows.select("id", "v"), "id").groupBy(*slab, "i", "j")
-                   .applyInPandas(links, "id long, links long, root long"), "vector-links")
+    found = staged(tiles.groupBy(*kind, "i", "j").applyInPandas(links, "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found, "id", "root")
     return (all_ids.join(counts.withColumnRenamed("id", "vec_id"), "vec_id", "left")

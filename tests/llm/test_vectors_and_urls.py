@@ -57,6 +57,20 @@ def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
     assert all(got[k].n_links == 0 and got[k].kept for k in [*range(2000, 2007), 3000])
 
 
+def test_comparing_vectors_stores_each_once(spark, monkeypatch):
+    table, _, _ = vectors(spark)
+    stored, write = [], vector_dedup.staged
+
+    def counted(df, purpose):
+        out = write(df, purpose)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(vector_dedup, "staged", counted)
+    assert vector_dedup.near_duplicate_vectors(table).count() == table.count()
+    assert stored and max(stored) <= table.count()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(8, 40)] + [(5, 5), (None, 3), (60, 50), (50, 60)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
