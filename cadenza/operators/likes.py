@@ -60,15 +60,18 @@ def like_log_rows(events: DataFrame, track: DataFrame) -> DataFrame:
 
 
 def like_rejects(events: DataFrame, track: DataFrame) -> DataFrame:
-    """Distinct likes that cannot enter the log, with the reason."""
-    likes = distinct_likes(events)
-    missing = likes.filter(F.col("track_id").isNull()).withColumn("reason", F.lit(REASON_MISSING))
-    invalid = likes.filter(F.col("track_id") <= 0).withColumn("reason", F.lit(REASON_INVALID))
-    unknown = (likes.filter(F.col("track_id") > 0)
-               .join(_track_ids(track), "track_id", "left_anti")
-               .withColumn("reason", F.lit(REASON_UNKNOWN)))
-    cols = ["event_id", "track_id", "created_at", "reason"]
-    return missing.select(cols).unionByName(invalid.select(cols)).unionByName(unknown.select(cols))
+    """Distinct likes that cannot enter the log, with the reason.
+
+    Unknown tracks are found among the distinct track ids, and only rejected likes are
+    de-duplicated, so accepted likes are never held in memory.
+    """
+    likes = events.select("event_id", "track_id", "created_at")
+    ids = likes.select("track_id").where("track_id > 0").distinct()
+    unknown = likes.join(ids.join(_track_ids(track), "track_id", "left_anti"), "track_id", "left_semi")
+    reason = (F.when(F.col("track_id").isNull(), F.lit(REASON_MISSING))
+              .when(F.col("track_id") <= 0, F.lit(REASON_INVALID)).otherwise(F.lit(REASON_UNKNOWN)))
+    return (likes.where("track_id IS NULL OR track_id <= 0").unionByName(unknown)
+            .dropDuplicates(["event_id"]).withColumn("reason", reason))
 
 
 def split_likes(events: DataFrame, track: DataFrame) -> tuple[DataFrame, DataFrame]:
