@@ -21,6 +21,8 @@ MIN_WINDOW, MAX_WINDOW, DEFAULT_WINDOW = 1, 1440, 60
 MIN_LIMIT, MAX_LIMIT, DEFAULT_LIMIT = 1, 200, 10
 # Steps per window from which a replay counts likes per step bucket first.
 BUCKETED_REPLAY_MIN_STEPS = 4
+# Tasks that share the likes of one split of the log, of which it may hold several million.
+TASKS_PER_SPLIT = 8
 
 REASON_MISSING = "missing_track"
 REASON_INVALID = "invalid_track"
@@ -272,9 +274,8 @@ def replay_counts(events: DataFrame, track: DataFrame, first_as_of: datetime, la
                           & (F.col("created_at") <= F.lit(last_as_of)))
             .filter(F.col("track_id").isNotNull()))
     if not as_known and window_minutes % step_minutes == 0 and window_minutes // step_minutes >= BUCKETED_REPLAY_MIN_STEPS:
-        counts = _replay_by_bucket(span, first_as_of, step_minutes, window_minutes // step_minutes, n_instants)
-    else:
-        counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants, as_known)
+        return _replay_by_bucket(span, track, first_as_of, step_minutes, window_minutes // step_minutes, n_instants)
+    counts = _replay_by_like(span, first_as_of, step_minutes, window_minutes, n_instants, as_known)
     return counts.join(_track_ids(track), "track_id", "left_semi")
 
 
@@ -363,22 +364,26 @@ def _rel_micros(first_as_of: datetime, time_col: str = "created_at") -> Column:
     return F.unix_micros(F.col(time_col)) - F.unix_micros(F.lit(first_as_of).cast("timestamp"))
 
 
-def _replay_by_bucket(span: DataFrame, first_as_of: datetime, step_minutes: int, m: int,
+def _replay_by_bucket(span: DataFrame, track: DataFrame, first_as_of: datetime, step_minutes: int, m: int,
                       n_instants: int) -> DataFrame:
+    # The number of tasks follows the size of the log, so that none has to hold more of a larger log.
+    tasks = TASKS_PER_SPLIT * span.rdd.getNumPartitions()
     step_us = F.lit(step_minutes * 60 * 1_000_000)
     rel = _rel_micros(first_as_of)
     rem = F.pmod(rel, step_us)
     bucket = ((rel - rem) / step_us).cast("long") + F.when(rem == 0, 0).otherwise(1)
-    per_bucket = (span.select("event_id", "track_id", bucket.alias("_b"), (rem == 0).alias("_edge"))
-                  .groupBy("track_id", "_b")
-                  .agg(F.count_distinct("event_id").alias("_n"),
-                       F.count_distinct(F.when(F.col("_edge"), F.col("event_id"))).alias("_e")))
+    per_like = (span.select("event_id", "track_id", bucket.alias("_b"), (rem == 0).alias("_edge"))
+                .repartition(tasks, "track_id", "_b")
+                .groupBy("track_id", "_b", "event_id").agg(F.bool_or("_edge").alias("_edge")))
+    per_bucket = (per_like.groupBy("track_id", "_b")
+                  .agg(F.count("event_id").alias("_n"), F.count(F.when(F.col("_edge"), F.col("event_id"))).alias("_e"))
+                  .join(_track_ids(track), "track_id", "left_semi"))
     inside = per_bucket.select("track_id", F.explode(F.sequence("_b", F.col("_b") + (m - 1))).alias("_k"),
                                F.col("_n").alias("_c"))
     edge = per_bucket.filter(F.col("_e") > 0).select("track_id", (F.col("_b") + m).alias("_k"),
                                                      F.col("_e").alias("_c"))
     return (inside.unionByName(edge).filter((F.col("_k") >= 0) & (F.col("_k") < n_instants))
-            .groupBy("_k", "track_id").agg(F.sum("_c").alias("inc_count")))
+            .repartition(tasks, "_k", "track_id").groupBy("_k", "track_id").agg(F.sum("_c").alias("inc_count")))
 
 
 def _replay_by_like(span: DataFrame, first_as_of: datetime, step_minutes: int, window_minutes: int,

@@ -22,3 +22,10 @@ def plan_of(df):
 def test_only_rejected_likes_are_deduplicated(spark):
     plan = plan_of(L.like_rejects(*small_log(spark, 2)))
     assert plan.count("Aggregate [event_id") == 1 and plan.index("Aggregate [event_id") < plan.index("Union")
+
+
+def test_a_replay_takes_more_tasks_for_a_larger_log(spark):
+    for splits in (2, 5):
+        events, track = small_log(spark, splits)
+        replay = L.replay_counts(events, track, FIRST, FIRST + timedelta(hours=2), 15, 60)
+        assert "RepartitionByExpression [_k" in plan_of(replay) and f", {splits * L.TASKS_PER_SPLIT}" in plan_of(replay)
