@@ -118,7 +118,10 @@ def retract_files(spark: SparkSession, catalog_root: str, lines: DataFrame, file
     }
     at_once(jobs | ({SUMMARY: recount} if SUMMARY in builder.paths else {}), TOGETHER)
     tables = {n: builder.read(n) for n in builder.paths}
-    require_constraints(tables, {n: builder.written(n) for n in tables}, gone)
+    # Rows of other keys are copies of rows that were checked before; credits and likes were only removed.
+    changed = {n: builder.written(n).join(keys[n], schemas.UNIQUE_KEYS[n], "left_semi") for n in keys}
+    changed |= {n: builder.written(n).join(ids, "track_id", "left_semi") for n in by_track}
+    require_constraints(tables, changed, gone)
     return builder.commit({"retracted": retracted})
 
 

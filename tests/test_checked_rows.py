@@ -45,3 +45,11 @@ def test_a_takedown_checks_no_rows_that_stay(spark, scratch, checked):
     ingest.ingest(spark, feed(spark, "a", range(60)), scratch)
     maintenance.take_down_artist(spark, scratch, 1)
     assert sum(checked.values()) == 0
+
+
+def test_a_retraction_checks_the_tracks_of_its_file(spark, scratch, checked):
+    lines = feed(spark, "a", range(60)).unionByName(feed(spark, "b", [3, 99]))
+    before = ingest.empty_catalog(spark, ingest.CATALOG_INPUT_TABLES)
+    ingest.ingest(spark, lines, scratch, base=before)
+    retraction.retract_files(spark, scratch, lines, ["b"], before)
+    assert (checked["track"], checked["track_lyrics"], checked["audio_feature"]) == (1, 1, 1)
