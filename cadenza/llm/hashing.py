@@ -1,7 +1,7 @@
 """Word hashes of whole Arrow text columns, computed on the UTF-8 bytes with numpy.
 
 Words are runs of bytes other than space and tab to carriage return; A-Z count as a-z.
-A column is handled in blocks of a few megabytes, so memory does not grow with the batch.
+A column is handled in blocks of a quarter of a megabyte, so memory does not grow with the batch.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 256 << 10
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -3,27 +3,28 @@
 1. Every text becomes its set of word shingles. Documents with equal sets form one class and
    go on as one representative.
 2. One hash of each shingle fills `BINS` bins with their minima; an empty bin borrows from the
-   first filled one in its own fixed random order (optimal densification). Four bins make a band.
-3. Documents that share a band are candidates, but a bucket gives only edges to its smallest id:
-   a star. Each document first follows the one edge that most of its bands agree on.
-4. Buckets whose members still lie in several components are searched again, from ever more
-   centres, until every member has met all those of other components.
-5. A pair is looked at in full only if sizes and sketches (a byte of each bin) allow a link.
-   Links, confirmed by exact Jaccard similarity, make connected components.
+   first filled one in its own fixed random order (optimal densification). Four bins make a band,
+   and documents that share a band share a bucket.
+3. Each bucket has a hub: the member that shares most buckets with others. Every member is
+   compared in full with its hubs only. Links make connected components.
+4. Two members of a bucket that lie in different components can only be linked if they share
+   enough shingles that their hub lacks, or both hold nearly all they have in common with it.
+   Shingles that few members hold are looked at first, so texts that merely resemble the same
+   large group do not meet. The pairs that remain are compared by how they differ from the hub,
+   which gives their exact similarity.
 
 Pairs below the threshold are never linked. A pair at a similarity of 0.8 is missed with a
-chance of about 1e-7: by sharing no band, or by a sketch that agrees far too little.
+chance of about 1e-7: by sharing no band.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected_components
@@ -31,8 +32,8 @@ from cadenza.llm.hashing import mix, shingle_sets, text_blocks
 from cadenza.llm.staging import staged
 
 BINS, BANDS = 128, 32
-# Centres from which a bucket is searched again, and their growth from turn to turn.
-CENTRES, GROWTH = 8, 32
+# Pairs of texts that are cut into shingles at a time.
+PAIRS = 256
 
 _EDGES = (np.arange(BINS + 1, dtype=np.float64) * 2.0 ** 64 / BINS)[:-1].astype(np.uint64)
 _DONORS = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -61,62 +62,99 @@ def _profiles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(1)):
-                sizes, digests, keys, sketches = [], [], [], []
+                sizes, digests, keys = [], [], []
                 for s in shingle_sets(data, offsets, width):
-                    bins = bin_minima(s) if len(s) else None
                     sizes.append(len(s))
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                    keys.append(None if bins is None else band_keys(bins).view(np.int64))
-                    sketches.append(None if bins is None else bins.astype(np.uint8).tobytes())
+                    keys.append(band_keys(bin_minima(s)).view(np.int64) if len(s) else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                    names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+                     pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "digest", "bands"])
     return run
 
 
-def _promising(percent: int):
-    """Keep the pairs (a, b) whose sizes (n_a, n_b) and sketches (s_a, s_b) allow a link.
+def _related(width: int, percent: int):
+    """Compare each text `of_b` with its hub's, `of_a`, on their whole sets of shingles.
 
-    Sets smaller than the number of bins are not judged by their sketches. For larger ones the
-    least agreement lies seven standard deviations, for 60 filled bins, below the threshold.
+    Gives whether they are linked, a key of the hub's set, the size n of b's, the number `inside`
+    that both hold, a bit for each of the hub's shingles that tells whether b has it (`held`), and
+    b's other shingles (`extras`).
     """
-    least = percent / 100 - 7 * math.sqrt(percent / 100 * (1 - percent / 100) / 60)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, m = (batch.column(k).to_numpy() for k in ("n_a", "n_b"))
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in ("s_a", "s_b"))
-            low, high = np.minimum(n, m), np.maximum(n, m)
-            keep = (100 * low >= percent * high) & ((low < BINS) | ((x == y).mean(axis=1) >= least))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for batch in (b.slice(at, PAIRS) for b in batches for at in range(0, len(b), PAIRS)):
+            # a hub's text comes once for each of its pairs but is cut into shingles once
+            texts = pa.chunked_array([batch.column("of_a"), batch.column("of_b")]).combine_chunks().dictionary_encode()
+            sets = [s for _, data, offsets in text_blocks(texts.dictionary) for s in shingle_sets(data, offsets, width)]
+            at = texts.indices.to_pylist()
+            keys = {i: int.from_bytes(hashlib.blake2b(sets[i].tobytes(), digest_size=8).digest(), "little", signed=True)
+                    for i in set(at[:len(batch)])}
+            rows = []
+            for a, b, i, j in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), at[:len(batch)], at[len(batch):]):
+                hub, own = sets[i], sets[j]
+                if not len(hub) or not len(own):  # of another row with the same id
+                    continue
+                where = np.minimum(np.searchsorted(own, hub), len(own) - 1)
+                held = own[where] == hub
+                extra = np.ones(len(own), bool)
+                extra[where[held]] = False
+                both = int(held.sum())
+                rows.append((a, b, 100 * both >= percent * (len(hub) + len(own) - both), keys[i], len(own), both,
+                             np.packbits(held).tobytes(), own[extra].view(np.int64)))
+            if rows:
+                types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                 names=["a", "b", "linked", "hub", "n", "inside", "held", "extras"])
     return run
 
 
-def _linked(width: int, percent: int):
-    """Keep the pairs whose texts' sets meet the threshold; whole numbers, so no rounding decides."""
+def _linked(percent: int):
+    """Keep the pairs whose sets, given by what they hold of a common hub and what else, meet the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # a centre's text comes once for each of its pairs but is cut into shingles once
-            texts = pa.chunked_array([batch.column("of_a"), batch.column("of_b")]).combine_chunks().dictionary_encode()
-            sets = [s for _, data, offsets in text_blocks(texts.dictionary) for s in shingle_sets(data, offsets, width)]
-            at = texts.indices.to_numpy()
             keep = []
-            for i, j in zip(at[:len(batch)], at[len(batch):]):
-                small, large = sorted((sets[i], sets[j]), key=len)
-                where = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                both = int((large[where] == small).sum())
-                keep.append(100 * both >= percent * (len(small) + len(large) - both))
+            for k in range(len(batch)):
+                n, m, x, y, u, v = (batch.column(c)[k] for c in ("n_a", "n_b", "held_a", "held_b", "extras_a", "extras_b"))
+                held = np.frombuffer(x.as_py(), np.uint8) & np.frombuffer(y.as_py(), np.uint8)
+                both = int(np.unpackbits(held).sum()) + len(np.intersect1d(u.values, v.values, assume_unique=True))
+                keep.append(100 * both >= percent * (n.as_py() + m.as_py() - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are linked, compared on the whole shingle sets of both texts."""
-    both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a")), "a")
-            .select("a", "b", "of_a", "of_b"))
-    return staged(both.mapInArrow(_linked(width, percent), "a long, b long"), "links")
+def _spokes(buckets: DataFrame) -> DataFrame:
+    """Each member b of a bucket (bucket, id, members) with the bucket's hub a."""
+    crowd = F.sum("members").over(Window.partitionBy("id"))
+    hub = F.min(F.struct("rank", "id")).over(Window.partitionBy("bucket"))
+    return (buckets.withColumn("rank", -crowd).select(hub["id"].alias("a"), F.col("id").alias("b"))
+            .where("a != b").distinct())
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked, with a hub that both were compared with.
+
+    Linked sets share a shingle among the first n - percent / 100 * n + 1 of each, in any common
+    order. Here a hub's members are ordered by how few of them hold a shingle, and all that the hub
+    holds counts as one shingle at the end.
+    """
+    one = Window.partitionBy("hub", "id")
+    facts = members.select("hub", "id", "component", "n", "inside")
+    spread = (members.select("hub", "id", F.explode("extras").alias("shingle"))
+              .withColumn("spread", F.count("*").over(Window.partitionBy("hub", "shingle"))).where("spread > 1"))
+    # shingles that no other member holds come first and need no row
+    before = F.col("n") - F.col("inside") - F.count("*").over(one) + F.row_number().over(one.orderBy("spread", "shingle")) - 1
+    placed = spread.join(facts, ["hub", "id"]).withColumn("most", F.col("n") - before).drop("spread", "inside")
+    placed = placed.unionByName(facts.withColumn("shingle", F.lit(0).cast("long")).withColumnRenamed("inside", "most"))
+    placed = staged(placed.where(F.col("most") * 100 >= F.col("n") * percent), "shingles")
+
+    def side(name: str) -> DataFrame:
+        return placed.select("hub", "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "component", "n", "most")))
+
+    enough = F.least("most_a", "most_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    a, b = side("a").alias("a"), side("b").alias("b")
+    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
+    return (a.join(b, same & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & enough)
+            .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.min("a.hub").alias("hub")))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -134,48 +172,32 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profiles = staged(texts.mapInArrow(
-        _profiles(width), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"), "profiles")
-    classes = staged(profiles.where("n_shingles > 0").groupBy("digest")
-                     .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"))
-                     .select("digest", "first.*"), "classes")
-    buckets = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    buckets = staged(buckets.join(shared, "bucket"), "buckets")
+        _profiles(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
+    filled = profiles.where("n_shingles > 0")
+    buckets = (filled.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+               .select(F.col("first.doc_id").alias("id"), F.explode("first.bands").alias("bucket")))
+    buckets = staged(buckets.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where("members > 1"), "buckets")
     texts = staged(texts.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
+    pairs = (_spokes(buckets).join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")), "b")
+             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a")), "a").select("a", "b", "of_a", "of_b"))
+    related = staged(pairs.mapInArrow(_related(width, percent), "a long, b long, linked boolean, hub long, n long, "
+                                      "inside long, held binary, extras array<long>"), "related")
+    links = related.where("linked").select("a", "b")
+    part = connected_components(links, "a", "b")
+
+    members = (related.drop("a", "linked").withColumnRenamed("b", "id").join(part, "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    split = members.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = staged(members.join(split.select("hub"), "hub"), "members")
 
     def side(name: str) -> DataFrame:
-        return classes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                              F.col("sketch").alias(f"s_{name}"))
+        return members.select("hub", F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "held", "extras")))
 
-    stars = buckets.where("id != centre").groupBy(F.col("id").alias("b")).agg(F.mode("centre", True).alias("a"))
-    tried = staged(stars.join(side("a"), "a").join(side("b"), "b").mapInArrow(_promising(percent), "a long, b long"), "pairs")
-    links = _confirmed(tried, texts, width, percent)
-    part = connected_components(links, "a", "b")
-    centres, most = CENTRES, None
-    while most is None or centres < GROWTH * most:
-        placed = (buckets.select("bucket", "id", "members").join(part, "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.mode("component", True).alias("main")).where("low < high")
-        buckets = staged(placed.join(mixed.select("bucket", "main"), "bucket"), "split-buckets")
-        most = buckets.agg(F.max("members")).first()[0] or 0
-        members = buckets.join(side("id"), "id")
-        # the members of the largest component need not meet each other
-        strays = members.where("component != main").select(
-            "bucket", "component", F.col("id").alias("a"), F.col("n_id").alias("n_a"), F.col("s_id").alias("s_a"))
-        chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-        met = members.where(chance * F.col("members") < centres).select(
-            "bucket", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n_id").alias("n_b"), F.col("s_id").alias("s_b"))
-        more = (strays.join(met, "bucket").where("component != other").drop("bucket", "component", "other")
-                .mapInArrow(_promising(percent), "a long, b long")
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        more = staged(more.join(tried, ["a", "b"], "left_anti"), "pairs")
-        centres *= GROWTH
-        if not more.isEmpty():
-            tried = tried.unionByName(more)
-            links = links.unionByName(_confirmed(more, texts, width, percent))
-            part = connected_components(links, "a", "b")
-    heads = classes.select("digest", F.col("doc_id").alias("id")).join(part, "id", "left").select(
+    more = staged(_candidates(members, percent).join(side("a"), ["hub", "a"]).join(side("b"), ["hub", "b"])
+                  .mapInArrow(_linked(percent), "a long, b long"), "links")
+    if not more.isEmpty():
+        part = connected_components(links.unionByName(more), "a", "b")
+    heads = filled.groupBy("digest").agg(F.min("doc_id").alias("id")).join(part, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     # the digest of an empty set is in no class
     return profiles.select("doc_id", "n_shingles", "digest").join(heads, "digest", "left").select(

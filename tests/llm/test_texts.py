@@ -53,6 +53,49 @@ def test_near_duplicates_match_brute_force(spark):
     assert minhash_dedup.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_only_resemble_a_large_group_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(10)
+    base = words(rng, 150).split()
+    texts = []
+    for k in range(600):
+        copy = list(base)
+        for at in rng.sample(range(len(copy)), 2 if k % 3 == 0 else rng.randint(7, 12)):
+            copy[at] = words(rng, 1)
+        texts.append(" ".join(copy))
+    rows = {}
+
+    def counted(df, purpose, staged=minhash_dedup.staged):
+        table = staged(df, purpose)
+        rows[purpose] = max(rows.get(purpose, 0), table.count())
+        return table
+
+    monkeypatch.setattr(minhash_dedup, "staged", counted)
+    got = minhash_dedup.near_duplicates(table(spark, texts)).collect()
+    assert len({r.component_id for r in got if r.doc_id % 3 == 0}) == 1 and sum(r.kept for r in got) > 200
+    assert max(rows.values()) <= 40 * len(texts), rows
+
+
+def test_near_duplicates_meet_away_from_their_hub(spark):
+    rng = random.Random(11)
+    base = words(rng, 150).split()
+    texts = []
+    for k in range(40):  # families that resemble the base, each other's members by what the base lacks
+        own = list(base)
+        for at in rng.sample(range(len(own)), 9):
+            own[at] = words(rng, 1)
+        texts += [" ".join(own), " ".join(own[:-1] + [words(rng, 1)]), " ".join(own[3:])]
+    texts += [" ".join(base[:n]) for n in range(150, 60, -9)] + [" ".join(base)] * 2
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for _ in range(12):
+        for a, x in enumerate(sets):
+            for b in range(a):
+                if 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    got = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == root
+
+
 def test_near_duplicates_go_by_row_when_ids_repeat(spark):
     rng = random.Random(9)
     a, b, c = (words(rng, 60) for _ in range(3))
