@@ -108,7 +108,8 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
     doomed = (placed.join(first, "hash").where("NOT (doc_id = at.doc_id AND line = at.line)").groupBy(F.col("doc_id").alias("_id"))
               .agg(F.collect_set(F.struct("line", "lines", begin.alias("begin"), "hash")).alias("_repeats")))
     joined = documents.join(doomed, documents[id_col].cast("long") == doomed["_id"], "left")
-    without = F.pandas_udf(_without, "text string, removed int")
+    # a function that counts as deterministic would run twice, in a second worker, for a filter on its result
+    without = F.pandas_udf(_without, "text string, removed int").asNondeterministic()
     cleaned = joined.withColumn("_clean", without(F.col(text_col), F.col("_repeats")))
     columns = [F.col("_clean.text").alias(c) if c == text_col else documents[c] for c in documents.columns if c != removed_col]
     return cleaned.select(*columns, F.col("_clean.removed").alias(removed_col))

@@ -33,6 +33,7 @@ _WINDOW = 60
 _REPORTING = re.compile(r"\b(said|says|say|called|calls|wrote|quote[ds]?|word|term|insults?)\b\W*$", re.I)
 _OPENING, _CLOSING = "\"“«„‘'", "\"”»“’'"
 _CACHED_WORDS = 500_000
+_UNKNOWN = 0.0, False  # one object for all words that fit no term
 
 
 class Lexicon:
@@ -106,7 +107,7 @@ class Lexicon:
             nodes, passed = self.content[state]
             right = max([passed, *(self.word.get(n, 0.0) for n, errors in nodes if not errors)])
             wrong = max([0.0, *(self.word[n] for n, errors in nodes if errors and n in self.fuzzy and word not in self.ordinary)])
-            known = (right, True) if right else (wrong, False)
+            known = (right, True) if right else (wrong, False) if wrong else _UNKNOWN
             if not known[0] and len(parts := _LETTERS.findall(word)) > 1:
                 known = max(map(self.match, parts))
             if len(self.found) >= _CACHED_WORDS:

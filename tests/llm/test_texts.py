@@ -131,6 +131,12 @@ def test_repeated_runs_of_short_lines_go_whole(spark, shared, stays):
     assert [r.text for r in rows] == (texts if stays else [texts[0], *ends[1:]])
 
 
+def test_texts_are_cleaned_once_when_their_result_is_filtered(spark, capsys):
+    docs = table(spark, ["one", "two"]).withColumn("n_chars", F.length("text"))
+    corpus_pipeline.drop_repeated_passages(spark, docs, "").explain("simple")
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
 def test_repeats_in_one_text_and_in_text_without_blanks(spark):
     chinese = "".join(chr(0x4e00 + 7 * k) for k in range(60))
     texts = ["\n".join(["la la la la la"] * 9), f"a\n{chinese}", f"b\n{chinese}"]
